@@ -64,7 +64,7 @@ def book_value(msrp: Column, release: Column, successor: Column, grade: Column,
     value = F.when(successor.isNotNull() & (as_of > successor), value * policy.successor_factor).otherwise(value)
     value = value * lookup(grade, policy.grade_value, policy.grade_value_default)
     value = F.greatest(F.lit(0.0), value)
-    return F.when(release.isNotNull(), F.round(value, 2)).cast("decimal(12,2)")
+    return F.when(release.isNotNull(), round_money(value))
 
 
 def tier_scale(tier: Column, tier_min: Column, tier_max: Column) -> Column:
@@ -83,7 +83,7 @@ def markdown_unit_price(msrp: Column, cost: Column, margin: Column, days_held: C
                         policy: PricingPolicy = DEFAULT_POLICY) -> Column:
     factor = F.greatest(F.lit(policy.margin_floor), margin - F.lit(policy.daily_markdown) * days_held)
     price = F.least(msrp.cast("double"), cost.cast("double") * factor)
-    return F.when(cost.isNotNull() & margin.isNotNull(), F.round(price, 2)).cast("decimal(12,2)")
+    return F.when(cost.isNotNull() & margin.isNotNull(), round_money(price))
 
 
 def accessory_price(msrp: Column, policy: PricingPolicy = DEFAULT_POLICY) -> Column:

@@ -33,3 +33,9 @@ def rule_to_json(rule_type: Column, form_factor: Column, connector: Column, min_
     return F.to_json(F.struct(
         rule_type.alias("type"), form_factor.alias("form_factor"),
         connector.alias("connector"), min_tier.alias("min_tier")))
+
+
+def form_factor_rule_text(form_factor: Column) -> Column:
+    """The rule text of a form-factor rule, written as '{"form_factor": "<value>"}'."""
+    quoted = F.regexp_replace(F.to_json(F.array(form_factor)), r"^\[|\]$", "")
+    return F.format_string('{"form_factor": %s}', quoted)

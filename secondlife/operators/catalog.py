@@ -165,7 +165,7 @@ def build_catalog(products: DataFrame, templates=(("Silicone Case", "49.00"),
                        F.lit(ACCESSORY).alias("product_type"),
                        F.col("price").cast("decimal(12,2)").alias("original_msrp"),
                        F.lit(None).cast("string").alias("form_factor"),
-                       F.to_json(F.struct(F.col("form_factor"))).alias("compatibility")))
+                       rules.form_factor_rule_text(F.col("form_factor")).alias("compatibility")))
     phone_rows = phones.select(F.lit(0).alias("part"), F.col("product_id").alias("k1"),
                                F.lit(0).cast("bigint").alias("k2"),
                                F.col("product_id").alias("source_product_id"), "model_name",

@@ -109,3 +109,107 @@ def random_split(spark: SparkSession, tables_dir: str, seed: int = 42, test_frac
     """Repeatable 80/20 split of units by hashed id."""
     units = ResaleTables(spark, tables_dir).units.select("unit_id")
     return features.random_split(units, "unit_id", test_fraction, seed)
+
+
+# Reference SQL (DuckDB dialect) for the feature jobs; the as-of date is 2026-12-31.
+
+SOLD_UNIT_ROWS_SQL = """
+SELECT u.unit_id, t.transaction_id, u.product_id, u.store_id, u.grade, u.acquisition_date, u.acquisition_price,
+       t.transaction_date, t.final_sale_price, date_diff('day', u.acquisition_date, t.transaction_date) AS days_in_stock
+FROM inventory_units u JOIN transactions t ON t.unit_id = u.unit_id
+WHERE u.status = 'Sold' AND u.product_id IN (SELECT product_id FROM products)
+  AND t.final_sale_price IS NOT NULL AND t.transaction_date IS NOT NULL"""
+
+UNIT_DETAILS_SQL = """
+SELECT u.unit_id, u.product_id, u.store_id, u.grade, u.acquisition_date, u.acquisition_price, u.status,
+       p.model_name, p.model_tier, p.original_msrp,
+       date_diff('day', u.acquisition_date, DATE '2026-12-31') AS days_in_inventory
+FROM inventory_units u JOIN products p USING (product_id)"""
+
+SALES_WITH_PRODUCTS_SQL = """
+SELECT t.transaction_id, t.unit_id, t.product_id, t.store_id, t.transaction_date, t.final_sale_price,
+       p.model_name, p.product_type, p.original_msrp
+FROM transactions t JOIN products p USING (product_id)"""
+
+PHONE_SALE_LINES_SQL = """
+SELECT t.* FROM transactions t WHERE t.product_id IN (SELECT product_id FROM products WHERE product_type = 'Used Phone')"""
+
+LABELLED_SALE_LINES_SQL = """
+SELECT * FROM transactions WHERE final_sale_price IS NOT NULL AND transaction_date IS NOT NULL"""
+
+UNIT_DATE_FEATURES_SQL = """
+SELECT u.unit_id,
+       date_diff('day', p.release_date, u.acquisition_date) AS days_since_model_release,
+       coalesce(date_diff('day', p.successor_release_date, u.acquisition_date), 0) AS days_since_successor_release,
+       CASE WHEN p.successor_release_date IS NOT NULL THEN 1 ELSE 0 END AS has_successor,
+       month(u.acquisition_date) AS month_of_year,
+       CASE WHEN month(u.acquisition_date) IN (11, 12) THEN 1 ELSE 0 END AS is_holiday_season
+FROM inventory_units u JOIN products p USING (product_id)"""
+
+UNIT_RATIO_FEATURES_SQL = """
+SELECT u.unit_id,
+       CASE WHEN p.original_msrp <> 0 THEN u.acquisition_price::DOUBLE / p.original_msrp::DOUBLE END AS price_vs_msrp_ratio,
+       CASE WHEN p.model_tier <> 0 THEN date_diff('day', p.release_date, u.acquisition_date) / p.model_tier END
+         AS days_since_release_vs_tier
+FROM inventory_units u JOIN products p USING (product_id)"""
+
+MEDIAN_DAYS_IN_STOCK_SQL = f"""
+SELECT median(days_in_stock)::DOUBLE AS median_days FROM ({SOLD_UNIT_ROWS_SQL}) s WHERE days_in_stock >= 0"""
+
+MOVER_LABELS_SQL = f"""
+SELECT s.unit_id, s.transaction_id, s.transaction_date, s.days_in_stock,
+       CASE WHEN s.days_in_stock <= m.median_days THEN 'Prime Inventory' ELSE 'Aging Inventory' END AS mover_category
+FROM ({SOLD_UNIT_ROWS_SQL}) s, ({MEDIAN_DAYS_IN_STOCK_SQL}) m"""
+
+SEVEN_DAY_DEMAND_SQL = f"""
+WITH p AS (SELECT DISTINCT product_id, transaction_date AS probe_date FROM ({SOLD_UNIT_ROWS_SQL}) s)
+SELECT p.product_id, p.probe_date,
+       (SELECT count(*) FROM transactions t WHERE t.product_id = p.product_id
+          AND t.transaction_date BETWEEN p.probe_date - 7 AND p.probe_date - 1) AS market_demand_7d
+FROM p"""
+
+RECENT_SALES_BY_PRODUCT_GRADE_SQL = """
+WITH pairs AS (SELECT DISTINCT product_id, grade FROM inventory_units),
+c AS (SELECT u.product_id, u.grade, count(*) AS n FROM transactions t JOIN inventory_units u USING (unit_id)
+      WHERE t.transaction_date BETWEEN DATE '2026-12-31' - 90 AND DATE '2026-12-31' GROUP BY 1, 2)
+SELECT pairs.product_id, pairs.grade, coalesce(c.n, 0) AS recent_sales FROM pairs LEFT JOIN c USING (product_id, grade)"""
+
+_ORDERED_SOLD_SQL = f"""
+SELECT *, row_number() OVER (PARTITION BY product_id, grade ORDER BY transaction_date, unit_id, transaction_id) AS seq
+FROM ({SOLD_UNIT_ROWS_SQL}) s"""
+
+TRAILING_90_DAY_GRADE_HISTORY_SQL = f"""
+WITH o AS ({_ORDERED_SOLD_SQL})
+SELECT a.product_id, a.grade, a.seq, a.unit_id, a.transaction_id, a.transaction_date, a.days_in_stock,
+       count(*) AS sales_last_90d, avg(b.days_in_stock)::DOUBLE AS avg_days_last_90d
+FROM o a JOIN o b ON a.product_id = b.product_id AND a.grade = b.grade
+  AND b.transaction_date >= a.transaction_date - 89
+  AND (b.transaction_date < a.transaction_date OR (b.transaction_date = a.transaction_date AND b.seq <= a.seq))
+GROUP BY ALL"""
+
+LAGGED_GRADE_HISTORY_SQL = f"""
+WITH r AS ({TRAILING_90_DAY_GRADE_HISTORY_SQL})
+SELECT product_id, grade, seq, unit_id, transaction_id, transaction_date, days_in_stock,
+       lag(sales_last_90d) OVER w AS grade_specific_sales_last_90d,
+       lag(avg_days_last_90d) OVER w AS grade_specific_avg_days_last_90d
+FROM r WINDOW w AS (PARTITION BY product_id, grade ORDER BY seq)"""
+
+LATEST_GRADE_HISTORY_SQL = f"""
+SELECT product_id, grade, arg_max(grade_specific_sales_last_90d, seq) AS grade_specific_sales_last_90d,
+       arg_max(grade_specific_avg_days_last_90d, seq) AS grade_specific_avg_days_last_90d
+FROM ({LAGGED_GRADE_HISTORY_SQL}) l GROUP BY 1, 2"""
+
+AS_OF_GRADE_HISTORY_SQL = f"""
+WITH r AS ({TRAILING_90_DAY_GRADE_HISTORY_SQL}),
+m AS (SELECT u.unit_id, arg_max(r.sales_last_90d, r.seq) AS c, arg_max(r.avg_days_last_90d, r.seq) AS a
+      FROM inventory_units u JOIN r ON r.product_id = u.product_id AND r.grade = u.grade
+       AND r.transaction_date < u.acquisition_date GROUP BY u.unit_id)
+SELECT u.unit_id, coalesce(m.c, 0) AS grade_specific_sales_last_90d,
+       coalesce(m.a, 0)::DOUBLE AS grade_specific_avg_days_last_90d
+FROM inventory_units u LEFT JOIN m USING (unit_id)"""
+
+TIME_ORDERED_SPLIT_SQL = f"""
+WITH o AS (SELECT *, row_number() OVER (ORDER BY transaction_date, unit_id, transaction_id) AS position,
+                  count(*) OVER () AS n FROM ({SOLD_UNIT_ROWS_SQL}) s)
+SELECT position, unit_id, transaction_id, transaction_date,
+       CASE WHEN position <= floor(0.8 * n) THEN 'train' ELSE 'test' END AS split FROM o"""

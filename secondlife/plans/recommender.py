@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from secondlife import DEFAULT_AS_OF
 from secondlife.operators import catalog, recommend
+from secondlife.plans.catalog import BASE_MODEL_SQL, COMPATIBLE_PAIRS_SQL
 from secondlife.schemas import ACCESSORY
 from secondlife.session import work_dir
 from secondlife.sources.sinks import materialize
@@ -119,3 +120,105 @@ def refresh_recommender_state(spark: SparkSession, tables_dir: str, out_dir: str
                     F.coalesce("popularity", F.lit(0)).cast("bigint").alias("popularity"),
                     F.coalesce("co_total", F.lit(0)).cast("bigint").alias("co_purchase_total"),
                     F.coalesce("n_edges", F.lit(0)).cast("bigint").alias("compatible_phones")))
+
+
+# Reference SQL (DuckDB dialect) for the recommender jobs; as-of date 2026-12-31.
+
+ACCESSORY_SALE_LINE_COUNTS_SQL = """
+SELECT t.product_id, count(*) AS popularity FROM transactions t
+WHERE t.product_id IN (SELECT product_id FROM products WHERE product_type = 'Accessory') GROUP BY 1"""
+
+_FIRST_PHONE_SQL = """
+SELECT t.transaction_id, arg_min(t.product_id, [t.unit_id, t.product_id]) AS phone_product_id
+FROM transactions t JOIN products p USING (product_id) WHERE p.product_type = 'Used Phone' GROUP BY 1"""
+
+BASE_MODEL_CO_PURCHASES_SQL = f"""
+WITH f AS ({_FIRST_PHONE_SQL}), bm AS ({BASE_MODEL_SQL})
+SELECT bm.base_model AS phone_base_model, t.product_id AS accessory_product_id, count(*) AS count
+FROM transactions t JOIN products p USING (product_id) JOIN f USING (transaction_id)
+JOIN bm ON bm.product_id = f.phone_product_id
+WHERE p.product_type = 'Accessory' GROUP BY 1, 2"""
+
+PHONE_AND_ACCESSORY_BASKETS_SQL = f"""
+WITH f AS ({_FIRST_PHONE_SQL})
+SELECT t.transaction_id, f.phone_product_id AS first_phone_product_id, list_sort(list(DISTINCT t.product_id)) AS accessory_ids
+FROM transactions t JOIN products p USING (product_id) JOIN f USING (transaction_id)
+WHERE p.product_type = 'Accessory' GROUP BY 1, 2"""
+
+ACCESSORY_SCORES_SQL = f"""
+WITH e AS ({COMPATIBLE_PAIRS_SQL}), bm AS ({BASE_MODEL_SQL}),
+pop AS ({ACCESSORY_SALE_LINE_COUNTS_SQL}), co AS ({BASE_MODEL_CO_PURCHASES_SQL}),
+s AS (SELECT e.phone_product_id, e.accessory_product_id, coalesce(pop.popularity, 0) AS pop, coalesce(co.count, 0) AS co
+      FROM e LEFT JOIN bm ON bm.product_id = e.phone_product_id
+      LEFT JOIN pop ON pop.product_id = e.accessory_product_id
+      LEFT JOIN co ON co.phone_base_model = bm.base_model AND co.accessory_product_id = e.accessory_product_id)
+SELECT phone_product_id, accessory_product_id, pop, co,
+       (CASE WHEN max(pop) OVER w > 0 THEN 0.2 * pop / max(pop) OVER w ELSE 0 END)
+     + (CASE WHEN max(co) OVER w > 0 THEN 0.8 * co / max(co) OVER w ELSE 0 END) AS score
+FROM s WINDOW w AS (PARTITION BY phone_product_id)"""
+
+TOP_THREE_PER_PHONE_SQL = f"""
+SELECT phone_product_id, rank, accessory_product_id, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY phone_product_id ORDER BY score DESC, accessory_product_id)::INT AS rank
+  FROM ({ACCESSORY_SCORES_SQL}) s) WHERE rank <= 3"""
+
+_TOP_FIVE_SQL = TOP_THREE_PER_PHONE_SQL.replace("rank <= 3", "rank <= 5")
+
+_REQUEST_PHONES_SQL = """
+SELECT r.request_id, r.store_id, min(p.product_id) AS phone_product_id
+FROM (SELECT DISTINCT request_id, phone_model_name, store_id FROM recommendation_requests) r
+JOIN products p ON p.model_name = r.phone_model_name AND p.product_type = 'Used Phone' GROUP BY 1, 2"""
+
+REQUEST_RECOMMENDATIONS_SQL = f"""
+SELECT r.request_id, t.rank, t.accessory_product_id AS product_id, p.model_name, p.original_msrp, t.score
+FROM ({_REQUEST_PHONES_SQL}) r JOIN ({TOP_THREE_PER_PHONE_SQL}) t USING (phone_product_id)
+JOIN products p ON p.product_id = t.accessory_product_id"""
+
+IN_STOCK_REQUEST_RECOMMENDATIONS_SQL = f"""
+WITH k AS (
+  SELECT r.request_id, t.rank AS old_rank, t.accessory_product_id
+  FROM ({_REQUEST_PHONES_SQL}) r JOIN ({_TOP_FIVE_SQL}) t USING (phone_product_id)
+  WHERE r.store_id IS NOT NULL AND EXISTS (SELECT 1 FROM accessory_inventory i WHERE i.store_id = r.store_id
+        AND i.product_id = t.accessory_product_id AND i.quantity > 0)),
+n AS (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY old_rank)::INT AS rank FROM k)
+SELECT n.request_id, n.rank, n.accessory_product_id AS product_id, p.model_name, p.original_msrp
+FROM n JOIN products p ON p.product_id = n.accessory_product_id WHERE n.rank <= 3"""
+
+TOP_THREE_PRODUCT_ROWS_SQL = f"""
+SELECT t.phone_product_id, t.rank, p.product_id, p.model_name, p.product_type, p.original_msrp, p.compatibility
+FROM ({TOP_THREE_PER_PHONE_SQL}) t JOIN products p ON p.product_id = t.accessory_product_id"""
+
+SLOW_COMPATIBLE_PHONE_ALERTS_SQL = f"""
+WITH e AS ({COMPATIBLE_PAIRS_SQL}),
+c AS (SELECT DISTINCT product_id FROM accessory_inventory WHERE quantity > 0),
+s AS (SELECT product_id, count(*) AS n FROM transactions
+      WHERE transaction_date BETWEEN DATE '2026-12-31' - 30 AND DATE '2026-12-31' GROUP BY 1),
+a AS (SELECT e.accessory_product_id AS product_id, coalesce(sum(s.n), 0) AS compatible_phone_sales
+      FROM e JOIN c ON c.product_id = e.accessory_product_id LEFT JOIN s ON s.product_id = e.phone_product_id
+      GROUP BY 1)
+SELECT a.product_id, p.model_name, a.compatible_phone_sales FROM a JOIN products p USING (product_id)
+WHERE a.compatible_phone_sales < 10"""
+
+FLAGGED_STOCK_ROWS_SQL = f"""
+SELECT i.store_id, i.product_id, i.quantity,
+       CASE WHEN i.product_id IN (SELECT product_id FROM ({SLOW_COMPATIBLE_PHONE_ALERTS_SQL}) x)
+            THEN 'Discontinuation Alert' END AS discontinuation_label
+FROM accessory_inventory i JOIN products p USING (product_id) JOIN stores s USING (store_id) WHERE i.quantity > 0"""
+
+IN_SAMPLE_HIT_RATE_SQL = f"""
+WITH b AS ({PHONE_AND_ACCESSORY_BASKETS_SQL}),
+ph AS (SELECT model_name, min(product_id) AS phone_product_id FROM products WHERE product_type = 'Used Phone' GROUP BY 1),
+r AS (SELECT phone_product_id, list(accessory_product_id) AS recs FROM ({TOP_THREE_PER_PHONE_SQL}) t GROUP BY 1),
+e AS (SELECT b.accessory_ids, r.recs FROM b JOIN products p ON p.product_id = b.first_phone_product_id
+      JOIN ph ON ph.model_name = p.model_name JOIN r ON r.phone_product_id = ph.phone_product_id)
+SELECT count(*) AS baskets_evaluated, count(*) FILTER (WHERE list_has_any(accessory_ids, recs)) AS hits,
+       CASE WHEN count(*) > 0 THEN 100.0 * count(*) FILTER (WHERE list_has_any(accessory_ids, recs)) / count(*) ELSE 0 END
+         AS hit_rate
+FROM e"""
+
+RECOMMENDER_STATE_SUMMARY_SQL = f"""
+WITH pop AS ({ACCESSORY_SALE_LINE_COUNTS_SQL}), co AS ({BASE_MODEL_CO_PURCHASES_SQL}), e AS ({COMPATIBLE_PAIRS_SQL})
+SELECT a.product_id, coalesce(pop.popularity, 0) AS popularity,
+       coalesce((SELECT sum(count) FROM co WHERE co.accessory_product_id = a.product_id), 0) AS co_purchase_total,
+       (SELECT count(*) FROM e WHERE e.accessory_product_id = a.product_id) AS compatible_phones
+FROM products a LEFT JOIN pop USING (product_id) WHERE a.product_type = 'Accessory'"""

@@ -77,3 +77,68 @@ def lifecycle_cap(spark: SparkSession, tables_dir: str, ds_list=None, base_cap:
             .select("product_id", "ds",
                     dates.lifecycle_cap(F.col("ds"), F.col("release_date"), F.col("successor_release_date"),
                                         F.lit(float(base_cap))).alias("cap")))
+
+
+# Reference SQL (DuckDB dialect) for the valuation jobs; as-of date 2026-12-31.
+
+_TIER = """(SELECT min(model_tier) AS lo, max(model_tier) AS hi FROM products
+            WHERE product_type = 'Used Phone' AND model_tier IS NOT NULL)"""
+_T = "CASE WHEN p.model_tier IS NULL THEN NULL WHEN b.hi = b.lo THEN 1.0 ELSE (p.model_tier - b.lo) / (b.hi - b.lo) END"
+_GRADE_VALUE = "CASE u.grade WHEN 'A' THEN 0.94 WHEN 'B' THEN 0.78 WHEN 'C' THEN 0.65 WHEN 'D' THEN 0.40 ELSE 0.5 END"
+_PENALTY = "CASE u.grade WHEN 'A' THEN 0.0 WHEN 'B' THEN 0.012 WHEN 'C' THEN 0.03 WHEN 'D' THEN 0.50 ELSE 0.07 END"
+_SCALE = "CASE u.grade WHEN 'A' THEN 1.0 WHEN 'B' THEN 1.5 WHEN 'C' THEN 2.0 WHEN 'D' THEN 2.5 ELSE 2.0 END"
+_BOOK = f"""CASE WHEN p.release_date IS NOT NULL THEN round(CAST(greatest(0.0,
+      p.original_msrp::DOUBLE * 0.9 * pow(0.9998, greatest(0, date_diff('day', p.release_date, DATE '2026-12-31')))
+      * CASE WHEN p.successor_release_date IS NOT NULL AND DATE '2026-12-31' > p.successor_release_date THEN 0.8 ELSE 1 END
+      * {_GRADE_VALUE}) AS DECIMAL(20,6)), 2) END"""
+_EXPECTED = f"""(1 + least((120 - 105 * ({_T})) * {_SCALE}, (365 - 275 * ({_T})) * {_SCALE})
+      + (365 - 275 * ({_T})) * {_SCALE}) / 3.0"""
+
+BOOK_VALUES_SQL = f"""
+SELECT u.unit_id, CAST({_BOOK} AS DECIMAL(12,2)) AS book_value
+FROM inventory_units u JOIN products p USING (product_id)"""
+
+MAX_MARGINS_SQL = f"""
+SELECT u.unit_id, 1.05 + 0.07 * ({_T}) - {_PENALTY} AS max_margin
+FROM inventory_units u JOIN products p USING (product_id), {_TIER} b"""
+
+MARKDOWN_PRICES_SQL = f"""
+SELECT 'unit' AS item_type, u.unit_id AS item_id,
+       CAST(CASE WHEN u.acquisition_price IS NOT NULL AND p.model_tier IS NOT NULL THEN round(CAST(least(p.original_msrp::DOUBLE,
+         u.acquisition_price::DOUBLE * greatest(0.90, 1.05 + 0.07 * ({_T}) - {_PENALTY}
+           - 0.0005 * date_diff('day', u.acquisition_date, DATE '2026-12-31'))) AS DECIMAL(20,6)), 2) END AS DECIMAL(12,2)) AS price
+FROM inventory_units u JOIN products p USING (product_id), {_TIER} b WHERE u.status = 'In Stock'
+UNION ALL
+SELECT 'accessory', product_id, CAST(round(1.2 * original_msrp, 2) AS DECIMAL(12,2)) FROM products WHERE product_type = 'Accessory'"""
+
+EXPECTED_DAYS_SQL = f"""
+SELECT u.unit_id, {_EXPECTED} AS expected_days,
+       u.acquisition_date + CAST(floor({_EXPECTED}) AS INTEGER) AS expected_sale_date,
+       u.acquisition_date + CAST(floor({_EXPECTED}) AS INTEGER) < DATE '2026-12-31' AS overdue
+FROM inventory_units u JOIN products p USING (product_id), {_TIER} b WHERE u.status = 'In Stock'"""
+
+RULE_VELOCITY_LABELS_SQL = f"""
+SELECT unit_id, CAST(round_even(expected_days, 0) AS INTEGER) AS predicted_days,
+       CASE WHEN round_even(expected_days, 0) > 90 THEN 'Aging Inventory' ELSE 'Prime Inventory' END AS velocity_label
+FROM ({EXPECTED_DAYS_SQL}) e WHERE expected_days IS NOT NULL"""
+
+RULE_PROFIT_TARGETS_SQL = f"""
+WITH m AS ({MARKDOWN_PRICES_SQL}), bv AS ({BOOK_VALUES_SQL})
+SELECT u.unit_id, bv.book_value - 0 AS target_low, m.price - 0 AS target_median, p.original_msrp - 0 AS target_high,
+       u.acquisition_price > p.original_msrp AS market_alert
+FROM inventory_units u JOIN products p USING (product_id) JOIN bv USING (unit_id)
+JOIN m ON m.item_type = 'unit' AND m.item_id = u.unit_id WHERE u.status = 'In Stock'"""
+
+STORE_STOCK_VALUATION_SQL = f"""
+SELECT u.store_id, count(*) AS in_stock_units, sum(u.acquisition_price) AS cost_total,
+       sum(CAST({_BOOK} AS DECIMAL(12,2))) AS book_value_total,
+       count(*) FILTER (WHERE u.acquisition_date + CAST(floor({_EXPECTED}) AS INTEGER) < DATE '2026-12-31') AS overdue_units
+FROM inventory_units u JOIN products p USING (product_id), {_TIER} b WHERE u.status = 'In Stock' GROUP BY 1"""
+
+MONTHLY_LIFECYCLE_CAPS_SQL = """
+WITH d AS (SELECT CAST(unnest(generate_series(DATE '2026-01-01', DATE '2026-12-01', INTERVAL 1 MONTH)) AS DATE) AS ds),
+x AS (SELECT p.product_id, d.ds, p.release_date AS r, p.successor_release_date AS s,
+             1 - date_diff('day', p.release_date, d.ds) / 730.0 AS d0
+      FROM products p, d WHERE p.product_type = 'Used Phone' AND p.release_date IS NOT NULL)
+SELECT product_id, ds, greatest(0.01, CASE WHEN s IS NOT NULL AND ds > s
+         THEN least(d0, 0.5 - date_diff('day', s, ds) / 365.0) ELSE d0 END) AS cap FROM x"""
