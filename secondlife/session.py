@@ -60,3 +60,11 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     if path.startswith("file:"):
         os.makedirs(path[len("file:"):], exist_ok=True)
     return path
+
+
+def ship_with_closures(module) -> None:
+    """Pickle functions of ``module`` by value, so Python workers can run them without
+    the package being installed on the executors."""
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(module)
