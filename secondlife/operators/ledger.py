@@ -21,7 +21,8 @@ def _blank(c):
     return c.isNull() | (c == F.lit(""))
 
 
-def intake_report(requests: DataFrame, products: DataFrame, units: DataFrame) -> DataFrame:
+def intake_report(requests: DataFrame, products: DataFrame, units: DataFrame,
+                  start_id: DataFrame | None = None) -> DataFrame:
     """Distinct requests with product_id and error; accepted ones numbered after max(unit_id)."""
     reqs = requests.dropDuplicates(["request_id"])
     lookup = lowest_id_per_name(products)
@@ -32,7 +33,7 @@ def intake_report(requests: DataFrame, products: DataFrame, units: DataFrame) ->
                            .when(F.col("product_id").isNull(), F.lit("unknown model")))
                .withColumn("product_id", F.when(F.col("error").isNull(), F.col("product_id"))))
     accepted = checked.filter(F.col("error").isNull())
-    start = units.agg(F.coalesce(F.max("unit_id"), F.lit(0)).alias("_max"))
+    start = start_id if start_id is not None else units.agg(F.coalesce(F.max("unit_id"), F.lit(0)).alias("_max"))
     numbered = (number_rows(accepted, [F.col("request_id")], [id_block(F.col("request_id"))], name="_pos")
                 .crossJoin(F.broadcast(start))
                 .select("request_id", (F.col("_max") + F.col("_pos")).alias("unit_id")))

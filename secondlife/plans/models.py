@@ -95,10 +95,11 @@ def _demand_at(transactions: DataFrame, as_of, days: int = 7) -> DataFrame:
             .groupBy("product_id").agg(F.count(F.lit(1)).alias("market_demand_7d")))
 
 
-def _sell_inputs_at(rows: DataFrame, t: ResaleTables, as_of) -> DataFrame:
+def _sell_inputs_at(rows: DataFrame, t: ResaleTables, as_of, demand: DataFrame | None = None) -> DataFrame:
     dated = rows.withColumn("_as_of", dates.as_date(as_of))
     feats = mf.with_model_features(dated, t.products, "_as_of")
-    return (feats.join(_demand_at(t.transactions, as_of), "product_id", "left")
+    demand = demand if demand is not None else _demand_at(t.transactions, as_of)
+    return (feats.join(demand, "product_id", "left")
             .withColumn("num_market_demand_7d", F.coalesce(F.col("market_demand_7d").cast("double"), F.lit(0.0))))
 
 
@@ -120,10 +121,25 @@ def price_inventory_units(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS
                          _cents(F.col("q_high")).alias("high_start_price"))
 
 
-def appraise(requests: DataFrame, t: ResaleTables, models: TrainedModels, as_of=DEFAULT_AS_OF) -> DataFrame:
+def appraisal_lookups(t: ResaleTables, as_of, out_dir: str | None = None) -> dict[str, DataFrame]:
+    """The request-independent inputs of an appraisal (sold units for the grade history,
+    90-day sales per product and grade, 7-day demand per product); written once under
+    ``out_dir`` when given, so a stream of request batches reuses them."""
+    found = {"sold": fo.sold_units(t.units, t.transactions, t.products),
+             "recent": fo.recent_sales_count(t.units, t.transactions, as_of, 90),
+             "demand": _demand_at(t.transactions, as_of)}
+    if out_dir is None:
+        return found
+    from secondlife.sources.sinks import materialize
+    return {k: materialize(v, out_dir, k) for k, v in found.items()}
+
+
+def appraise(requests: DataFrame, t: ResaleTables, models: TrainedModels, as_of=DEFAULT_AS_OF,
+             lookups: dict[str, DataFrame] | None = None) -> DataFrame:
     """Quote every distinct trade-in request in one plan: buy range, velocity, recent sales,
     sell range, profit targets and alert."""
     asof = dates.as_date(as_of)
+    lookups = lookups or appraisal_lookups(t, as_of)
     reqs = requests.dropDuplicates(["request_id"])
     phones = catalog.lowest_id_per_name(t.products, PHONE)
     blank = lambda c: F.col(c).isNull() | (F.col(c) == "")
@@ -136,12 +152,11 @@ def appraise(requests: DataFrame, t: ResaleTables, models: TrainedModels, as_of=
         "request_id", _cents(F.col("q_low")).alias("buy_low"), _cents(F.col("q_median")).alias("buy_median"),
         _cents(F.col("q_high")).alias("buy_high"))
     vel_in = dated.join(buy.select("request_id", F.col("buy_median").alias("acquisition_price")), "request_id")
-    sold = fo.sold_units(t.units, t.transactions, t.products)
-    vel = models.velocity.predict(velocity_rows(vel_in, t.products, sold, key="request_id"))
+    vel = models.velocity.predict(velocity_rows(vel_in, t.products, lookups["sold"], key="request_id"))
     d = labels.predicted_days(F.col("predicted_days"))
     vel = vel.select("request_id", d.alias("predicted_days"), labels.velocity_label(d).alias("velocity_label"))
-    recent = fo.recent_sales_count(t.units, t.transactions, as_of, 90)
-    sell = models.sell.predict(_sell_inputs_at(ok, t, as_of)).select(
+    recent = lookups["recent"]
+    sell = models.sell.predict(_sell_inputs_at(ok, t, as_of, lookups["demand"])).select(
         "request_id", _cents(F.col("q_low")).alias("sell_low"), _cents(F.col("q_median")).alias("sell_median"),
         _cents(F.col("q_high")).alias("sell_high"))
     profit = F.coalesce(F.col("desired_profit"), F.lit(0).cast("decimal(12,2)"))
