@@ -34,11 +34,14 @@ def with_model_features(rows: DataFrame, products: DataFrame, date_col: str) ->
 
 
 def encoding_stages(extra_numeric: list[str] = ()):
-    """Index, one-hot and assemble: the fitted stages expose the feature names."""
+    """Index, one-hot and assemble: the fitted stages expose the feature names.
+
+    The indexer sends unseen values (and only those) to its extra last index, which
+    the encoder drops, so an unseen value sets no slot."""
     indexers = [StringIndexer(inputCol=f"cat_{c}", outputCol=f"idx_{c}", handleInvalid="keep",
                               stringOrderType="alphabetAsc") for c in CATEGORICAL]
     encoder = OneHotEncoder(inputCols=[f"idx_{c}" for c in CATEGORICAL],
-                            outputCols=[f"ohe_{c}" for c in CATEGORICAL], dropLast=True, handleInvalid="keep")
+                            outputCols=[f"ohe_{c}" for c in CATEGORICAL], dropLast=True, handleInvalid="error")
     assembler = VectorAssembler(inputCols=[f"ohe_{c}" for c in CATEGORICAL] + [f"num_{c}" for c in NUMERIC]
                                 + list(extra_numeric), outputCol="features", handleInvalid="keep")
     return indexers + [encoder, assembler]

@@ -288,3 +288,20 @@ def persist_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     for c in checks[1:]:
         out = out.unionByName(c)
     return out
+
+
+def explain_price(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """TreeSHAP contributions of each unit's features to its median buy-price prediction
+    (the boosted centre plus the median offset of its calibration leaf)."""
+    from secondlife.models import treeshap
+
+    t = ResaleTables(spark, tables_dir)
+    rows = buy_rows(t)
+    model = fit_quantile_model(rows.filter(F.col("split") == "train"), "acquisition_price", "unit_id")
+    offsets = {r["leaf"]: r["o_q_median"] for r in model.offsets.collect()}
+    trees = (treeshap.load_trees(spark, model.centre, "gbt")
+             + treeshap.load_trees(spark, model.offset_tree, "tree",
+                                   leaf_values={int(k): v for k, v in offsets.items()}))
+    units = mf.with_model_features(t.units, t.products, "acquisition_date")
+    encoded = model.encoding.transform(units)
+    return treeshap.explain(encoded, "unit_id", trees, model.names)
