@@ -305,3 +305,46 @@ def explain_price(spark: SparkSession, tables_dir: str) -> DataFrame:
     units = mf.with_model_features(t.units, t.products, "acquisition_date")
     encoded = model.encoding.transform(units)
     return treeshap.explain(encoded, "unit_id", trees, model.names)
+
+
+def tune_velocity(spark: SparkSession, tables_dir: str, algorithm: str = "gbt", n_iter: int = 15,
+                  seed: int = 42) -> DataFrame:
+    """Random search of velocity settings over three time-ordered folds; refit and save
+    the best; one row per candidate."""
+    from secondlife.models.tuning import tune
+
+    t = ResaleTables(spark, tables_dir)
+    labelled = labelled_sales(t).cache()
+    train = velocity_training_rows(t, labelled.filter(F.col("split") == "train"), labelled)
+    table, model = tune(train, algorithm, n_iter, seed)
+    model.save(f"{work_dir(spark, 'models')}/velocity_tuned")
+    return table
+
+
+def train_all_models(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build labelled data, split it, fit buy-price, sell-price and velocity models, fit
+    the demand forecasts and rebuild the recommender state, saving everything under one
+    folder; one row per saved artifact."""
+    from secondlife.plans import forecast, recommender
+
+    t = ResaleTables(spark, tables_dir)
+    out = out_dir or work_dir(spark, "trained")
+    models = train_models(t)
+    models.save(out)
+    params = forecast.fit_demand(spark, tables_dir, out)
+    state = recommender.refresh_recommender_state(spark, tables_dir, f"{out}/recommender")
+    holdout = labelled_sales(t).filter(F.col("split") == "test")
+    from secondlife.sources.sinks import write_table
+    write_table(holdout, out, "sales_holdout")
+    rows = [("buy_price", f"{out}/buy_price", len(models.buy.names)),
+            ("sell_price", f"{out}/sell_price", len(models.sell.names)),
+            ("velocity", f"{out}/velocity", len(models.velocity.names))]
+    saved = spark.createDataFrame(rows, "artifact string, path string, size long")
+    more = (params.agg(F.count(F.lit(1)).alias("size")).select(F.lit("demand_params").alias("artifact"),
+                                                               F.lit(f"{out}/demand_params.parquet").alias("path"), "size")
+            .unionByName(state.agg(F.count(F.lit(1)).alias("size")).select(
+                F.lit("recommender_state").alias("artifact"), F.lit(f"{out}/recommender").alias("path"), "size"))
+            .unionByName(spark.read.parquet(f"{out}/sales_holdout.parquet").agg(F.count(F.lit(1)).alias("size"))
+                         .select(F.lit("sales_holdout").alias("artifact"),
+                                 F.lit(f"{out}/sales_holdout.parquet").alias("path"), "size")))
+    return saved.unionByName(more)
