@@ -19,11 +19,9 @@ from pyspark.sql import functions as F
 GROUP = ["product_id", "grade"]
 
 
-def _daily(sold: DataFrame, days: int) -> DataFrame:
-    daily = (sold.groupBy(*GROUP, "transaction_date")
-             .agg(F.count(F.lit(1)).alias("c"),
-                  F.sum("days_in_stock").alias("s"),
-                  F.count("days_in_stock").alias("nn")))
+def _day_window(daily: DataFrame, days: int) -> DataFrame:
+    """Range frames over one row per (group, day) with its count c, day-sum s and
+    non-NULL count nn: the window before the day, through the day, and earlier rows."""
     w = Window.partitionBy(*GROUP).orderBy(F.unix_date("transaction_date"))
     before = w.rangeBetween(-(days - 1), -1)
     through = w.rangeBetween(-(days - 1), 0)
@@ -39,22 +37,38 @@ def _daily(sold: DataFrame, days: int) -> DataFrame:
         F.coalesce(F.sum("c").over(earlier_rows), F.lit(0)).alias("offset"))
 
 
+def _daily(sold: DataFrame, days: int) -> DataFrame:
+    daily = (sold.groupBy(*GROUP, "transaction_date")
+             .agg(F.count(F.lit(1)).alias("c"),
+                  F.sum("days_in_stock").alias("s"),
+                  F.count("days_in_stock").alias("nn")))
+    return _day_window(daily, days)
+
+
 def _avg(s, n):
     return F.when(n > 0, s.cast("double") / n.cast("double"))
 
 
 def _per_sale(sold: DataFrame, days: int) -> DataFrame:
-    daily = _daily(sold, days)
+    # One shuffle by (group, day) gives both the running values within the day and the
+    # day totals; the daily table is that result's first row per day, so the sold rows
+    # are computed once and the second use reads the same shuffle output.
     w_day = Window.partitionBy(*GROUP, "transaction_date").orderBy("unit_id", "transaction_id")
     run = w_day.rowsBetween(Window.unboundedPreceding, 0)
+    whole = w_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     rows = sold.select(*GROUP, "unit_id", "transaction_id", "transaction_date", "days_in_stock",
                        F.row_number().over(w_day).alias("r"),
                        F.sum("days_in_stock").over(run).alias("rs"),
-                       F.count("days_in_stock").over(run).alias("rn"))
+                       F.count("days_in_stock").over(run).alias("rn"),
+                       F.count(F.lit(1)).over(whole).alias("c"),
+                       F.sum("days_in_stock").over(whole).alias("s"),
+                       F.count("days_in_stock").over(whole).alias("nn"))
+    daily = _day_window(rows.filter(F.col("r") == 1).select(*GROUP, "transaction_date", "c", "s", "nn"), days)
     lag_w = Window.partitionBy(*GROUP).orderBy("transaction_date")
-    daily = daily.select("*", F.lag("ec").over(lag_w).alias("lec"), F.lag("es").over(lag_w).alias("les"),
+    daily = daily.select(*GROUP, "transaction_date", "pc", "ps", "pn", "offset",
+                         F.lag("ec").over(lag_w).alias("lec"), F.lag("es").over(lag_w).alias("les"),
                          F.lag("en").over(lag_w).alias("len"))
-    joined = rows.join(daily, GROUP + ["transaction_date"])
+    joined = rows.drop("c", "s", "nn").join(daily, GROUP + ["transaction_date"])
     prev_run_s = F.col("rs") - F.coalesce(F.col("days_in_stock"), F.lit(0))
     prev_run_n = F.col("rn") - F.when(F.col("days_in_stock").isNotNull(), 1).otherwise(0)
     first_of_day = F.col("r") == 1
