@@ -24,6 +24,12 @@ def accessory_popularity(transactions: DataFrame, products: DataFrame) -> DataFr
             .groupBy("product_id").agg(F.count(F.lit(1)).alias("popularity")))
 
 
+def first_phone_key():
+    """Ordering key of a basket's phone lines: lowest unit_id (a missing id sorts last),
+    then lowest product_id."""
+    return F.struct(F.col("unit_id").isNull().alias("no_unit"), "unit_id", "product_id")
+
+
 def basket_summary(transactions: DataFrame, products: DataFrame) -> DataFrame:
     """One row per basket: its first phone (lowest unit_id, then product_id), whether it
     holds an accessory, and its distinct accessories."""
@@ -31,7 +37,7 @@ def basket_summary(transactions: DataFrame, products: DataFrame) -> DataFrame:
     is_phone = F.col("product_type") == PHONE
     is_acc = F.col("product_type") == ACCESSORY
     return lines.groupBy("transaction_id").agg(
-        F.min(F.when(is_phone, F.struct("unit_id", "product_id"))).alias("first_phone"),
+        F.min(F.when(is_phone, first_phone_key())).alias("first_phone"),
         F.max(is_acc.cast("int")).alias("has_accessory"),
         F.array_sort(F.collect_set(F.when(is_acc, F.col("product_id")))).alias("accessory_ids"))
 
@@ -48,7 +54,7 @@ def co_purchase_counts(transactions: DataFrame, products: DataFrame) -> DataFram
     lines = _typed_lines(transactions, products)
     first_phone = (lines.filter(F.col("product_type") == PHONE)
                    .groupBy("transaction_id")
-                   .agg(F.min(F.struct("unit_id", "product_id")).alias("fp"))
+                   .agg(F.min(first_phone_key()).alias("fp"))
                    .select("transaction_id", F.col("fp.product_id").alias("phone_product_id")))
     base = with_base_model(products).select(F.col("product_id").alias("phone_product_id"),
                                             F.col("base_model").alias("phone_base_model"))
