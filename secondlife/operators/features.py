@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from secondlife.functions import dates, labels
-from secondlife.operators.numbering import number_rows
+from secondlife.operators.numbering import id_block, number_rows
 from secondlife.schemas import IN_STOCK, SOLD
 
 SOLD_UNIT_COLUMNS = ["unit_id", "transaction_id", "product_id", "store_id", "grade", "acquisition_date",
@@ -142,9 +142,10 @@ def recent_sales_count(units: DataFrame, transactions: DataFrame, as_of, days: i
 
 def chronological_split(sold: DataFrame, fraction: float = 0.8) -> DataFrame:
     """Positions 1..n by (transaction_date, unit_id, transaction_id); the first
-    floor(fraction * n) are 'train'.  Numbering is bucketed by sale date."""
+    floor(fraction * n) are 'train'.  Numbering is bucketed by sale date and unit-id block,
+    so even a day holding a large share of the sales is split across tasks."""
     numbered = number_rows(sold, [F.col("unit_id"), F.col("transaction_id")],
-                           [F.col("transaction_date")], name="position")
+                           [F.col("transaction_date"), id_block(F.col("unit_id"))], name="position")
     n = sold.agg(F.count(F.lit(1)).alias("_n"))
     return (numbered.crossJoin(F.broadcast(n))
             .withColumn("split", F.when(F.col("position") <= F.floor(F.col("_n") * F.lit(fraction)), "train")

@@ -111,4 +111,5 @@ def decrement_stock(stock: DataFrame, report: DataFrame) -> DataFrame:
 def renumber_baskets(transactions: DataFrame) -> DataFrame:
     """Dense basket ids from 1 by (earliest sale date, old id), bucketed by date."""
     first = transactions.groupBy("transaction_id").agg(F.min("transaction_date").alias("first_date"))
-    return number_rows(first, [F.col("transaction_id")], [F.col("first_date")], name="new_transaction_id")
+    return number_rows(first, [F.col("transaction_id")], [F.col("first_date"), id_block(F.col("transaction_id"))],
+                       name="new_transaction_id")

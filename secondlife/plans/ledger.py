@@ -166,3 +166,60 @@ def checkout_restart_demo(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS
     except SimulatedStop:
         pass
     return checkout_restart_after_stop(spark, tables_dir, as_of, out)
+
+
+# Reference SQL (DuckDB dialect) for the batch changes; as-of date 2026-12-31.
+
+INTAKE_DECISIONS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM intake_requests),
+n AS (SELECT model_name, min(product_id) AS pid FROM products GROUP BY 1),
+c AS (SELECT r.request_id, n.pid,
+             CASE WHEN r.model_name IS NULL OR r.model_name = '' OR r.grade IS NULL OR r.grade = ''
+                    OR r.store_id IS NULL OR r.store_id = 0 OR r.acquisition_price IS NULL OR r.acquisition_price = 0
+                  THEN 'missing field' WHEN n.pid IS NULL THEN 'unknown model' END AS error
+      FROM r LEFT JOIN n USING (model_name))
+SELECT request_id,
+       CASE WHEN error IS NULL THEN (SELECT coalesce(max(unit_id), 0) FROM inventory_units)
+            + row_number() OVER (PARTITION BY error IS NULL ORDER BY request_id) END AS unit_id,
+       CASE WHEN error IS NULL THEN pid END AS product_id, error
+FROM c"""
+
+_CART_DECISIONS_SQL = """
+WITH c AS (SELECT DISTINCT * FROM carts),
+k AS (SELECT c.cart_id, c.store_id, c.phone, c.accessories, u.product_id AS phone_product_id,
+             CASE WHEN c.phone IS NULL OR c.store_id IS NULL OR c.store_id = 0 THEN 'missing phone or store'
+                  WHEN u.unit_id IS NULL THEN 'unknown unit' END AS error
+      FROM c LEFT JOIN inventory_units u ON u.unit_id = c.phone.unit_id)
+SELECT *, CASE WHEN error IS NULL THEN (SELECT coalesce(max(transaction_id), 0) FROM transactions)
+            + row_number() OVER (PARTITION BY error IS NULL ORDER BY cart_id) END AS transaction_id
+FROM k"""
+
+CART_DECISIONS_SQL = f"""
+SELECT cart_id, transaction_id, CAST(CASE WHEN error IS NULL THEN 1 + len(accessories) ELSE 0 END AS INTEGER)
+       AS lines_written, error
+FROM ({_CART_DECISIONS_SQL}) d"""
+
+CART_SALE_LINES_SQL = f"""
+WITH d AS (SELECT * FROM ({_CART_DECISIONS_SQL}) x WHERE error IS NULL),
+e AS (SELECT transaction_id, store_id, generate_subscripts(accessories, 1) AS i, unnest(accessories) AS a FROM d)
+SELECT transaction_id, 1 AS line_no, phone.unit_id AS unit_id, phone_product_id AS product_id, store_id,
+       DATE '2026-12-31' AS transaction_date, NULL::INTEGER AS age_at_sale_days, phone.price AS final_sale_price,
+       NULL::VARCHAR AS transaction_type FROM d
+UNION ALL
+SELECT transaction_id, i + 1, NULL, a.product_id, store_id, DATE '2026-12-31', NULL, a.price, NULL FROM e"""
+
+UNIT_STATUS_AFTER_CARTS_SQL = f"""
+SELECT u.unit_id, CASE WHEN u.unit_id IN (SELECT phone.unit_id FROM ({_CART_DECISIONS_SQL}) d WHERE error IS NULL)
+                       THEN 'Sold' ELSE u.status END AS status
+FROM inventory_units u"""
+
+STOCK_AFTER_CARTS_SQL = f"""
+WITH d AS (SELECT store_id, unnest(accessories) AS a FROM ({_CART_DECISIONS_SQL}) x WHERE error IS NULL),
+q AS (SELECT store_id, a.product_id AS product_id, sum(a.quantity) AS q FROM d GROUP BY 1, 2)
+SELECT i.store_id, i.product_id, CAST(i.quantity - coalesce(q.q, 0) AS INTEGER) AS quantity
+FROM accessory_inventory i LEFT JOIN q USING (store_id, product_id)"""
+
+BASKETS_IN_TIME_ORDER_SQL = """
+SELECT transaction_id, min(transaction_date) AS first_date,
+       row_number() OVER (ORDER BY min(transaction_date), transaction_id) AS new_transaction_id
+FROM transactions GROUP BY transaction_id"""
