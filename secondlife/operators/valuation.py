@@ -93,3 +93,21 @@ def store_stock_valuation(units: DataFrame, products: DataFrame, as_of,
         F.sum("acquisition_price").alias("cost_total"),
         F.sum(value).alias("book_value_total"),
         F.count(F.when(overdue, 1)).alias("overdue_units"))
+
+
+AGE_BUCKETS = ((0, 30, "0-30"), (31, 90, "31-90"), (91, 180, "91-180"))
+OLDEST_BUCKET = "181+"
+
+
+def inventory_aging(units: DataFrame, products: DataFrame, as_of) -> DataFrame:
+    """In-stock phones per store and days-held bucket, with their cost: the view a
+    buyer uses to decide where to mark down or transfer stock."""
+    held = F.datediff(dates.as_date(as_of), F.col("acquisition_date"))
+    bucket = F.when(held < 0, F.lit("not yet acquired"))
+    for lo, hi, name in AGE_BUCKETS:
+        bucket = bucket.when(held.between(lo, hi), F.lit(name))
+    bucket = bucket.otherwise(F.lit(OLDEST_BUCKET))
+    rows = units.filter(F.col("status") == IN_STOCK).join(products.select("product_id"), "product_id", "left_semi")
+    return (rows.groupBy("store_id", bucket.alias("age_bucket"))
+            .agg(F.count(F.lit(1)).alias("units"), F.sum("acquisition_price").alias("cost_total"),
+                 F.max(held).alias("oldest_days")))

@@ -142,3 +142,18 @@ x AS (SELECT p.product_id, d.ds, p.release_date AS r, p.successor_release_date A
       FROM products p, d WHERE p.product_type = 'Used Phone' AND p.release_date IS NOT NULL)
 SELECT product_id, ds, greatest(0.01, CASE WHEN s IS NOT NULL AND ds > s
          THEN least(d0, 0.5 - date_diff('day', s, ds) / 365.0) ELSE d0 END) AS cap FROM x"""
+
+
+def inventory_aging_by_store(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """In-stock phones per store and days-held bucket with cost and the oldest unit."""
+    t = ResaleTables(spark, tables_dir)
+    return valuation.inventory_aging(t.units, t.products, as_of)
+
+
+INVENTORY_AGING_SQL = """
+WITH u AS (SELECT u.*, date_diff('day', u.acquisition_date, DATE '2026-12-31') AS held
+           FROM inventory_units u WHERE u.status = 'In Stock' AND u.product_id IN (SELECT product_id FROM products))
+SELECT store_id, CASE WHEN held < 0 THEN 'not yet acquired' WHEN held <= 30 THEN '0-30' WHEN held <= 90 THEN '31-90'
+                      WHEN held <= 180 THEN '91-180' ELSE '181+' END AS age_bucket,
+       count(*) AS units, sum(acquisition_price) AS cost_total, max(held) AS oldest_days
+FROM u GROUP BY 1, 2"""
