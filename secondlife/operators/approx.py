@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative-rank accuracy parameter of percentile_approx: rank error <= n / accuracy.
-PERCENTILE_ACCURACY = 10_000
+# Relative-rank accuracy of percentile_approx: rank error <= n / accuracy, i.e. 0.1% of
+# the group, well inside a 1% allowance, with a sketch small enough for many groups.
+PERCENTILE_ACCURACY = 1_000
 
 
 def approx_quantiles(rows: DataFrame, by: list[str], value: str, qs=(0.2, 0.5, 0.8),

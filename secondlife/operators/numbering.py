@@ -35,6 +35,9 @@ def number_rows(df: DataFrame, order_by: list[Column], buckets: list[Column],
     return numbered.drop("_offset", *bucket_names)
 
 
-def id_block(id_col: Column, block: int = 1 << 16) -> Column:
-    """A bucket for ordering by an integer id: ids in blocks of ``block``."""
+def id_block(id_col: Column, block: int = 1 << 24) -> Column:
+    """A bucket for ordering by an integer id: ids in blocks of ``block``.
+
+    Coarse enough that the bucket-offset table stays small (600 blocks per day even
+    for 10^10 ids), fine enough that one day's rows spread over several tasks."""
     return F.floor(id_col / F.lit(block))
