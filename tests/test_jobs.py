@@ -160,3 +160,27 @@ def test_forecast_recovers_planted_weekly_pattern(spark):
     other = [r["prediction"] for r in out if r["date"].weekday() != 5]
     assert min(sat) > 1.5 * max(other)
     assert all(r["lower_bound"] <= r["prediction"] <= r["upper_bound"] for r in out)
+
+
+def test_checkout_stream_final_state_matches_batch(spark, small_tables_dir):
+    t = ResaleTables(spark, small_tables_dir)
+    carts = t.carts.withColumn("k", F.col("cart_id"))
+    source = work_dir(spark, "t-src")
+    state = work_dir(spark, "t-state")
+    _drop_files(spark, carts, source, 3, 0, 1)
+    stream_ledger.run_checkout_stream(spark, f"{source}/*", small_tables_dir, state)
+    _drop_files(spark, carts, source, 3, 1, 3)
+    stream_ledger.run_checkout_stream(spark, f"{source}/*", small_tables_dir, state)
+    got = stream_ledger.checkout_stream_result(spark, state)
+    out = work_dir(spark, "t-batch")
+    batch = ledger.checkout_carts(spark, small_tables_dir, out_dir=out)
+    assert _same(got.select("cart_id", "lines_written", "error"), batch.select("cart_id", "lines_written", "error"))
+    start = t.transactions.agg(F.max("transaction_id")).first()[0]
+    ids = got.filter("error IS NULL").select("transaction_id")
+    assert ids.distinct().count() == ids.count() and ids.agg(F.min("transaction_id")).first()[0] > start
+    tables = stream_ledger.checkout_stream_tables(spark, small_tables_dir, state)
+    for name in ("inventory_units", "accessory_inventory"):
+        assert _same(tables[name], spark.read.parquet(f"{out}/{name}.parquet"))
+    drop_ids = ["transaction_id"]
+    assert _same(tables["transactions"].drop(*drop_ids),
+                 spark.read.parquet(f"{out}/transactions.parquet").drop(*drop_ids))
