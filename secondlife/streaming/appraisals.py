@@ -9,7 +9,7 @@ from secondlife import DEFAULT_AS_OF, schemas
 from secondlife.models.training import TrainedModels
 from secondlife.plans.models import appraisal_lookups, appraise
 from secondlife.sources.tables import ResaleTables
-from secondlife.streaming.common import all_epochs, earlier_epochs, file_stream, run_until_caught_up, write_epoch
+from secondlife.streaming.common import all_epochs, file_stream, run_until_caught_up, write_epoch
 
 ANSWER_SCHEMA = T.StructType([
     T.StructField("request_id", T.LongType()), T.StructField("error", T.StringType()),
@@ -27,12 +27,11 @@ def run_appraisal_stream(spark: SparkSession, source_dir: str, tables_dir: str,
     t = ResaleTables(spark, tables_dir)
     models = TrainedModels.load(spark, models_path)
     lookups = appraisal_lookups(t, as_of, f"{state_dir}/lookups")
-    requests = file_stream(spark, source_dir, schemas.APPRAISAL_REQUESTS, files_per_batch)
+    # Repeats are dropped by the stream's state store, wherever they arrive.
+    requests = file_stream(spark, source_dir, schemas.APPRAISAL_REQUESTS, files_per_batch).dropDuplicates(["request_id"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        earlier = earlier_epochs(spark, state_dir, "answers", batch_id, ANSWER_SCHEMA)
-        fresh = batch.dropDuplicates(["request_id"]).join(earlier.select("request_id"), "request_id", "left_anti")
-        write_epoch(appraise(fresh, t, models, as_of, lookups), state_dir, "answers", batch_id)
+        write_epoch(appraise(batch, t, models, as_of, lookups), state_dir, "answers", batch_id)
 
     run_until_caught_up(requests, handle, f"{state_dir}/checkpoint")
 

@@ -52,3 +52,18 @@ def run_until_caught_up(stream: DataFrame, handler: Callable[[DataFrame, int], N
     query = (stream.writeStream.outputMode(output_mode).foreachBatch(handler)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
+
+
+HWM_SCHEMA = StructType([StructField("hwm", LongType())])
+
+
+def write_high_water_mark(spark: SparkSession, state_dir: str, batch_id: int, value: DataFrame) -> None:
+    """Record the largest id handed out up to this batch (a one-row table)."""
+    write_epoch(value.select(F.col(value.columns[0]).cast("long").alias("hwm")), state_dir, "hwm", batch_id)
+
+
+def high_water_mark_before(spark: SparkSession, state_dir: str, batch_id: int, start: int) -> DataFrame:
+    """One-row table (``_max``): the largest id handed out before ``batch_id``, or
+    ``start``; reads only the one-row marks, never earlier outputs."""
+    earlier = earlier_epochs(spark, state_dir, "hwm", batch_id, HWM_SCHEMA)
+    return earlier.agg(F.greatest(F.coalesce(F.max("hwm"), F.lit(start)), F.lit(start)).cast("bigint").alias("_max"))

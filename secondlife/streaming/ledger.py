@@ -1,9 +1,11 @@
 """Intake requests and carts applied as they stream in.
 
-Each micro-batch drops requests already handled by earlier batches (identical repeats
-count once wherever they arrive), numbers its accepted requests after the starting
-maximum plus everything accepted before it, and writes its report and new rows to its
-epoch folder.  The current tables are the starting tables plus all epochs."""
+Repeats are dropped by the stream itself (``dropDuplicates`` on the request key keeps
+the seen keys in the checkpointed state store), so identical repeats count once
+wherever they arrive.  Each micro-batch numbers its accepted requests after the
+high-water mark left by the batches before it (a one-row table per batch), and writes
+its report and new rows to its epoch folder.  The current tables are the starting
+tables plus all epochs."""
 
 from __future__ import annotations
 
@@ -14,7 +16,8 @@ from pyspark.sql import types as T
 from secondlife import DEFAULT_AS_OF, schemas
 from secondlife.operators import ledger
 from secondlife.sources.tables import ResaleTables
-from secondlife.streaming.common import all_epochs, earlier_epochs, file_stream, run_until_caught_up, write_epoch
+from secondlife.streaming.common import (all_epochs, file_stream, high_water_mark_before, run_until_caught_up,
+                                         write_epoch, write_high_water_mark)
 
 INTAKE_REPORT = T.StructType([
     T.StructField("request_id", T.LongType()), T.StructField("unit_id", T.LongType()),
@@ -29,25 +32,20 @@ CART_REPORT = T.StructType([
 LINE_SCHEMA = T.StructType([f for f in schemas.TRANSACTIONS.fields])
 
 
-def _start_after(spark: SparkSession, base_max: int, earlier: DataFrame, id_col: str) -> DataFrame:
-    accepted = earlier.filter(F.col("error").isNull()).agg(F.count(F.lit(1)).alias("n"))
-    return accepted.select((F.lit(base_max) + F.col("n")).cast("bigint").alias("_max"))
-
-
 def run_intake_stream(spark: SparkSession, source_dir: str, tables_dir: str, state_dir: str,
                       as_of=DEFAULT_AS_OF, files_per_batch: int = 1) -> None:
     t = ResaleTables(spark, tables_dir)
     base_max = t.units.agg(F.coalesce(F.max("unit_id"), F.lit(0))).first()[0]
-    requests = file_stream(spark, source_dir, schemas.INTAKE_REQUESTS, files_per_batch)
+    requests = file_stream(spark, source_dir, schemas.INTAKE_REQUESTS, files_per_batch).dropDuplicates(["request_id"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        earlier = earlier_epochs(spark, state_dir, "reports", batch_id, INTAKE_REPORT)
-        fresh = batch.dropDuplicates(["request_id"]).join(earlier.select("request_id"), "request_id", "left_anti")
-        start = _start_after(spark, base_max, earlier, "unit_id")
-        report = ledger.intake_report(fresh, t.products, t.units, start_id=start).select(*INTAKE_REPORT.fieldNames())
+        start = high_water_mark_before(spark, state_dir, batch_id, base_max)
+        report = ledger.intake_report(batch, t.products, t.units, start_id=start).select(*INTAKE_REPORT.fieldNames())
         write_epoch(report, state_dir, "reports", batch_id)
         written = spark.read.parquet(f"{state_dir}/reports/batch_id={batch_id}")
-        write_epoch(ledger.intake_new_units(written, fresh, t.products, as_of), state_dir, "units", batch_id)
+        write_epoch(ledger.intake_new_units(written, batch, t.products, as_of), state_dir, "units", batch_id)
+        write_high_water_mark(spark, state_dir, batch_id, written.agg(F.max("unit_id")).crossJoin(start)
+                              .select(F.greatest(F.coalesce(F.col("max(unit_id)"), F.col("_max")), F.col("_max"))))
 
     run_until_caught_up(requests, handle, f"{state_dir}/checkpoint")
 
@@ -64,17 +62,18 @@ def run_checkout_stream(spark: SparkSession, source_dir: str, tables_dir: str, s
                         as_of=DEFAULT_AS_OF, files_per_batch: int = 1) -> None:
     t = ResaleTables(spark, tables_dir)
     base_max = t.transactions.agg(F.coalesce(F.max("transaction_id"), F.lit(0))).first()[0]
-    carts = file_stream(spark, source_dir, schemas.CARTS, files_per_batch)
+    carts = file_stream(spark, source_dir, schemas.CARTS, files_per_batch).dropDuplicates(["cart_id"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        earlier = earlier_epochs(spark, state_dir, "reports", batch_id, CART_REPORT)
-        fresh = batch.dropDuplicates(["cart_id"]).join(earlier.select("cart_id"), "cart_id", "left_anti")
-        start = _start_after(spark, base_max, earlier, "transaction_id")
-        report = ledger.cart_report(fresh, t.units, t.transactions, start_id=start)
+        start = high_water_mark_before(spark, state_dir, batch_id, base_max)
+        report = ledger.cart_report(batch, t.units, t.transactions, start_id=start)
         write_epoch(report.select(*CART_REPORT.fieldNames(), "phone_product_id"), state_dir, "reports", batch_id)
         written = spark.read.parquet(f"{state_dir}/reports/batch_id={batch_id}")
         lines = ledger.cart_lines(written, as_of).drop("line_no").select(*LINE_SCHEMA.fieldNames())
         write_epoch(lines, state_dir, "lines", batch_id)
+        write_high_water_mark(spark, state_dir, batch_id, written.agg(F.max("transaction_id")).crossJoin(start)
+                              .select(F.greatest(F.coalesce(F.col("max(transaction_id)"), F.col("_max")),
+                                                 F.col("_max"))))
 
     run_until_caught_up(carts, handle, f"{state_dir}/checkpoint")
 
