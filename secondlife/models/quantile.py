@@ -73,7 +73,7 @@ def calibration_flag(key: str, fraction: float, seed: int = 7):
 
 
 def fit_quantile_model(rows: DataFrame, label: str, key: str, extra_numeric: list[str] = (),
-                       max_iter: int = 40, max_depth: int = 5, step_size: float = 0.1,
+                       max_iter: int = 25, max_depth: int = 5, step_size: float = 0.15,
                        offset_depth: int = 3, min_leaf_rows: int = 50, calibration_fraction: float = 0.25,
                        seed: int = 42) -> QuantileModel:
     extra_numeric = list(extra_numeric)

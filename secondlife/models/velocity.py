@@ -22,7 +22,7 @@ from secondlife.operators import grade_history
 EXTRA = ["num_acquisition_price", "num_price_vs_msrp_ratio", "num_days_since_release_vs_tier",
          "num_grade_specific_sales_last_90d", "num_grade_specific_avg_days_last_90d"]
 
-DEFAULT_GBT = {"maxIter": 60, "maxDepth": 5, "stepSize": 0.1, "subsamplingRate": 1.0, "featureSubsetStrategy": "all"}
+DEFAULT_GBT = {"maxIter": 40, "maxDepth": 5, "stepSize": 0.1, "subsamplingRate": 1.0, "featureSubsetStrategy": "all"}
 DEFAULT_RF = {"numTrees": 100, "maxDepth": 10, "minInstancesPerNode": 2}
 
 

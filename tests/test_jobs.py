@@ -184,3 +184,22 @@ def test_checkout_stream_final_state_matches_batch(spark, small_tables_dir):
     drop_ids = ["transaction_id"]
     assert _same(tables["transactions"].drop(*drop_ids),
                  spark.read.parquet(f"{out}/transactions.parquet").drop(*drop_ids))
+
+
+def test_streamed_appraisals_equal_batch_with_same_models(spark, small_tables_dir):
+    from secondlife.models.training import TrainedModels, train_models
+    from secondlife.streaming import appraisals
+    t = ResaleTables(spark, small_tables_dir)
+    path = work_dir(spark, "t-models")
+    train_models(t).save(path)
+    batch = models.appraise(t.appraisal_requests, t, TrainedModels.load(spark, path)).select(*appraisals.STREAM_COLUMNS)
+    reqs = t.appraisal_requests.withColumn("k", F.col("request_id"))
+    source = work_dir(spark, "t-src")
+    state = work_dir(spark, "t-state")
+    _drop_files(spark, reqs, source, 2, 0, 1)
+    appraisals.run_appraisal_stream(spark, f"{source}/*", small_tables_dir, path, state)
+    _drop_files(spark, reqs, source, 2, 1, 2)
+    appraisals.run_appraisal_stream(spark, f"{source}/*", small_tables_dir, path, state)
+    got = appraisals.appraisal_stream_result(spark, state)
+    assert got.count() == t.appraisal_requests.select("request_id").distinct().count()
+    assert _same(got, batch)
