@@ -26,3 +26,18 @@ def test_history_records_keep_nulls_and_iso_dates(spark, small_tables_dir):
     assert accessory["grade"] is None and accessory["days_in_stock"] is None
     assert len(accessory["transaction_date"]) == 10 and accessory["transaction_date"][4] == "-"
     assert records.count() == reports.line_profit(spark, small_tables_dir).count()
+
+
+def test_ingest_counts_reasons_and_rerun(spark):
+    from secondlife.plans import quality
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    out = work_dir(spark, "t-ingest")
+    first = {r["table_name"]: r for r in quality.ingest_resale_tables(spark, odd, out).collect()}
+    assert set(first) == {"stores", "products", "inventory_units", "transactions", "accessory_inventory"}
+    for r in first.values():
+        assert r["rows_read"] == r["rows_written"] + r["rows_quarantined"]
+    quarantined = spark.read.parquet(f"{out}/quarantine/transactions.parquet")
+    assert quarantined.filter("size(reasons) = 0").count() == 0
+    again = {r["table_name"]: r for r in quality.ingest_resale_tables(spark, odd, out).collect()}
+    assert again == first
+    assert spark.read.parquet(f"{out}/transactions.parquet").count() == first["transactions"]["rows_written"]
