@@ -41,3 +41,16 @@ def test_ingest_counts_reasons_and_rerun(spark):
     again = {r["table_name"]: r for r in quality.ingest_resale_tables(spark, odd, out).collect()}
     assert again == first
     assert spark.read.parquet(f"{out}/transactions.parquet").count() == first["transactions"]["rows_written"]
+
+
+def test_unit_lookup_by_list_pushes_filter_to_scan(spark, small_tables_dir):
+    import contextlib
+    import io
+
+    from secondlife.plans import quality
+    df = quality.lookup_units_by_id(spark, small_tables_dir, [3, 1, 1, 999999])
+    assert sorted(r["unit_id"] for r in df.collect()) == [1, 3]
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain("formatted")
+    assert "In(unit_id" in buf.getvalue()
