@@ -11,6 +11,7 @@ from secondlife.llm.bpe import Tokenizer, with_decoded_text, with_token_ids
 from secondlife.llm.exact_dedup import duplicate_groups
 from secondlife.llm.language_id import fit_languages, predict_languages
 from secondlife.llm.licence_scan import scan_licences
+from secondlife.llm.toxicity import fit_chain, predict_toxicity
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 
@@ -57,3 +58,13 @@ def token_digests(spark: SparkSession, tables_dir: str, tokenizer_path: str | No
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is of low quality and toxic, learnt from the labelled documents."""
+    docs = documents(spark, tables_dir).select("doc_id", "text")
+    labels = spark.read.parquet(f"{tables_dir}/labels.parquet").select(
+        "doc_id", (1 - F.col("quality")).alias("low_quality"), "toxic")
+    chain = fit_chain(docs.join(labels, "doc_id"), ["low_quality", "toxic"])
+    return predict_toxicity(docs, chain).select(
+        "doc_id", (F.col("toxic_probability") >= 0.5).alias("toxic"), "toxic_probability", "low_quality_probability")

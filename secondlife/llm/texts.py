@@ -25,11 +25,34 @@ WORD_LETTERS = _word_letters()
 def words_as_bytes(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     """The words of ``text`` in UTF-8, lower-cased and parted by one space, and where each byte stood in the text."""
     raw = WORD_LETTERS[np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)]
-    space = raw == 32
-    keep = np.flatnonzero(~space[1:] | ~space[:-1]) + 1 if len(raw) else np.zeros(0, np.int64)
-    if len(raw) and not space[0]:
-        keep = np.concatenate([[0], keep])
-    return raw[keep], keep
+    letter = raw != 32
+    keep = letter.copy()
+    keep[1:] |= letter[:-1]
+    places = np.flatnonzero(keep)
+    return raw[places], places
+
+
+_POWERS = np.cumprod(np.full(1 << 12, 0x9E3779B97F4A7C15, np.uint64))
+
+
+def mixed(keys: np.ndarray) -> np.ndarray:
+    """Evenly spread 64-bit hashes of 64-bit keys."""
+    keys = (keys ^ (keys >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    keys = (keys ^ (keys >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return keys ^ (keys >> np.uint64(31))
+
+
+def word_hashes(text: str | None, first_bytes: int | None = None) -> np.ndarray:
+    """64-bit hashes of the lower-case words of a whole text, in order; or only of each word's ``first_bytes``."""
+    letters, _ = words_as_bytes(text)
+    if not len(letters):
+        return np.zeros(0, np.uint64)
+    space = letters == 32
+    starts = np.concatenate([[0], np.flatnonzero(space[:-1]) + 1])
+    at = np.arange(len(letters)) - np.repeat(starts, np.diff(np.append(starts, len(letters))))
+    if first_bytes:
+        space = space | (at >= first_bytes)
+    return mixed(np.add.reduceat(np.where(space, 0, letters).astype(np.uint64) * _POWERS[at % len(_POWERS)], starts))
 
 
 def add_text_columns(docs: DataFrame, fields: list[T.StructField], compute: Callable[[list[str | None]], list],
