@@ -13,8 +13,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from secondlife.session import work_dir
-
 WHITE_SPACE = " \t\n\v\f\r"
 #: Share of all rows from which one text is dealt over several ranges, and over how many.
 FREQUENT_SHARE, FREQUENT_RANGES = 0.002, 64
@@ -27,6 +25,36 @@ def without_white_space(text: Column) -> Column:
     return reduce(lambda t, space: F.replace(t, F.lit(space), F.lit("")), WHITE_SPACE, F.coalesce(text, F.lit("")))
 
 
+def _compared(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """``docs`` and a column ``_group`` with ``keep_id, group_size, kept, content``."""
+    content = without_white_space(F.col(text_column))
+    order = F.struct((-F.coalesce(F.length(text_column), F.lit(0))).alias("longest"), F.col(id_column).isNull().alias("no_id"),
+                     F.col(id_column).alias("id"))
+    found = docs.select(F.xxhash64(content).alias("hash")).stat.freqItems(["hash"], FREQUENT_SHARE).first()
+    frequent = F.xxhash64("_content").isin(list(found[0] or []))
+    deal = F.when(frequent, F.pmod(F.xxhash64(id_column, F.lit("range")), F.lit(FREQUENT_RANGES))).otherwise(F.lit(-1))
+    rows = docs.withColumn("_content", content).withColumn("_deal", deal)
+    # At most 1 / FREQUENT_SHARE texts are dealt out, so their winners fit any broadcast.
+    dealt = (rows.filter("_deal >= 0").groupBy(F.sha2(F.col("_content").cast("binary"), 256).alias("_digest"))
+             .agg(F.min(F.struct(order.alias("order"), "_deal")).alias("_best"), F.count("*").alias("_size")))
+    equal = Window.partitionBy("_start", "_deal", "_content")
+    ranged = (rows.withColumn("_start", F.substring("_content", 1, SPLITTER_CHARS)).drop("_content")
+              .repartitionByRange("_start", "_deal").withColumn("_content", content).withColumn("_order", order)
+              .withColumns({"_place": F.row_number().over(equal.orderBy("_order")), "_first": F.first("_order").over(equal.orderBy("_order")),
+                            "_count": F.count("*").over(equal)}))
+    compared = ranged.withColumn("_digest", F.sha2(F.col("_content").cast("binary"), 256))
+    if found[0]:
+        compared = compared.join(F.broadcast(dealt), "_digest", "left")
+    else:
+        compared = compared.withColumns({"_best": F.lit(None).cast("struct<order:struct<id:long>,_deal:int>"), "_size": F.lit(None).cast("long")})
+    dealt_out = F.col("_deal") >= 0
+    group = F.struct(F.when(dealt_out, F.col("_best.order.id")).otherwise(F.col("_first.id")).alias("keep_id"),
+                     F.when(dealt_out, F.col("_size")).otherwise(F.col("_count")).alias("group_size"),
+                     ((F.col("_place") == 1) & (~dealt_out | (F.col("_deal") == F.col("_best._deal")))).alias("kept"),
+                     F.col("_digest").alias("text_sha256"))
+    return compared.select(*docs.columns, group.alias("_group"))
+
+
 def duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per input row: the row of its group that stays, and the group's size.
 
@@ -35,30 +63,10 @@ def duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: st
     Null texts count as empty and are equal to each other.  An empty table gives no rows.
     Columns: ``doc_id, keep_id, group_size, kept, text_sha256``.
     """
-    spark = docs.sparkSession
-    rows = docs.select(F.col(id_column).alias("doc_id"), without_white_space(F.col(text_column)).alias("content"),
-                       F.coalesce(F.length(text_column), F.lit(0)).alias("n_chars"))
-    found = rows.select(F.xxhash64("content").alias("hash")).stat.freqItems(["hash"], FREQUENT_SHARE).first()
-    frequent = F.xxhash64("content").isin(list(found[0] or []))
-    deal = F.when(frequent, F.pmod(F.xxhash64("doc_id", F.lit("range")), F.lit(FREQUENT_RANGES))).otherwise(F.lit(-1))
-    ranged = (rows.withColumn("start", F.substring("content", 1, SPLITTER_CHARS)).withColumn("deal", deal)
-              .repartitionByRange("start", "deal"))
-    equal = Window.partitionBy("start", "deal", "content")
-    first = equal.orderBy(F.desc("n_chars"), F.col("doc_id").asc_nulls_last())
-    compared = ranged.select(
-        "doc_id", "deal", F.sha2(F.col("content").cast("binary"), 256).alias("text_sha256"),
-        F.row_number().over(first).alias("place"),
-        F.first(F.struct((-F.col("n_chars")).alias("order"), F.col("doc_id").isNull().alias("no_id"), "doc_id", "deal"))
-        .over(first).alias("best"),
-        F.count("*").over(equal).alias("group_size"))
-    path = f"{work_dir(spark, 'content-sort')}/rows"
-    compared.write.parquet(path)
-    compared = spark.read.parquet(path)
-    # At most 1 / FREQUENT_SHARE texts are dealt out, so their winners fit any broadcast.
-    dealt = (compared.filter("deal >= 0 and place = 1").groupBy("text_sha256")
-             .agg(F.min("best").alias("best_of_all"), F.sum("group_size").alias("size_of_all")))
-    best = F.coalesce("best_of_all", "best")
-    return (compared.join(F.broadcast(dealt), "text_sha256", "left")
-            .select("doc_id", best["doc_id"].alias("keep_id"),
-                    F.coalesce("size_of_all", "group_size").alias("group_size"),
-                    ((F.col("place") == 1) & (F.col("deal") == best["deal"])).alias("kept"), "text_sha256"))
+    return (_compared(docs.select(id_column, text_column), id_column, text_column)
+            .select(F.col(id_column).alias("doc_id"), "_group.*"))
+
+
+def without_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """The rows of ``docs`` that stay, with all their columns."""
+    return _compared(docs, id_column, text_column).filter("_group.kept").drop("_group")

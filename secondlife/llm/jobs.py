@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from secondlife.llm.bpe import Tokenizer, with_decoded_text, with_token_ids
+from secondlife.llm.decontaminate import contaminated_passages
 from secondlife.llm.exact_dedup import duplicate_groups
 from secondlife.llm.language_id import fit_languages, predict_languages
 from secondlife.llm.licence_scan import scan_licences
+from secondlife.llm.near_dedup import near_duplicate_classes
 from secondlife.llm.toxicity import fit_chain, predict_toxicity
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -68,3 +70,13 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     chain = fit_chain(docs.join(labels, "doc_id"), ["low_quality", "toxic"])
     return predict_toxicity(docs, chain).select(
         "doc_id", (F.col("toxic_probability") >= 0.5).alias("toxic"), "toxic_probability", "low_quality_probability")
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The class of near duplicates of every document."""
+    return near_duplicate_classes(documents(spark, tables_dir))
+
+
+def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of the benchmark that stand in documents."""
+    return contaminated_passages(documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
