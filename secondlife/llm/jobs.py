@@ -13,6 +13,7 @@ from secondlife.llm.exact_dedup import duplicate_groups
 from secondlife.llm.language_id import fit_languages, predict_languages
 from secondlife.llm.licence_scan import scan_licences
 from secondlife.llm.near_dedup import near_duplicate_classes
+from secondlife.llm.passage_dedup import without_repeated_passages
 from secondlife.llm.toxicity import fit_chain, predict_toxicity
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -80,3 +81,9 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of the benchmark that stand in documents."""
     return contaminated_passages(documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document repeats earlier documents, and a digest of the rest."""
+    return without_repeated_passages(documents(spark, tables_dir)).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
