@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 WHITE_SPACE = " \t\n\v\f\r"
 #: Share of all rows from which one text is dealt over several ranges, and over how many.
 FREQUENT_SHARE, FREQUENT_RANGES = 0.002, 64
-#: Leading characters that splitters are made of, so that the sample stays small.
+#: Leading characters that splitters are made of, so that the sample stays small; a hash of the
+#: whole text parts the many texts that only begin alike.
 SPLITTER_CHARS = 48
 
 
@@ -37,9 +38,10 @@ def _compared(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     # At most 1 / FREQUENT_SHARE texts are dealt out, so their winners fit any broadcast.
     dealt = (rows.filter("_deal >= 0").groupBy(F.sha2(F.col("_content").cast("binary"), 256).alias("_digest"))
              .agg(F.min(F.struct(order.alias("order"), "_deal")).alias("_best"), F.count("*").alias("_size")))
-    equal = Window.partitionBy("_start", "_deal", "_content")
-    ranged = (rows.withColumn("_start", F.substring("_content", 1, SPLITTER_CHARS)).drop("_content")
-              .repartitionByRange("_start", "_deal").withColumn("_content", content).withColumn("_order", order)
+    equal = Window.partitionBy("_start", "_hash", "_deal", "_content")
+    ranged = (rows.withColumn("_start", F.substring("_content", 1, SPLITTER_CHARS))
+              .withColumn("_hash", F.xxhash64("_content")).drop("_content")
+              .repartitionByRange("_start", "_hash", "_deal").withColumn("_content", content).withColumn("_order", order)
               .withColumns({"_place": F.row_number().over(equal.orderBy("_order")), "_first": F.first("_order").over(equal.orderBy("_order")),
                             "_count": F.count("*").over(equal)}))
     compared = ranged.withColumn("_digest", F.sha2(F.col("_content").cast("binary"), 256))
