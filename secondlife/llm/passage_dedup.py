@@ -58,7 +58,7 @@ def _sliding(best: np.ufunc, values: np.ndarray) -> np.ndarray:
 
 
 def transform(strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted rotations of ``strings`` (equally long rows that end in END), and the byte before each."""
+    """Sorted rotations of ``strings`` (equally long rows that end in END), and the two bytes before each."""
     keys = np.zeros(strings.shape, np.uint64)
     for n in range(8):
         keys = keys << np.uint64(8) | np.roll(strings, -n, axis=1)
@@ -67,7 +67,8 @@ def transform(strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         order = np.argsort(keys, axis=None, kind="stable")
         flat = keys.ravel()[order]
         if width >= strings.shape[1]:
-            return order, np.roll(strings, 1, axis=1).ravel()[order]
+            pairs = np.roll(strings, 2, axis=1).astype(np.uint16) << 8 | np.roll(strings, 1, axis=1)
+            return order, pairs.ravel()[order]
         rank = np.empty(len(flat), np.uint64)
         rank[order] = np.concatenate([[0], np.cumsum(flat[1:] != flat[:-1])]).astype(np.uint64)
         rank = rank.reshape(strings.shape)
@@ -76,15 +77,15 @@ def transform(strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def merge(transforms: list[np.ndarray], depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """The interleave of several transforms, sorted by ``depth`` bytes: shard and block of each suffix.
+    """The interleave of several transforms, sorted by ``depth`` (even) bytes: shard and block of each suffix.
 
-    A round reads the shards' bytes in the order so far and sorts them stably: suffixes one
-    byte longer then stand in order.  Suffixes of one block share their first ``depth`` bytes.
+    A round reads the shards' pairs of bytes in the order so far and sorts them stably:
+    suffixes two bytes longer then stand in order.  Suffixes of one block share their first ``depth`` bytes.
     """
     shard = np.repeat(np.arange(len(transforms), dtype=np.uint8), [len(t) for t in transforms])
     block = np.zeros(len(shard), np.int32)
-    before = np.empty(len(shard), np.uint8)
-    for _ in range(depth):
+    before = np.empty(len(shard), np.uint16)
+    for _ in range(depth // 2):
         for n, own in enumerate(transforms):
             before[shard == n] = own
         order = np.argsort(before, kind="stable")
@@ -265,7 +266,7 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
     rows = docs.select("doc_id", "text").withColumn("key", F.xxhash64("doc_id", "text"))
     numbered = rows.select("key", F.coalesce(F.col("doc_id").cast("long"), F.lit(last)).alias("doc_id"), "text")
     spans = (repeated_spans(numbered.filter("text is not null")).groupBy("key")
-             .agg(F.array_distinct(F.collect_list(F.struct("start", "end"))).alias("spans")))
+             .agg(F.collect_set(F.struct("start", "end")).alias("spans")))
     joined = rows.join(spans, "key", "left").select(
         "doc_id", F.struct("text", F.col("spans.start").alias("start"), F.col("spans.end").alias("end")).alias("text"))
 
