@@ -24,6 +24,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from secondlife.llm.tables import in_small_batches
+
 WORD_END = "</w>"
 #: Encodings of words that a Python worker remembers; a full memory is emptied, never refused.
 REMEMBERED_WORDS, REMEMBERED_CHARS = 600_000, 60
@@ -198,7 +200,7 @@ def with_token_ids(docs: DataFrame, tokenizer: Tokenizer, text_column: str = "te
 
     Null and empty texts have no ids.  Special tokens written in a text get their own ids.
     """
-    docs = docs.drop(ids_column)
+    docs = in_small_batches(docs).drop(ids_column)
     shared, at = docs.sparkSession.sparkContext.broadcast(tokenizer), docs.columns.index(text_column)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -216,7 +218,7 @@ def with_decoded_text(docs: DataFrame, tokenizer: Tokenizer, ids_column: str = "
 
     Null ids count as none.  Special tokens are kept.  An id outside the vocabulary is an error.
     """
-    docs = docs.drop(text_column)
+    docs = in_small_batches(docs).drop(text_column)
     shared, at = docs.sparkSession.sparkContext.broadcast(tokenizer.labels()), docs.columns.index(ids_column)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from secondlife.llm.tables import in_small_batches
 from secondlife.llm.texts import words_as_bytes
 
 #: Characters of a gram, of a passage that counts as contamination, and its edits per character.
@@ -138,7 +139,7 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame, block_chars: in
     spark = docs.sparkSession
     items = benchmark.select("item_id", "text").filter("text is not null")
     blocks = math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 0) / block_chars)
-    texts = docs.select("doc_id", "text")
+    texts = in_small_batches(docs).select("doc_id", "text")
     id_type, item_type = docs.schema["doc_id"].dataType.simpleString(), benchmark.schema["item_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, item_id {item_type}, start_byte long, n_bytes long, edits long"
     found = spark.createDataFrame([], schema)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from secondlife.llm.tables import in_small_batches
 from secondlife.llm.texts import add_text_columns, words_as_bytes
 
 UNKNOWN = "und"
@@ -85,7 +86,7 @@ def fit_languages(labelled: DataFrame, clusters: int = 4, sample_per_language: i
     Document frequencies cover all rows.  Centroids are clustered on at most
     ``sample_per_language`` texts of each language, picked by a hash of their id.
     """
-    labelled = labelled.select("doc_id", "text", "lang").filter("lang is not null and text is not null")
+    labelled = in_small_batches(labelled).select("doc_id", "text", "lang").filter("lang is not null and text is not null")
     total, frequencies = _document_frequencies(labelled.select("text"))
     idf = np.log((1 + total) / (1 + frequencies)).astype(np.float32) + 1
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")

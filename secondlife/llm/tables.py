@@ -21,3 +21,15 @@ def written(rows: DataFrame, purpose: str) -> DataFrame:
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """``rows``, marked for broadcast if a count shows that they are few; else Spark shuffles both sides."""
     return F.broadcast(rows) if rows.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else rows
+
+
+#: Most texts that a Python worker holds at a time.
+BATCH_TEXTS = 1000
+
+
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """``docs``, once the session sends Python workers few enough long texts at a time to bound their memory."""
+    conf, name = docs.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(conf.get(name)) <= BATCH_TEXTS:
+        conf.set(name, str(BATCH_TEXTS))
+    return docs

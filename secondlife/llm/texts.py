@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from secondlife.llm.tables import in_small_batches
+
 
 def _word_letters() -> np.ndarray:
     table = np.full(256, ord(" "), np.uint8)
@@ -61,7 +63,7 @@ def add_text_columns(docs: DataFrame, fields: list[T.StructField], compute: Call
 
     ``compute`` gets a batch of texts and returns the values of each new column.
     """
-    docs = docs.drop(*(f.name for f in fields))
+    docs = in_small_batches(docs).drop(*(f.name for f in fields))
     at = docs.columns.index(text_column)
     kinds = {T.StringType: pa.string(), T.LongType: pa.int64(), T.DoubleType: pa.float64(), T.BooleanType: pa.bool_(),
              T.BinaryType: pa.binary()}
