@@ -3,10 +3,12 @@
 MLlib's boosted trees have no quantile loss, so the model is two parts:
 a squared-loss ``GBTRegressor`` for the centre, and a shallow ``DecisionTreeRegressor``
 fitted on a held-out calibration slice to the size of the centre's residuals.  Each
-leaf of that tree stores the residual quantiles of its calibration rows (thin leaves
-fall back to the global ones), so the three predictions are centre + leaf offsets and
+leaf of that tree stores the residual quantiles of its calibration rows, so the three predictions are centre + leaf offsets and
 can never cross.  Everything is fitted and scored as distributed MLlib/DataFrame jobs;
 the offset table has at most 2^depth rows.
+
+Trees can't follow prices that keep falling after the training period.  A model may
+therefore predict the price as a share of a column (``scale``) that follows them.
 """
 
 from __future__ import annotations
@@ -22,6 +24,8 @@ from pyspark.sql import functions as F
 from secondlife.models import features as mf
 
 QUANTILES = (0.2, 0.5, 0.8)
+#: Share of the rows that are the latest ones.
+RECENT_SHARE = 0.12
 QUANTILE_NAMES = ("q_low", "q_median", "q_high")
 
 
@@ -33,6 +37,7 @@ class QuantileModel:
     offsets: DataFrame
     names: list[str]
     extra_numeric: list[str]
+    scale: str | None = None
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Adds q_low, q_median, q_high (doubles) to every row."""
@@ -40,25 +45,32 @@ class QuantileModel:
         x = self.centre.transform(x)
         x = self.offset_tree.transform(x)
         x = x.join(F.broadcast(self.offsets), "leaf", "left")
-        return x.select(*rows.columns, *[(F.col("centre") + F.col(f"o_{n}")).alias(n) for n in QUANTILE_NAMES])
+        return x.select(*rows.columns, *[((F.col("centre") + F.col(f"o_{n}")) * _scale(self.scale)).alias(n)
+                                         for n in QUANTILE_NAMES])
 
     def save(self, path: str) -> None:
         self.encoding.write().overwrite().save(f"{path}/encoding")
         self.centre.write().overwrite().save(f"{path}/centre")
         self.offset_tree.write().overwrite().save(f"{path}/offset_tree")
         self.offsets.write.mode("overwrite").parquet(f"{path}/offsets")
-        save_names(self.offsets.sparkSession, self.names, self.extra_numeric, path)
+        save_names(self.offsets.sparkSession, self.names, self.extra_numeric, path, self.scale)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "QuantileModel":
         names, extra = load_names(spark, path)
+        scale = spark.read.parquet(f"{path}/feature_names").filter("kind = 'scale'").first()
         return cls(PipelineModel.load(f"{path}/encoding"), GBTRegressionModel.load(f"{path}/centre"),
                    DecisionTreeRegressionModel.load(f"{path}/offset_tree"), spark.read.parquet(f"{path}/offsets"),
-                   names, extra)
+                   names, extra, scale and scale["name"])
+
+
+def _scale(column: str | None):
+    return F.col(column) if column else F.lit(1.0)
 
 
-def save_names(spark: SparkSession, names: list[str], extra: list[str], path: str) -> None:
+def save_names(spark: SparkSession, names: list[str], extra: list[str], path: str, scale: str | None = None) -> None:
     rows = [(i, n, "feature") for i, n in enumerate(names)] + [(i, n, "extra") for i, n in enumerate(extra)]
+    rows += [(0, scale, "scale")] if scale else []
     spark.createDataFrame(rows, "position int, name string, kind string").coalesce(1) \
         .write.mode("overwrite").parquet(f"{path}/feature_names")
 
@@ -73,32 +85,34 @@ def calibration_flag(key: str, fraction: float, seed: int = 7):
 
 
 def fit_quantile_model(rows: DataFrame, label: str, key: str, extra_numeric: list[str] = (),
-                       max_iter: int = 25, max_depth: int = 5, step_size: float = 0.15,
+                       max_iter: int = 40, max_depth: int = 5, step_size: float = 0.15,
                        offset_depth: int = 3, min_leaf_rows: int = 50, calibration_fraction: float = 0.25,
-                       seed: int = 42) -> QuantileModel:
+                       seed: int = 42, scale: str | None = None, latest_by: str | None = None) -> QuantileModel:
+    """Fits on ``rows``; the residuals are calibrated on a hashed slice, of which only the latest rows by
+    ``latest_by`` count if it is given."""
     extra_numeric = list(extra_numeric)
-    data = rows.filter(F.col(label).isNotNull()).withColumn("label", F.col(label).cast("double"))
+    data = rows.filter(F.col(label).isNotNull()).withColumn("label", F.col(label).cast("double") / _scale(scale))
     encoding = mf.fit_encoding(data, extra_numeric)
-    x = encoding.transform(data).select(key, "features", "label").withColumn(
-        "_calib", calibration_flag(key, calibration_fraction)).cache()
+    recent = F.lit(True)
+    if latest_by:
+        recent = F.col(latest_by) > data.agg(F.percentile_approx(latest_by, 1 - RECENT_SHARE, 10_000)).first()[0]
+    x = encoding.transform(data).withColumns({"_calib": calibration_flag(key, calibration_fraction), "_recent": recent}) \
+        .select(key, "features", "label", "_calib", "_recent").cache()
     centre = GBTRegressor(featuresCol="features", labelCol="label", predictionCol="centre", maxIter=max_iter,
                           maxDepth=max_depth, stepSize=step_size, seed=seed, maxBins=64).fit(x.filter(~F.col("_calib")))
-    calib = (centre.transform(x.filter(F.col("_calib")))
+    calib = (centre.transform(x.filter(F.col("_calib") & F.col("_recent")))
              .withColumn("resid", F.col("label") - F.col("centre"))
              .withColumn("abs_resid", F.abs("resid")))
     offset_tree = DecisionTreeRegressor(featuresCol="features", labelCol="abs_resid", predictionCol="_spread",
                                         leafCol="leaf", maxDepth=offset_depth, minInstancesPerNode=min_leaf_rows,
                                         seed=seed).fit(calib)
     scored = offset_tree.transform(calib)
-    pct = lambda: F.percentile_approx("resid", list(QUANTILES), 10_000)
-    per_leaf = scored.groupBy("leaf").agg(F.count(F.lit(1)).alias("n"), pct().alias("q"))
-    overall = scored.agg(pct().alias("g"))
-    offsets = (per_leaf.crossJoin(overall)
-               .select("leaf", *[F.when(F.col("n") >= min_leaf_rows, F.col("q")[i]).otherwise(F.col("g")[i])
-                                 .alias(f"o_{n}") for i, n in enumerate(QUANTILE_NAMES)]))
+    per_leaf = scored.groupBy("leaf").agg(F.percentile_approx("resid", list(QUANTILES), 10_000).alias("q"))
+    offsets = per_leaf.select("leaf", *[F.col("q")[i].alias(f"o_{n}") for i, n in enumerate(QUANTILE_NAMES)])
     offsets = materialize_small(offsets)
     x.unpersist()
-    return QuantileModel(encoding, centre, offset_tree, offsets, mf.feature_names(encoding, extra_numeric), extra_numeric)
+    return QuantileModel(encoding, centre, offset_tree, offsets, mf.feature_names(encoding, extra_numeric), extra_numeric,
+                         scale)
 
 
 def materialize_small(df: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from secondlife.functions.policy import book_value
 from secondlife.models import features as mf
 from secondlife.models.quantile import QuantileModel, fit_quantile_model
 from secondlife.models.velocity import VelocityModel, fit_velocity_model, velocity_rows
@@ -29,8 +30,22 @@ def labelled_sales(t: ResaleTables) -> DataFrame:
     return fo.chronological_split(sold, 0.8)
 
 
+def with_price_scale(rows: DataFrame, as_of: str) -> DataFrame:
+    """Adds what selling prices are learnt as a share of: the book value on the day, else the list price, else 1."""
+    value = book_value(F.col("original_msrp"), F.col("release_date"), F.col("successor_release_date"), F.col("grade"),
+                       F.col(as_of)).cast("double")
+    msrp = F.col("original_msrp").cast("double")
+    return rows.withColumn("price_scale", F.when(value > 0, value).when(msrp > 0, msrp).otherwise(1.0))
+
+
+def fit_sell_model(t: ResaleTables, train: DataFrame) -> QuantileModel:
+    """Selling-price quantiles, calibrated on the latest training sales."""
+    return fit_quantile_model(sell_rows(t, train), "final_sale_price", "position", SELL_EXTRA, scale="price_scale",
+                              latest_by="position")
+
+
 def sell_rows(t: ResaleTables, labelled: DataFrame) -> DataFrame:
-    feats = mf.with_model_features(labelled, t.products, "transaction_date")
+    feats = with_price_scale(mf.with_model_features(labelled, t.products, "transaction_date"), "transaction_date")
     demand = fo.market_demand(labelled.select("product_id", F.col("transaction_date").alias("probe_date")),
                               t.transactions)
     return (feats.join(demand.withColumnRenamed("probe_date", "transaction_date"), ["product_id", "transaction_date"],
@@ -67,7 +82,7 @@ def train_models(t: ResaleTables, algorithm: str = "gbt") -> TrainedModels:
     buy_model = fit_quantile_model(buy.filter(F.col("split") == "train"), "acquisition_price", "unit_id")
     labelled = labelled_sales(t).cache()
     train = labelled.filter(F.col("split") == "train")
-    sell_model = fit_quantile_model(sell_rows(t, train), "final_sale_price", "position", SELL_EXTRA)
+    sell_model = fit_sell_model(t, train)
     vel_model = fit_velocity_model(velocity_training_rows(t, train, labelled), algorithm)
     buy.unpersist()
     labelled.unpersist()

@@ -11,8 +11,8 @@ from secondlife.functions import dates, labels
 from secondlife.functions.policy import round_money
 from secondlife.models import features as mf
 from secondlife.models.quantile import QuantileModel, fit_quantile_model
-from secondlife.models.training import (SELL_EXTRA, TrainedModels, buy_rows, labelled_sales, sell_rows,
-                                        train_models, velocity_training_rows)
+from secondlife.models.training import (TrainedModels, buy_rows, fit_sell_model, labelled_sales, sell_rows, train_models,
+                                        velocity_training_rows, with_price_scale)
 from secondlife.models.velocity import VelocityModel, fit_velocity_model, velocity_rows
 from secondlife.operators import catalog, evaluation, features as fo, recommend
 from secondlife.schemas import IN_STOCK, PHONE, PHYSICAL_STORE
@@ -40,8 +40,7 @@ def fit_sell_price(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     """Fit sell-price quantiles on the earliest 80% of sales, save, score the rest."""
     t = ResaleTables(spark, tables_dir)
     labelled = labelled_sales(t).cache()
-    model = fit_quantile_model(sell_rows(t, labelled.filter(F.col("split") == "train")), "final_sale_price",
-                               "position", SELL_EXTRA)
+    model = fit_sell_model(t, labelled.filter(F.col("split") == "train"))
     model.save(f"{out_dir or work_dir(spark, 'models')}/sell_price")
     scored = model.predict(sell_rows(t, labelled.filter(F.col("split") == "test")))
     return scored.select("position", "unit_id", _cents(F.col("q_low")).alias("low_liquidate_price"),
@@ -97,7 +96,7 @@ def _demand_at(transactions: DataFrame, as_of, days: int = 7) -> DataFrame:
 
 def _sell_inputs_at(rows: DataFrame, t: ResaleTables, as_of, demand: DataFrame | None = None) -> DataFrame:
     dated = rows.withColumn("_as_of", dates.as_date(as_of))
-    feats = mf.with_model_features(dated, t.products, "_as_of")
+    feats = with_price_scale(mf.with_model_features(dated, t.products, "_as_of"), "_as_of")
     demand = demand if demand is not None else _demand_at(t.transactions, as_of)
     return (feats.join(demand, "product_id", "left")
             .withColumn("num_market_demand_7d", F.coalesce(F.col("market_demand_7d").cast("double"), F.lit(0.0))))
@@ -107,8 +106,7 @@ def price_inventory_units(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS
     """Three selling prices for every unit from the saved sell-price model."""
     t = ResaleTables(spark, tables_dir)
     labelled = labelled_sales(t).cache()
-    model = fit_quantile_model(sell_rows(t, labelled.filter(F.col("split") == "train")), "final_sale_price",
-                               "position", SELL_EXTRA)
+    model = fit_sell_model(t, labelled.filter(F.col("split") == "train"))
     path = f"{work_dir(spark, 'models')}/sell_price"
     model.save(path)
     model = QuantileModel.load(spark, path)

@@ -25,8 +25,8 @@ CSV_COLUMNS = {
 def _to_declared(col: str, dtype) -> F.Column:
     c = F.col(col)
     if dtype.typeName() in ("long", "integer"):
-        # '64.0' style whole numbers: read as decimal, then to the integer type.
-        return c.try_cast("decimal(20,4)").cast(dtype)
+        # Whole numbers may be written like '64.0'; long ids only fit the integer type.
+        return F.coalesce(c.try_cast(dtype), c.try_cast("decimal(38,4)").try_cast(dtype))
     return c.try_cast(dtype)
 
 

@@ -11,9 +11,12 @@ from pyspark.sql.types import LongType, StructField, StructType
 from secondlife.sources import fs
 
 
-def file_stream(spark: SparkSession, source_dir: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(source_dir))
+def file_stream(spark: SparkSession, source_dir: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+    """Files of a folder as a stream; a batch takes all new ones unless ``files_per_batch`` limits it."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(source_dir)
 
 
 def with_batch_id(schema: StructType) -> StructType:
