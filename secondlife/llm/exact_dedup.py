@@ -27,7 +27,9 @@ def without_white_space(text: Column) -> Column:
 
 
 def _compared(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """``docs`` and a column ``_group`` with ``keep_id, group_size, kept, content``."""
+    """Each row of ``docs`` as ``row``, and ``group`` with ``keep_id, group_size, kept, text_sha256``."""
+    docs = docs.select(F.struct(*docs.columns).alias("row"))
+    id_column, text_column = f"row.{id_column}", f"row.{text_column}"
     content = without_white_space(F.col(text_column))
     order = F.struct((-F.coalesce(F.length(text_column), F.lit(0))).alias("longest"), F.col(id_column).isNull().alias("no_id"),
                      F.col(id_column).alias("id"))
@@ -54,7 +56,7 @@ def _compared(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
                      F.when(dealt_out, F.col("_size")).otherwise(F.col("_count")).alias("group_size"),
                      ((F.col("_place") == 1) & (~dealt_out | (F.col("_deal") == F.col("_best._deal")))).alias("kept"),
                      F.col("_digest").alias("text_sha256"))
-    return compared.select(*docs.columns, group.alias("_group"))
+    return compared.select("row", group.alias("group"))
 
 
 def duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -66,9 +68,9 @@ def duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: st
     Columns: ``doc_id, keep_id, group_size, kept, text_sha256``.
     """
     return (_compared(docs.select(id_column, text_column), id_column, text_column)
-            .select(F.col(id_column).alias("doc_id"), "_group.*"))
+            .select(F.col(f"row.{id_column}").alias("doc_id"), "group.*"))
 
 
 def without_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The rows of ``docs`` that stay, with all their columns."""
-    return _compared(docs, id_column, text_column).filter("_group.kept").drop("_group")
+    return _compared(docs, id_column, text_column).filter("group.kept").select("row.*")
