@@ -5,8 +5,9 @@ strings hold the same anchor; anchors seen in one document only are dropped.  Th
 around every other anchor go to the bucket of that anchor.  In a bucket, the strings are
 dealt to shards, each with a Burrows-Wheeler transform.  The transforms are merged by
 refining their interleave: after ``k`` rounds suffixes are in the order of their first ``k``
-bytes, and the blocks of that order are the common prefixes.  After 50 rounds each block is
-one repeated string, and the smallest document in it keeps its copy.
+symbols, and the blocks of that order are the common prefixes.  A symbol is a run of five
+bytes, so after ten rounds each block is one repeated string of 50 bytes, and the smallest
+document in it keeps its copy.
 """
 
 from __future__ import annotations
@@ -29,8 +30,10 @@ BEFORE = LENGTH - GRAM
 CONTEXT = BEFORE + LENGTH
 #: Bytes that UTF-8 never has: the end of a string, and what lies outside a document.
 END, OUTSIDE = 0xFE, 0xFF
+#: Bytes of a symbol of the transforms; LENGTH is a multiple of it.
+SYMBOL = 5
 #: Text bytes for each bucket, strings of one merge, and the most shared anchors that are broadcast (8 bytes each).
-BUCKET_BYTES, MERGED_STRINGS, BROADCAST_ANCHORS = 4_000_000, 30_000, 8_000_000
+BUCKET_BYTES, MERGED_STRINGS, BROADCAST_ANCHORS = 4_000_000, 1_500, 8_000_000
 
 
 def anchors(letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -57,52 +60,63 @@ def _sliding(best: np.ufunc, values: np.ndarray) -> np.ndarray:
     return best(values[:-rest], values[rest:]) if rest else values
 
 
-def transform(strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted rotations of ``strings`` (equally long rows that end in END), and the two bytes before each."""
-    keys = np.zeros(strings.shape, np.uint64)
-    for n in range(8):
-        keys = keys << np.uint64(8) | np.roll(strings, -n, axis=1)
+def transform(strings: np.ndarray) -> np.ndarray:
+    """The sorted order of all rotations of ``strings``: distinct, equally long rows that end in END."""
+    keys = _gram_keys(strings, 8)
     width = 8
     while True:
-        order = np.argsort(keys, axis=None, kind="stable")
-        flat = keys.ravel()[order]
+        order = np.argsort(keys, axis=None)
         if width >= strings.shape[1]:
-            pairs = np.roll(strings, 2, axis=1).astype(np.uint16) << 8 | np.roll(strings, 1, axis=1)
-            return order, pairs.ravel()[order]
+            return order
+        flat = keys.ravel()[order]
         rank = np.empty(len(flat), np.uint64)
         rank[order] = np.concatenate([[0], np.cumsum(flat[1:] != flat[:-1])]).astype(np.uint64)
         rank = rank.reshape(strings.shape)
-        keys = rank << np.uint64(32) | np.roll(rank, -width, axis=1)
-        width *= 2
+        bits = max(1, int(len(flat)).bit_length())
+        keys = rank
+        for n in range(1, 64 // bits):
+            keys = keys << np.uint64(bits) | np.roll(rank, -n * width, axis=1)
+        width *= 64 // bits
 
 
-def merge(transforms: list[np.ndarray], depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """The interleave of several transforms, sorted by ``depth`` (even) bytes: shard and block of each suffix.
+def _gram_keys(strings: np.ndarray, size: int) -> np.ndarray:
+    """The ``size`` (up to 8) bytes from each place of each string, read in a circle, as a number."""
+    keys = np.zeros(strings.shape, np.uint64)
+    for n in range(size):
+        keys = keys << np.uint64(8) | np.roll(strings, -n, axis=1)
+    return keys
+
 
-    A round reads the shards' pairs of bytes in the order so far and sorts them stably:
-    suffixes two bytes longer then stand in order.  Suffixes of one block share their first ``depth`` bytes.
+def merge(transforms: list[np.ndarray], rounds: int) -> tuple[np.ndarray, np.ndarray]:
+    """The interleave of several transforms, sorted by ``rounds`` symbols: shard and block of each suffix.
+
+    A transform holds the symbol before each of its sorted suffixes.  A round reads these
+    symbols in the order so far and sorts them stably: suffixes one symbol longer then stand
+    in order.  Suffixes of one block share their first ``rounds`` symbols.
     """
     shard = np.repeat(np.arange(len(transforms), dtype=np.uint8), [len(t) for t in transforms])
     block = np.zeros(len(shard), np.int32)
-    before = np.empty(len(shard), np.uint16)
-    for _ in range(depth // 2):
+    before = np.empty(len(shard), np.result_type(*transforms))
+    for _ in range(rounds):
         for n, own in enumerate(transforms):
             before[shard == n] = own
         order = np.argsort(before, kind="stable")
-        shard, block, letters = shard[order], block[order], before[order]
-        new = (block[1:] != block[:-1]) | (letters[1:] != letters[:-1])
+        shard, block, symbols = shard[order], block[order], before[order]
+        new = (block[1:] != block[:-1]) | (symbols[1:] != symbols[:-1])
         block = np.concatenate([[0], np.cumsum(new, dtype=np.int32)]).astype(np.int32)
     return shard, block
 
 
 def first_documents(contexts: np.ndarray, documents: np.ndarray, shards: int = 2) -> np.ndarray:
-    """For each start in each context, the smallest document with the same 50 bytes."""
+    """For each start in each of some distinct contexts, the smallest document with the same 50 bytes."""
     strings = np.column_stack([contexts, np.full(len(contexts), END, np.uint8)])
+    known, symbols = np.unique(_gram_keys(strings, SYMBOL), return_inverse=True)
+    symbols = np.roll(symbols.reshape(strings.shape).astype(np.min_scalar_type(len(known))), SYMBOL, axis=1)
     parts = [part for part in np.array_split(np.arange(len(strings)), shards) if len(part)]
-    built = [transform(strings[part]) for part in parts]
-    shard, block = merge([letters for _, letters in built], LENGTH)
+    orders = [transform(strings[part]) for part in parts]
+    shard, block = merge([symbols[part].ravel()[order] for part, order in zip(parts, orders, strict=True)], LENGTH // SYMBOL)
     suffix = np.empty(len(shard), np.int64)
-    for n, (part, (order, _)) in enumerate(zip(parts, built, strict=True)):
+    for n, (part, order) in enumerate(zip(parts, orders, strict=True)):
         suffix[shard == n] = order + part[0] * strings.shape[1]
     starts = np.flatnonzero(np.concatenate([[True], block[1:] != block[:-1]]))
     least = np.minimum.reduceat(documents[suffix // strings.shape[1]], starts)[block]
@@ -119,18 +133,36 @@ def _spans(rows: np.ndarray, keys: np.ndarray, starts: np.ndarray) -> np.ndarray
     return np.column_stack([keys[row], starts[row] + first, starts[row] + end - 1 + LENGTH])
 
 
-def _same_context(contexts: np.ndarray, documents: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First row of each distinct context, the distinct context of each row, and its smallest document."""
-    parts = np.ascontiguousarray(np.pad(contexts, ((0, 0), (0, -CONTEXT % 8)))).view("<u8")
-    hashed = np.zeros(len(contexts), np.uint64)
+def _hashed(rows: np.ndarray) -> np.ndarray:
+    """64-bit hashes of rows of bytes."""
+    parts = np.ascontiguousarray(np.pad(rows, ((0, 0), (0, -rows.shape[1] % 8)))).view("<u8")
+    hashed = np.zeros(len(rows), np.uint64)
     for n in range(parts.shape[1]):
         hashed = mixed(hashed + parts[:, n])
-    _, first, group = np.unique(hashed, return_index=True, return_inverse=True)
+    return hashed
+
+
+def _same_context(contexts: np.ndarray, documents: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First row of each distinct context, the distinct context of each row, and its smallest document."""
+    _, first, group = np.unique(_hashed(contexts), return_index=True, return_inverse=True)
     least = np.full(len(first), np.iinfo(np.int64).max)
     np.minimum.at(least, group, documents)
     return first, group, least
 
 
+def _may_repeat(contexts: np.ndarray) -> np.ndarray:
+    """Whether some 50 bytes of a context can stand at the same place of another one.
+
+    Strings that start at one of seven neighbouring places all hold the same 44 bytes, so a
+    context that shares none of these runs repeats nothing and needs no merge.
+    """
+    found = np.zeros(len(contexts), bool)
+    for start in range(0, BEFORE + 1, 7):
+        _, run, times = np.unique(_hashed(contexts[:, start + 6:start + LENGTH]), return_inverse=True, return_counts=True)
+        found |= times[run] > 1
+    return found
+
+
 def _inside(contexts: np.ndarray) -> np.ndarray:
     """Whether the 50 bytes from each start lie within the document."""
     outside = np.pad(np.cumsum(contexts == OUTSIDE, axis=1, dtype=np.int16), ((0, 0), (1, 0)))
@@ -146,6 +178,7 @@ def _repeated_in(contexts: np.ndarray, documents: np.ndarray, keys: np.ndarray,
                                  return_inverse=True, return_counts=True)
     owner = np.repeat(least[:, None], CONTEXT - LENGTH + 1, axis=1)
     several = np.flatnonzero(times[anchor] > 1)
+    several = several[_may_repeat(unique[several])]
     several = several[np.argsort(anchor[several], kind="stable")]
     cuts, done = [0], 0  # contexts of one anchor stay in one merge
     ends = np.flatnonzero(np.diff(anchor[several], append=-1)) + 1
