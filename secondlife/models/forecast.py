@@ -3,11 +3,12 @@
 Fitting runs per series inside ``groupBy(product_id).applyInPandas``; a series holds at
 most one row per day, so each task's input is bounded by the history length, and all
 series fit in one job.  Following Taylor and Letham ("Forecasting at Scale", 2018),
-sales are modelled as cap(t) * sigmoid(trend + seasonality): the logit of the
-capped share is fitted by ridge-penalised least squares on a linear trend and Fourier
-terms (weekly order 3 once two weeks of history exist, yearly order 10 once two years
-do).  The 80% interval comes from the 10th and 90th percentiles of the in-sample
-residuals.  Parameters are stored as a table; forecasting is a separate job of plain
+sales are modelled as cap(t) * sigmoid(trend + seasonality), with a linear trend and
+Fourier terms (weekly order 3 once two weeks of history exist, yearly order 10 once two
+years do).  The curve is fitted to the daily counts by ridge-penalised least squares, so
+days that sell more than the cap pull it to the cap and no further.  The 80% interval
+comes from the 10th and 90th percentiles of the residuals over the square root of the
+fit, so it narrows as the cap falls.  Parameters are stored as a table; forecasting is a separate job of plain
 column expressions over that table.
 """
 
@@ -27,8 +28,8 @@ WEEKLY_ORDER = 3
 YEARLY_ORDER = 10
 WEEK = 7.0
 YEAR = 365.25
-SHARE_CLIP = 0.01
 RIDGE = 0.1
+FIT_STEPS = 200
 N_COEF = 2 + 2 * WEEKLY_ORDER + 2 * YEARLY_ORDER
 
 PARAMS_SCHEMA = ("product_id long, first_ds date, last_ds date, span double, base_cap double, "
@@ -48,6 +49,41 @@ def _design(day_numbers: np.ndarray, t: np.ndarray, weekly: bool, yearly: bool)
     return np.column_stack(cols)
 
 
+def _capped(x: np.ndarray, cap: np.ndarray, coef: np.ndarray) -> np.ndarray:
+    return cap / (1 + np.exp(-np.clip(x @ coef, -50, 50)))
+
+
+def _fit_curve(x: np.ndarray, y: np.ndarray, cap: np.ndarray, penalty: np.ndarray) -> np.ndarray:
+    """Coefficients of the capped curve closest to the counts, by damped Gauss-Newton steps."""
+    def loss(c: np.ndarray) -> float:
+        return float(np.sum((y - _capped(x, cap, c)) ** 2) / y.mean() + penalty @ c ** 2)
+
+    coef, damping = np.zeros(x.shape[1]), 1.0
+    best = loss(coef)
+    for _ in range(FIT_STEPS):
+        fitted = _capped(x, cap, coef)
+        slope = x * (fitted * (1 - fitted / cap))[:, None]
+        bend = slope.T @ slope / y.mean() + np.diag(penalty)
+        step = np.linalg.solve(bend + damping * np.diag(np.diag(bend)), slope.T @ (y - fitted) / y.mean() - penalty * coef)
+        found = loss(coef + step)
+        if found < best:
+            settled = best - found < 1e-9 * best
+            coef, best, damping = coef + step, found, damping / 4
+            if settled:
+                break
+        elif damping > 1e9:
+            break
+        else:
+            damping *= 4
+    return coef
+
+
+def _weighted_percentiles(values: np.ndarray, weights: np.ndarray, percents: list[float]) -> np.ndarray:
+    order = np.argsort(values)
+    below = np.cumsum(weights[order]) - weights[order] / 2
+    return np.interp(np.array(percents) / 100, below / weights.sum(), values[order])
+
+
 def _fit_series(pdf: pd.DataFrame) -> pd.DataFrame:
     pdf = pdf.sort_values("ds")
     days = pdf["day_number"].to_numpy(dtype=float)
@@ -56,17 +92,15 @@ def _fit_series(pdf: pd.DataFrame) -> pd.DataFrame:
     t = (days - first) / span
     y = pdf["y"].to_numpy(dtype=float)
     cap = pdf["cap"].to_numpy(dtype=float)
-    share = np.clip(y / cap, SHARE_CLIP, 1 - SHARE_CLIP)
-    z = np.log(share / (1 - share))
     weekly = span >= 14
     yearly = span >= 730
     x = _design(days, t, weekly, yearly)
     penalty = np.full(N_COEF, RIDGE)
-    penalty[:2] = 1e-9
-    coef = np.linalg.solve(x.T @ x + np.diag(penalty), x.T @ z)
-    fitted = cap / (1 + np.exp(-(x @ coef)))
-    resid = y - fitted
-    lo, hi = np.percentile(resid, [10, 90])
+    penalty[:2] = 1e-3
+    coef = _fit_curve(x, y, cap, penalty)
+    fitted = _capped(x, cap, coef)
+    # Weighted by the fit: days whose cap is nearly zero say little about the spread of sales.
+    lo, hi = _weighted_percentiles((y - fitted) / np.sqrt(fitted), fitted, [10, 90])
     row = pdf.iloc[0]
     return pd.DataFrame([{
         "product_id": int(row["product_id"]), "first_ds": pdf["ds"].iloc[0], "last_ds": pdf["ds"].iloc[-1],
@@ -106,7 +140,8 @@ def forecast_demand(params: DataFrame, periods: int = 90) -> DataFrame:
                               F.col("base_cap"))
     pred = cap / (1 + F.exp(-z))
     return days.select("product_id", "date", pred.alias("prediction"),
-                       (pred + F.col("resid_lo")).alias("lower_bound"), (pred + F.col("resid_hi")).alias("upper_bound"))
+                       (pred + F.col("resid_lo") * F.sqrt(pred)).alias("lower_bound"),
+                       (pred + F.col("resid_hi") * F.sqrt(pred)).alias("upper_bound"))
 
 
 ship_with_closures(__import__(__name__, fromlist=["_fit_series"]))

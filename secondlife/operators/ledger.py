@@ -89,25 +89,42 @@ def cart_lines(report: DataFrame, as_of) -> DataFrame:
                     "final_sale_price", F.lit(None).cast("string").alias("transaction_type")))
 
 
-def mark_units_sold(units: DataFrame, report: DataFrame) -> DataFrame:
-    sold = report.filter(F.col("error").isNull()).select(F.col("phone.unit_id").alias("unit_id")).distinct() \
-        .withColumn("_sold", F.lit(True))
-    return (units.join(sold, "unit_id", "left")
+def sold_unit_ids(report: DataFrame) -> DataFrame:
+    """The phones of accepted carts."""
+    return report.filter(F.col("error").isNull()).select(F.col("phone.unit_id").alias("unit_id")).distinct()
+
+
+def with_units_sold(units: DataFrame, sold: DataFrame) -> DataFrame:
+    """``units`` with the status of those in ``sold`` (``unit_id``, repeats allowed) set to sold."""
+    return (units.join(sold.distinct().withColumn("_sold", F.lit(True)), "unit_id", "left")
             .withColumn("status", F.when(F.col("_sold"), F.lit(SOLD)).otherwise(F.col("status")))
             .select(*units.columns))
 
 
-def decrement_stock(stock: DataFrame, report: DataFrame) -> DataFrame:
-    """Every stock row loses the summed entry quantities of its (store, product)."""
-    q = (report.filter(F.col("error").isNull())
-         .select("store_id", F.explode("accessories").alias("e"))
-         .groupBy("store_id", F.col("e.product_id").alias("product_id"))
-         .agg(F.sum("e.quantity").alias("_q")))
+def mark_units_sold(units: DataFrame, report: DataFrame) -> DataFrame:
+    return with_units_sold(units, sold_unit_ids(report))
+
+
+def stock_taken(report: DataFrame) -> DataFrame:
+    """Entry quantities of accepted carts, summed by store and product."""
+    return (report.filter(F.col("error").isNull())
+            .select("store_id", F.explode("accessories").alias("e"))
+            .groupBy("store_id", F.col("e.product_id").alias("product_id"))
+            .agg(F.sum("e.quantity").alias("quantity")))
+
+
+def without_stock_taken(stock: DataFrame, taken: DataFrame) -> DataFrame:
+    """Every stock row loses the summed quantities of its (store, product)."""
+    q = taken.groupBy("store_id", "product_id").agg(F.sum("quantity").alias("_q"))
     return (stock.join(q, ["store_id", "product_id"], "left")
             .select("store_id", "product_id",
                     (F.col("quantity") - F.coalesce(F.col("_q"), F.lit(0))).cast("int").alias("quantity")))
 
 
+def decrement_stock(stock: DataFrame, report: DataFrame) -> DataFrame:
+    return without_stock_taken(stock, stock_taken(report))
+
+
 def renumber_baskets(transactions: DataFrame) -> DataFrame:
     """Dense basket ids from 1 by (earliest sale date, old id), bucketed by date."""
     first = transactions.groupBy("transaction_id").agg(F.min("transaction_date").alias("first_date"))

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from secondlife import DEFAULT_AS_OF, schemas
 from secondlife.operators import ledger
+from secondlife.sources.sinks import write_tables
 from secondlife.sources.tables import ResaleTables
 from secondlife.streaming.common import (all_epochs, file_stream, high_water_mark_before, run_until_caught_up,
                                          write_epoch, write_high_water_mark)
@@ -30,6 +31,9 @@ CART_REPORT = T.StructType([
     T.StructField("accessories", T.ArrayType(schemas.CART_ACCESSORY))])
 
 LINE_SCHEMA = T.StructType([f for f in schemas.TRANSACTIONS.fields])
+SOLD_SCHEMA = T.StructType([T.StructField("unit_id", T.LongType())])
+TAKEN_SCHEMA = T.StructType([T.StructField("store_id", T.LongType()), T.StructField("product_id", T.LongType()),
+                             T.StructField("quantity", T.LongType())])
 
 
 def run_intake_stream(spark: SparkSession, source_dir: str, tables_dir: str, state_dir: str,
@@ -71,11 +75,14 @@ def run_checkout_stream(spark: SparkSession, source_dir: str, tables_dir: str, s
         written = spark.read.parquet(f"{state_dir}/reports/batch_id={batch_id}")
         lines = ledger.cart_lines(written, as_of).drop("line_no").select(*LINE_SCHEMA.fieldNames())
         write_epoch(lines, state_dir, "lines", batch_id)
+        write_epoch(ledger.sold_unit_ids(written), state_dir, "sold", batch_id)
+        write_epoch(ledger.stock_taken(written), state_dir, "taken", batch_id)
         write_high_water_mark(spark, state_dir, batch_id, written.agg(F.max("transaction_id")).crossJoin(start)
                               .select(F.greatest(F.coalesce(F.col("max(transaction_id)"), F.col("_max")),
                                                  F.col("_max"))))
 
     run_until_caught_up(carts, handle, f"{state_dir}/checkpoint")
+    write_tables(checkout_stream_tables(spark, tables_dir, state_dir), f"{state_dir}/current")
 
 
 def checkout_stream_result(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -84,10 +91,11 @@ def checkout_stream_result(spark: SparkSession, state_dir: str) -> DataFrame:
 
 
 def checkout_stream_tables(spark: SparkSession, tables_dir: str, state_dir: str) -> dict[str, DataFrame]:
-    """Current sale lines, unit statuses and stock: the start plus every epoch."""
+    """Current sale lines, unit statuses and stock: the start plus every epoch's changes."""
     t = ResaleTables(spark, tables_dir)
-    report = all_epochs(spark, state_dir, "reports", CART_REPORT).drop("batch_id")
+    sold = all_epochs(spark, state_dir, "sold", SOLD_SCHEMA).drop("batch_id")
+    taken = all_epochs(spark, state_dir, "taken", TAKEN_SCHEMA).drop("batch_id")
     lines = all_epochs(spark, state_dir, "lines", LINE_SCHEMA).drop("batch_id")
     return {"transactions": t.transactions.unionByName(lines),
-            "inventory_units": ledger.mark_units_sold(t.units, report),
-            "accessory_inventory": ledger.decrement_stock(t.stock, report)}
+            "inventory_units": ledger.with_units_sold(t.units, sold),
+            "accessory_inventory": ledger.without_stock_taken(t.stock, taken)}

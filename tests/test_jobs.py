@@ -4,6 +4,7 @@ import datetime as dt
 import math
 import uuid
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -162,6 +163,34 @@ def test_forecast_recovers_planted_weekly_pattern(spark):
     assert all(r["lower_bound"] <= r["prediction"] <= r["upper_bound"] for r in out)
 
 
+def test_forecast_follows_counts_under_a_falling_cap(spark):
+    from secondlife.models import forecast
+    from secondlife.operators.demand import daily_sales
+    # Made-up sale lines: 6 a day and 14 on Saturdays on average, with a successor after 300 days.
+    start, luck = dt.date(2024, 1, 1), np.random.default_rng(5)
+    days = [start + dt.timedelta(days=i) for i in range(400)]
+    sales = [int(luck.poisson(14 if d.weekday() == 5 else 6)) for d in days]
+    products = spark.createDataFrame([(1, "Phone A", "Used Phone", start, start + dt.timedelta(days=300))],
+                                     "product_id long, model_name string, product_type string, release_date date, "
+                                     "successor_release_date date")
+
+    def forecast_after(n_days):
+        lines = spark.createDataFrame(list(zip(days[:n_days], sales)), "transaction_date date, n int").select(
+            F.lit(1).alias("product_id"), "transaction_date", F.explode(F.sequence(F.lit(1), "n")))
+        params = forecast.fit_demand(daily_sales(lines, products), products)
+        return {r["date"]: r for r in forecast.forecast_demand(params, 90).collect()}
+
+    found = forecast_after(240)
+    ahead = [(found[d], n) for d, n in zip(days[240:300], sales[240:300]) if d in found]
+    saturdays = [r["prediction"] for r, _ in ahead if r["date"].weekday() == 5]
+    others = [r["prediction"] for r, _ in ahead if r["date"].weekday() != 5]
+    assert np.mean(saturdays) > 1.5 * np.mean(others)
+    assert 0.65 <= np.mean([r["lower_bound"] <= n <= r["upper_bound"] for r, n in ahead]) <= 0.95
+    late = sorted(forecast_after(400).values(), key=lambda r: r["date"])
+    assert late[-1]["prediction"] < late[0]["prediction"]
+    assert late[-1]["upper_bound"] - late[-1]["lower_bound"] < late[0]["upper_bound"] - late[0]["lower_bound"]
+
+
 def test_checkout_stream_final_state_matches_batch(spark, small_tables_dir):
     t = ResaleTables(spark, small_tables_dir)
     carts = t.carts.withColumn("k", F.col("cart_id"))
@@ -178,7 +207,8 @@ def test_checkout_stream_final_state_matches_batch(spark, small_tables_dir):
     start = t.transactions.agg(F.max("transaction_id")).first()[0]
     ids = got.filter("error IS NULL").select("transaction_id")
     assert ids.distinct().count() == ids.count() and ids.agg(F.min("transaction_id")).first()[0] > start
-    tables = stream_ledger.checkout_stream_tables(spark, small_tables_dir, state)
+    tables = {name: spark.read.parquet(f"{state}/current/{name}.parquet")
+              for name in ("transactions", "inventory_units", "accessory_inventory")}
     for name in ("inventory_units", "accessory_inventory"):
         assert _same(tables[name], spark.read.parquet(f"{out}/{name}.parquet"))
     drop_ids = ["transaction_id"]
