@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 from secondlife import DEFAULT_AS_OF
 from secondlife.functions import dates, labels
 from secondlife.functions.policy import round_money
-from secondlife.models import features as mf
+from secondlife.models import features as mf, forecast
 from secondlife.models.quantile import QuantileModel, fit_quantile_model
 from secondlife.models.training import (TrainedModels, buy_rows, fit_sell_model, labelled_sales, sell_rows, train_models,
                                         velocity_training_rows, with_price_scale)
 from secondlife.models.velocity import VelocityModel, fit_velocity_model, velocity_rows
 from secondlife.operators import catalog, evaluation, features as fo, recommend
+from secondlife.operators.demand import daily_sales
 from secondlife.schemas import IN_STOCK, PHONE, PHYSICAL_STORE
 from secondlife.session import work_dir
+from secondlife.sources.sinks import materialize, write_table
 from secondlife.sources.tables import ResaleTables
 
 
@@ -261,8 +263,8 @@ def evaluate_models(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def persist_models(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Save the price and velocity models with their feature names, reload them, and
-    report per model the rows scored and the largest prediction difference."""
+    """Save the price, velocity and forecast models with their feature names, reload them,
+    and report per model the rows scored and the largest prediction difference."""
     t = ResaleTables(spark, tables_dir)
     fitted = train_models(t)
     path = work_dir(spark, "models")
@@ -282,6 +284,13 @@ def persist_models(spark: SparkSession, tables_dir: str) -> DataFrame:
         checks.append(pa.join(pb, key).agg(F.count(F.lit(1)).alias("rows_scored"),
                                            F.max(F.abs(F.col("a") - F.col("b"))).alias("max_abs_difference"))
                       .select(F.lit(name).alias("model"), F.lit(len(b.names)).alias("features"), "*"))
+    demand = forecast.fit_demand(daily_sales(t.transactions, t.products), t.products)
+    stored = materialize(demand, path, "demand_params")
+    pairs = (forecast.forecast_demand(demand).select("product_id", "date", F.col("prediction").alias("a"))
+             .join(forecast.forecast_demand(stored).select("product_id", "date", F.col("prediction").alias("b")),
+                   ["product_id", "date"]))
+    checks.append(pairs.agg(F.count(F.lit(1)).alias("rows_scored"), F.max(F.abs(F.col("a") - F.col("b"))).alias("max_abs_difference"))
+                  .select(F.lit("demand_forecast").alias("model"), F.lit(forecast.N_COEF).alias("features"), "*"))
     out = checks[0]
     for c in checks[1:]:
         out = out.unionByName(c)
@@ -321,18 +330,18 @@ def tune_velocity(spark: SparkSession, tables_dir: str, algorithm: str = "gbt",
 
 def train_all_models(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build labelled data, split it, fit buy-price, sell-price and velocity models, fit
-    the demand forecasts and rebuild the recommender state, saving everything under one
-    folder; one row per saved artifact."""
-    from secondlife.plans import forecast, recommender
+    the demand forecasts, rebuild the recommender state and list the accessories to
+    discontinue, saving everything under one folder; one row per saved artifact."""
+    from secondlife.plans import forecast as demand, recommender
 
     t = ResaleTables(spark, tables_dir)
     out = out_dir or work_dir(spark, "trained")
     models = train_models(t)
     models.save(out)
-    params = forecast.fit_demand(spark, tables_dir, out)
+    params = demand.fit_demand(spark, tables_dir, out)
     state = recommender.refresh_recommender_state(spark, tables_dir, f"{out}/recommender")
     holdout = labelled_sales(t).filter(F.col("split") == "test")
-    from secondlife.sources.sinks import write_table
+    alerts = recommender.discontinuation_alerts(spark, tables_dir, out_dir=out)
     write_table(holdout, out, "sales_holdout")
     rows = [("buy_price", f"{out}/buy_price", len(models.buy.names)),
             ("sell_price", f"{out}/sell_price", len(models.sell.names)),
@@ -342,6 +351,9 @@ def train_all_models(spark: SparkSession, tables_dir: str, out_dir: str | None =
                                                                F.lit(f"{out}/demand_params.parquet").alias("path"), "size")
             .unionByName(state.agg(F.count(F.lit(1)).alias("size")).select(
                 F.lit("recommender_state").alias("artifact"), F.lit(f"{out}/recommender").alias("path"), "size"))
+            .unionByName(alerts.agg(F.count(F.lit(1)).alias("size")).select(
+                F.lit("discontinuation_alerts").alias("artifact"),
+                F.lit(f"{out}/discontinuation_alerts.parquet").alias("path"), "size"))
             .unionByName(spark.read.parquet(f"{out}/sales_holdout.parquet").agg(F.count(F.lit(1)).alias("size"))
                          .select(F.lit("sales_holdout").alias("artifact"),
                                  F.lit(f"{out}/sales_holdout.parquet").alias("path"), "size")))
