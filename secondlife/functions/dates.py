@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HOLIDAY_MONTHS = (11, 12)
+DATE_COLUMNS = ("release_date", "successor_release_date", "acquisition_date", "transaction_date")
 
 
 def as_date(value) -> Column:
@@ -35,6 +36,11 @@ def coerce_date(col: Column) -> Column:
     return col.try_cast("date")
 
 
+def coerce_dates(rows: DataFrame) -> DataFrame:
+    """``rows`` with whichever date columns they have parsed into dates, NULL where the text is none."""
+    return rows.withColumns({c: coerce_date(F.col(c)) for c in DATE_COLUMNS if c in rows.columns})
+
+
 def lifecycle_cap(ds: Column, release: Column, successor: Column, base_cap: Column) -> Column:
     """Demand ceiling: falls linearly to zero over two years from release, and from half
     the ceiling to zero over one year once the successor has shipped; never below 0.01."""

@@ -63,19 +63,13 @@ def fit_encoding(rows: DataFrame, extra_numeric: list[str] = ()):
 def encode_long(rows: DataFrame, fit_rows: DataFrame | None = None, key: str = "unit_id") -> DataFrame:
     """Long form of the encoding: (key, feature, value) for every non-zero slot.
 
-    Categories come from ``fit_rows`` (default: ``rows``); done with a join to the
-    seen-category table rather than a collected vocabulary, so it scales with it."""
-    fit_rows = fit_rows if fit_rows is not None else rows
-    parts = []
-    for c in CATEGORICAL:
-        seen = fit_rows.select(F.col(f"cat_{c}").alias("v")).distinct()
-        slot = (rows.select(key, F.col(f"cat_{c}").alias("v")).join(seen, "v", "left_semi")
-                .select(key, F.concat(F.lit(f"{c}="), F.col("v")).alias("feature"), F.lit(1.0).alias("value")))
-        parts.append(slot)
-    nums = rows.select(key, F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(f"num_{c}").alias("value"))
-                                                for c in NUMERIC])).alias("s"))
-    parts.append(nums.select(key, "s.feature", "s.value").filter(F.col("value") != 0.0))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    Categories are those of ``fit_rows``; without it ``rows`` are the fitting table too, so each
+    of their values has a slot and one pass over them is enough."""
+    slots = [F.concat(F.lit(f"{c}="), F.col(f"cat_{c}")) for c in CATEGORICAL]
+    values = ([F.struct(s.alias("feature"), F.lit(1.0).alias("value")) for s in slots]
+              + [F.struct(F.lit(c).alias("feature"), F.col(f"num_{c}").alias("value")) for c in NUMERIC])
+    out = rows.select(key, F.inline(F.array(*values))).filter(F.col("value") != 0.0)
+    if fit_rows is None:
+        return out
+    seen = fit_rows.select(F.explode(F.array(*slots, *[F.lit(c) for c in NUMERIC])).alias("feature")).distinct()
+    return out.join(seen, "feature", "left_semi").select(key, "feature", "value")

@@ -12,22 +12,25 @@ from secondlife.models import features as mf
 from secondlife.models.quantile import QuantileModel, fit_quantile_model
 from secondlife.models.velocity import VelocityModel, fit_velocity_model, velocity_rows
 from secondlife.operators import features as fo
+from secondlife.session import work_dir
+from secondlife.sources.sinks import materialize
 from secondlife.sources.tables import ResaleTables
 
 SELL_EXTRA = ["num_market_demand_7d"]
 
 
 def buy_rows(t: ResaleTables) -> DataFrame:
-    """Every unit with a known product and a cost, split 80/20 by hashed id (seed 42)."""
+    """Every unit with a known product and a cost, split 80/20 by hashed id (seed 42), as a written table."""
     units = t.units.filter(F.col("acquisition_price").isNotNull())
     feats = mf.with_model_features(units, t.products, "acquisition_date")
-    return fo.random_split(feats, "unit_id", 0.2, 42)
+    return materialize(fo.random_split(feats, "unit_id", 0.2, 42), work_dir(t.spark, "priced-units"), "priced_units")
 
 
 def labelled_sales(t: ResaleTables) -> DataFrame:
-    """Sold units in time order with their position and chronological split."""
-    sold = fo.sold_units(t.units, t.transactions, t.products)
-    return fo.chronological_split(sold, 0.8)
+    """Sold units in time order with their position and chronological split, as a written table."""
+    folder = work_dir(t.spark, "labelled-sales")
+    sold = materialize(fo.sold_units(t.units, t.transactions, t.products), folder, "sold_units")
+    return materialize(fo.chronological_split(sold, 0.8), folder, "labelled_sales")
 
 
 def with_price_scale(rows: DataFrame, as_of: str) -> DataFrame:
@@ -78,12 +81,10 @@ class TrainedModels:
 
 
 def train_models(t: ResaleTables, algorithm: str = "gbt") -> TrainedModels:
-    buy = buy_rows(t).cache()
+    buy = buy_rows(t)
     buy_model = fit_quantile_model(buy.filter(F.col("split") == "train"), "acquisition_price", "unit_id")
-    labelled = labelled_sales(t).cache()
+    labelled = labelled_sales(t)
     train = labelled.filter(F.col("split") == "train")
     sell_model = fit_sell_model(t, train)
     vel_model = fit_velocity_model(velocity_training_rows(t, train, labelled), algorithm)
-    buy.unpersist()
-    labelled.unpersist()
     return TrainedModels(buy_model, sell_model, vel_model)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from secondlife.functions import names, rules
-from secondlife.operators.numbering import number_rows
+from secondlife.operators.numbering import id_block, number_rows
 from secondlife.schemas import ACCESSORY, PHONE, PHYSICAL_STORE
 
 ONLINE_STORE_NAME = "Online Store"
@@ -134,7 +134,7 @@ def list_phone_models(products: DataFrame) -> DataFrame:
     """Phone names in ascending binary order with repeats kept, numbered from 1."""
     phones = products_of_type(products, PHONE).select("product_id", "model_name")
     numbered = number_rows(phones, [F.col("model_name"), F.col("product_id")],
-                           [F.substring("model_name", 1, 2)])
+                           [F.substring("model_name", 1, 16)])
     return numbered.select("position", "model_name").orderBy("position")
 
 
@@ -180,6 +180,6 @@ def build_catalog(products: DataFrame, templates=(("Silicone Case", "49.00"),
                            F.col("form_factor") if "form_factor" in extras.columns else F.lit(None).cast("string").alias("form_factor"),
                            F.col("compatibility") if "compatibility" in extras.columns else F.lit(None).cast("string").alias("compatibility"))
         rows = rows.unionByName(ex)
-    numbered = number_rows(rows, [F.col("k1"), F.col("k2")], [F.col("part")], name="new_id")
+    numbered = number_rows(rows, [F.col("k1"), F.col("k2")], [F.col("part"), id_block(F.col("k1"), 1 << 16)], name="new_id")
     return numbered.select("new_id", "source_product_id", "model_name", "product_type",
                            "original_msrp", "form_factor", "compatibility")

@@ -145,12 +145,10 @@ def chronological_split(sold: DataFrame, fraction: float = 0.8) -> DataFrame:
     floor(fraction * n) are 'train'.  Numbering is bucketed by sale date and unit-id block,
     so even a day holding a large share of the sales is split across tasks."""
     numbered = number_rows(sold, [F.col("unit_id"), F.col("transaction_id")],
-                           [F.col("transaction_date"), id_block(F.col("unit_id"))], name="position")
-    n = sold.agg(F.count(F.lit(1)).alias("_n"))
-    return (numbered.crossJoin(F.broadcast(n))
-            .withColumn("split", F.when(F.col("position") <= F.floor(F.col("_n") * F.lit(fraction)), "train")
-                        .otherwise("test"))
-            .drop("_n"))
+                           [F.col("transaction_date"), id_block(F.col("unit_id"))], name="position", total="_total")
+    return (numbered.withColumn("split", F.when(F.col("position") <= F.floor(F.col("_total") * F.lit(fraction)), "train")
+                                .otherwise("test"))
+            .drop("_total"))
 
 
 def random_split(rows: DataFrame, key: str = "unit_id", test_fraction: float = 0.2, seed: int = 42) -> DataFrame:

@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 
 def number_rows(df: DataFrame, order_by: list[Column], buckets: list[Column],
-                name: str = "position", start: int = 1) -> DataFrame:
+                name: str = "position", start: int = 1, total: str | None = None) -> DataFrame:
     """Add ``name`` = start, start+1, ... following ``order_by``.
 
     ``buckets`` must be a prefix of the ordering (the ordering within equal bucket
     values is ``order_by``); ties in ``order_by`` are numbered in an arbitrary order.
+    ``total`` names a further column for the number of all rows.
     """
     bucket_names = [f"_b{i}" for i in range(len(buckets))]
     tagged = df.select("*", *[b.alias(n) for b, n in zip(buckets, bucket_names)])
@@ -28,7 +29,8 @@ def number_rows(df: DataFrame, order_by: list[Column], buckets: list[Column],
         F.coalesce(
             F.sum("_n").over(Window.orderBy(*bucket_names)
                              .rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0)).alias("_offset"))
+            F.lit(0)).alias("_offset"),
+        *([F.sum("_n").over(Window.partitionBy()).alias(total)] if total else []))
     within = Window.partitionBy(*bucket_names).orderBy(*order_by)
     numbered = (tagged.join(offsets, on=bucket_names, how="inner")
                 .withColumn(name, (F.row_number().over(within) + F.col("_offset") + (start - 1)).cast("bigint")))

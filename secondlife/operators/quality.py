@@ -12,31 +12,35 @@ ANOMALY_KINDS = ("repeated line", "unknown unit", "unit sold twice", "sold befor
 
 
 def sale_line_anomalies(transactions: DataFrame, units: DataFrame) -> DataFrame:
-    """One row per anomaly kind, always all six, computed in two passes over the lines."""
-    lines = transactions
-    total = lines.agg(F.count(F.lit(1)).alias("n"),
-                      F.count(F.when(F.col("final_sale_price").isNull(), 1)).alias("missing_price"))
-    distinct_rows = lines.distinct().agg(F.count(F.lit(1)).alias("d"))
-    u = units.select("unit_id", "acquisition_date", "status")
-    with_unit = lines.filter(F.col("unit_id").isNotNull()).select("unit_id", "transaction_id", "transaction_date") \
-        .join(u.select("unit_id", "acquisition_date", F.lit(True).alias("known")), "unit_id", "left")
-    unit_line_stats = with_unit.agg(
-        F.count(F.when(F.col("known").isNull(), 1)).alias("unknown_unit"),
-        F.count(F.when(F.col("transaction_date") < F.col("acquisition_date"), 1)).alias("before_acq"))
-    per_unit = (lines.filter(F.col("unit_id").isNotNull())
-                .groupBy("unit_id").agg(F.countDistinct("transaction_id").alias("baskets")))
-    twice = per_unit.agg(F.count(F.when(F.col("baskets") >= 2, 1)).alias("sold_twice"))
-    mismatch = (u.join(per_unit, "unit_id", "left")
-                .agg(F.count(F.when(((F.col("status") == SOLD) & F.col("baskets").isNull())
-                                    | ((F.col("status") != SOLD) & F.col("baskets").isNotNull()), 1))
-                     .alias("status_mismatch")))
-    one = total.crossJoin(distinct_rows).crossJoin(unit_line_stats).crossJoin(twice).crossJoin(mismatch)
-    stacked = one.select(F.explode(F.array(
-        F.struct(F.lit("repeated line").alias("kind"), (F.col("n") - F.col("d")).alias("count")),
-        F.struct(F.lit("unknown unit").alias("kind"), F.col("unknown_unit").alias("count")),
-        F.struct(F.lit("unit sold twice").alias("kind"), F.col("sold_twice").alias("count")),
-        F.struct(F.lit("sold before acquisition").alias("kind"), F.col("before_acq").alias("count")),
-        F.struct(F.lit("status mismatch").alias("kind"), F.col("status_mismatch").alias("count")),
-        F.struct(F.lit("missing price").alias("kind"), F.col("missing_price").alias("count")),
-    )).alias("r"))
-    return stacked.select("r.kind", F.col("r.count").cast("bigint").alias("count"))
+    """One row per anomaly kind, always all six, from two passes over the lines and one over the units.
+
+    Lines and unit records are first counted per unit and day, so a unit's list holds at most
+    one entry per day however often its rows repeat."""
+    n, total = F.count(F.lit(1)), lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
+    rows = (transactions.groupBy(*transactions.columns).agg(n.alias("_n"))
+            .agg(total(F.col("_n") - 1).alias("repeated"),
+                 total(F.when(F.col("final_sale_price").isNull(), F.col("_n"))).alias("missing_price")))
+    sales = (transactions.filter(F.col("unit_id").isNotNull()).groupBy("unit_id", "transaction_date")
+             .agg(n.alias("n"), F.min("transaction_id").alias("first"), F.max("transaction_id").alias("last"))
+             .groupBy("unit_id").agg(F.sum("n").alias("lines"), (F.min("first") < F.max("last")).alias("twice"),
+                                     F.collect_list(F.struct("transaction_date", "n")).alias("days")))
+    records = (units.groupBy("unit_id", "acquisition_date", "status").agg(n.alias("n"))
+               .groupBy("unit_id").agg(F.collect_list(F.struct("acquisition_date", "status", "n")).alias("records")))
+    zero = F.lit(0).cast("bigint")
+
+    def early(record):
+        """Lines dated before this record of the unit was acquired."""
+        return F.aggregate("days", zero, lambda sum_, day: sum_ + F.when(
+            day["transaction_date"] < record["acquisition_date"], day["n"] * record["n"]).otherwise(zero))
+
+    sold = F.col("lines").isNotNull()
+    per_unit = sales.join(records, "unit_id", "full").select(
+        F.when(F.col("records").isNull(), F.col("lines")).alias("unknown"), "twice",
+        F.when(sold, F.aggregate("records", zero, lambda sum_, r: sum_ + early(r))).alias("early"),
+        F.aggregate("records", zero, lambda sum_, r: sum_ + F.when(
+            (r["status"] == SOLD) != sold, r["n"]).otherwise(zero)).alias("mismatched"))
+    counts = per_unit.agg(total("unknown").alias("unknown"), F.count(F.when(F.col("twice"), 1)).alias("twice"),
+                          total("early").alias("early"), total("mismatched").alias("mismatched"))
+    found = ("repeated", "unknown", "twice", "early", "mismatched", "missing_price")
+    return rows.crossJoin(F.broadcast(counts)).select(F.inline(F.array(*[
+        F.struct(F.lit(kind).alias("kind"), F.col(c).alias("count")) for kind, c in zip(ANOMALY_KINDS, found)])))

@@ -55,6 +55,21 @@ def markdown_prices(units: DataFrame, products: DataFrame, as_of,
     return unit_rows.unionByName(acc_rows)
 
 
+def rule_based_prices(units: DataFrame, products: DataFrame, as_of,
+                      policy: pol.PricingPolicy = pol.DEFAULT_POLICY) -> DataFrame:
+    """Stand-in prices of in-stock phones: book value, markdown price, list price, and the cost."""
+    rows = _with_tier_scale(_units_with_products(units, products, True), products)
+    asof = dates.as_date(as_of)
+    return rows.select(
+        "unit_id",
+        pol.book_value(F.col("original_msrp"), F.col("release_date"), F.col("successor_release_date"), F.col("grade"),
+                       asof, policy).alias("sell_low"),
+        pol.markdown_unit_price(F.col("original_msrp"), F.col("acquisition_price"),
+                                pol.max_margin(F.col("t"), F.col("grade"), policy),
+                                F.datediff(asof, F.col("acquisition_date")), policy).alias("sell_median"),
+        F.col("original_msrp").alias("sell_high"), F.col("acquisition_price").alias("buy_median"))
+
+
 def expected_days_on_market(units: DataFrame, products: DataFrame, as_of,
                             policy: pol.PricingPolicy = pol.DEFAULT_POLICY, in_stock_only: bool = True) -> DataFrame:
     rows = _with_tier_scale(_units_with_products(units, products, in_stock_only), products)

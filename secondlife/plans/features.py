@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from secondlife import DEFAULT_AS_OF
 from secondlife.operators import features, grade_history
 from secondlife.schemas import PHONE
+from secondlife.session import work_dir
+from secondlife.sources.sinks import materialize
 from secondlife.sources.tables import ResaleTables
 
 
@@ -15,6 +17,11 @@ def _sold(t: ResaleTables) -> DataFrame:
     return features.sold_units(t.units, t.transactions, t.products)
 
 
+def _sold_once(spark: SparkSession, t: ResaleTables) -> DataFrame:
+    """Sold units as a written table, for jobs that read them more than once."""
+    return materialize(_sold(t), work_dir(spark, "sold-units"), "sold_units")
+
+
 def unit_details(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, in_stock_only: bool = False) -> DataFrame:
     """Units with product attributes and days held at ``as_of``."""
     t = ResaleTables(spark, tables_dir)
@@ -80,17 +87,17 @@ def recent_sales_count(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF
 
 def rolling_grade_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trailing 90-day sales count and mean days in stock at each sale."""
-    return grade_history.rolling_grade_history(_sold(ResaleTables(spark, tables_dir)))
+    return grade_history.rolling_grade_history(_sold_once(spark, ResaleTables(spark, tables_dir)))
 
 
 def lag_grade_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The trailing history as seen just before each sale."""
-    return grade_history.lag_grade_history(_sold(ResaleTables(spark, tables_dir)))
+    return grade_history.lag_grade_history(_sold_once(spark, ResaleTables(spark, tables_dir)))
 
 
 def latest_grade_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest lagged history per product and grade."""
-    return grade_history.latest_grade_history(_sold(ResaleTables(spark, tables_dir)))
+    return grade_history.latest_grade_history(_sold_once(spark, ResaleTables(spark, tables_dir)))
 
 
 def attach_grade_history(spark: SparkSession, tables_dir: str, mode: str = "as_of") -> DataFrame:
@@ -101,7 +108,7 @@ def attach_grade_history(spark: SparkSession, tables_dir: str, mode: str = "as_o
 
 def chronological_split(spark: SparkSession, tables_dir: str, fraction: float = 0.8) -> DataFrame:
     """Earliest 80% of labelled sales train, the rest test."""
-    split = features.chronological_split(_sold(ResaleTables(spark, tables_dir)), fraction)
+    split = features.chronological_split(_sold_once(spark, ResaleTables(spark, tables_dir)), fraction)
     return split.select("position", "unit_id", "transaction_id", "transaction_date", "split")
 
 

@@ -6,12 +6,15 @@ a fresh folder under the session's checkpoint folder); the inputs are never modi
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from secondlife import DEFAULT_AS_OF, schemas
 from secondlife.operators import ledger
 from secondlife.session import work_dir
+from secondlife.sources import fs
 from secondlife.sources.sinks import materialize, write_table
 from secondlife.sources.tables import ResaleTables
 
@@ -90,84 +93,49 @@ def renumber_baskets(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return mapping.select("transaction_id", "first_date", "new_transaction_id")
 
 
-class SimulatedStop(RuntimeError):
-    """Raised to stop a restartable job between or inside steps (used to test resumption)."""
+def _committed(spark: SparkSession, out: str) -> dict[str, str]:
+    """The committed steps, each with the folder of the attempt that counts."""
+    return {step: f"{out}/attempts/{step}-{attempt}"
+            for step, attempt in (name.split("=") for name in fs.names(spark, f"{out}/commits"))}
 
 
-def checkout_restart_after_stop(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
-                                out_dir: str | None = None, stop_after_steps: int | None = None,
-                                stop_inside_step: bool = False) -> DataFrame:
-    """Apply a cart batch in one commit per submission day, resumable after a stop.
+def _commit(rows: DataFrame, out: str, step: str) -> None:
+    """Write ``rows`` to a folder of their own; they count once the marker that names it exists."""
+    attempt = uuid.uuid4().hex
+    rows.write.parquet(f"{out}/attempts/{step}-{attempt}")
+    fs.touch(rows.sparkSession, f"{out}/commits/{step}={attempt}")
 
-    The whole batch is planned first (acceptance and basket ids in cart_id order over
-    the batch) and stored once.  Each day's sale lines are written to a staging folder,
-    moved into place, and only then recorded by a commit marker; a restart skips
-    committed days and rewrites uncommitted ones, so partial steps stay invisible.
-    When every day is committed the final tables are written and a finish marker makes
-    later runs no-ops.  Pass the same ``out_dir`` to resume."""
-    import uuid
 
-    from secondlife.sources import fs
+def checkout_in_steps(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
+    """Apply a cart batch in one commit per submission day, resumable after a stop.
 
+    The whole batch is planned first (acceptance and basket ids in cart_id order over
+    the batch) and stored once.  A restart skips committed days and writes the others
+    anew; what a stopped attempt left behind is never read.  When every day is committed
+    the final tables are written, and later runs change nothing.  Pass the same
+    ``out_dir`` to resume."""
     t = ResaleTables(spark, tables_dir)
     out = out_dir or work_dir(spark, "checkout-steps")
-    finished = f"{out}/_FINISHED"
-    plan_path = f"{out}/plan/cart_report.parquet"
-    if fs.exists(spark, finished):
-        return spark.read.parquet(plan_path).select(*REPORT_COLUMNS)
-
-    if not fs.exists(spark, f"{out}/plan/_COMMITTED"):
-        staging = f"{out}/_staging/plan-{uuid.uuid4().hex}"
-        report = ledger.cart_report(t.carts, t.units, t.transactions).withColumn(
-            "step", F.to_date("submitted_at"))
-        report.write.mode("overwrite").parquet(staging)
-        fs.delete_own(spark, plan_path)
-        fs.rename(spark, staging, plan_path)
-        fs.touch(spark, f"{out}/plan/_COMMITTED")
-    plan = spark.read.parquet(plan_path)
+    if "plan" not in _committed(spark, out):
+        day = F.coalesce(F.to_date("submitted_at").cast("string"), F.lit("undated"))
+        _commit(ledger.cart_report(t.carts, t.units, t.transactions).withColumn("step", day), out, "plan")
+    done = _committed(spark, out)
+    plan = spark.read.parquet(done["plan"])
+    if "final" in done:
+        return plan.select(*REPORT_COLUMNS)
 
     # One commit per submission day; the list of days is small and ordered on the driver.
     steps = [r["step"] for r in plan.select("step").distinct().orderBy("step").collect()]
-    done = 0
     for step in steps:
-        marker = f"{out}/commits/{step.isoformat()}"
-        if fs.exists(spark, marker):
-            continue
-        if stop_after_steps is not None and done >= stop_after_steps:
-            raise SimulatedStop(f"stopped before step {step}")
-        step_plan = plan.filter(F.col("step") == F.lit(step))
-        staging = f"{out}/_staging/{step.isoformat()}-{uuid.uuid4().hex}"
-        ledger.cart_lines(step_plan, as_of).write.mode("overwrite").parquet(staging)
-        if stop_inside_step:
-            raise SimulatedStop(f"stopped inside step {step}")
-        target = f"{out}/lines/step={step.isoformat()}"
-        fs.delete_own(spark, target)
-        fs.rename(spark, staging, target)
-        fs.touch(spark, marker)
-        done += 1
-
-    committed = spark.read.parquet(f"{out}/lines")
-    lines = committed.drop("step")
-    final = f"{out}/final"
-    write_checkout_state(t, plan.drop("step"), lines, final)
-    fs.touch(spark, finished)
+        if step not in done:
+            _commit(ledger.cart_lines(plan.filter(F.col("step") == step), as_of), out, step)
+    done = _committed(spark, out)
+    lines = spark.read.parquet(*[done[s] for s in steps]) if steps else ledger.cart_lines(plan, as_of)
+    write_checkout_state(t, plan.drop("step"), lines, f"{out}/final")
+    fs.touch(spark, f"{out}/commits/final=written")
     return plan.select(*REPORT_COLUMNS)
 
 
-def checkout_restart_demo(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Run the stepwise checkout, stop it inside its second step, then resume it."""
-    out = work_dir(spark, "checkout-steps")
-    try:
-        checkout_restart_after_stop(spark, tables_dir, as_of, out, stop_after_steps=1)
-    except SimulatedStop:
-        pass
-    try:
-        checkout_restart_after_stop(spark, tables_dir, as_of, out, stop_inside_step=True)
-    except SimulatedStop:
-        pass
-    return checkout_restart_after_stop(spark, tables_dir, as_of, out)
-
-
 # Reference SQL (DuckDB dialect) for the batch changes; as-of date 2026-12-31.
 
 INTAKE_DECISIONS_SQL = """

@@ -30,7 +30,7 @@ def _cents(c):
 def fit_buy_price(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit buy-price quantiles on the 80% split, save, and score the 20% test units."""
     t = ResaleTables(spark, tables_dir)
-    rows = buy_rows(t).cache()
+    rows = buy_rows(t)
     model = fit_quantile_model(rows.filter(F.col("split") == "train"), "acquisition_price", "unit_id")
     model.save(f"{out_dir or work_dir(spark, 'models')}/buy_price")
     scored = model.predict(rows.filter(F.col("split") == "test"))
@@ -41,7 +41,7 @@ def fit_buy_price(spark: SparkSession, tables_dir: str, out_dir: str | None = No
 def fit_sell_price(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit sell-price quantiles on the earliest 80% of sales, save, score the rest."""
     t = ResaleTables(spark, tables_dir)
-    labelled = labelled_sales(t).cache()
+    labelled = labelled_sales(t)
     model = fit_sell_model(t, labelled.filter(F.col("split") == "train"))
     model.save(f"{out_dir or work_dir(spark, 'models')}/sell_price")
     scored = model.predict(sell_rows(t, labelled.filter(F.col("split") == "test")))
@@ -54,7 +54,7 @@ def fit_velocity(spark: SparkSession, tables_dir: str, algorithm: str = "gbt",
                  out_dir: str | None = None) -> DataFrame:
     """Fit days-in-stock on the earliest 80% of sales, save, score the rest."""
     t = ResaleTables(spark, tables_dir)
-    labelled = labelled_sales(t).cache()
+    labelled = labelled_sales(t)
     model = fit_velocity_model(velocity_training_rows(t, labelled.filter(F.col("split") == "train"), labelled),
                                algorithm)
     model.save(f"{out_dir or work_dir(spark, 'models')}/velocity")
@@ -72,7 +72,7 @@ def _velocity_for_units(t: ResaleTables, model: VelocityModel, units: DataFrame)
 
 def _trained_velocity(spark: SparkSession, t: ResaleTables) -> VelocityModel:
     """Fit on the training split, save, and return the reloaded model."""
-    labelled = labelled_sales(t).cache()
+    labelled = labelled_sales(t)
     model = fit_velocity_model(velocity_training_rows(t, labelled.filter(F.col("split") == "train"), labelled))
     path = f"{work_dir(spark, 'models')}/velocity"
     model.save(path)
@@ -107,7 +107,7 @@ def _sell_inputs_at(rows: DataFrame, t: ResaleTables, as_of, demand: DataFrame |
 def price_inventory_units(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Three selling prices for every unit from the saved sell-price model."""
     t = ResaleTables(spark, tables_dir)
-    labelled = labelled_sales(t).cache()
+    labelled = labelled_sales(t)
     model = fit_sell_model(t, labelled.filter(F.col("split") == "train"))
     path = f"{work_dir(spark, 'models')}/sell_price"
     model.save(path)
@@ -221,22 +221,19 @@ def evaluate_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     buy = buy_rows(t)
     buy_scored = models.buy.predict(buy.filter(F.col("split") == "test"))
     buy_mae = evaluation.mean_absolute_error(buy_scored, "acquisition_price", "q_median")
-    labelled = labelled_sales(t).cache()
+    labelled = labelled_sales(t)
     test = labelled.filter(F.col("split") == "test")
     sell_scored = models.sell.predict(sell_rows(t, test))
     sell_mae = evaluation.mean_absolute_error(sell_scored, "final_sale_price", "q_median")
     vel_scored = models.velocity.predict(velocity_training_rows(t, test, labelled))
     vel_mae = evaluation.mean_absolute_error(vel_scored, "days_in_stock", "predicted_days")
-    train_median = fo.median_days_in_stock(labelled.filter(F.col("split") == "train"))
-    classed = (vel_scored.select("position", "unit_id", "transaction_id", "predicted_days")
-               .join(labelled.select("position"), "position")
-               .crossJoin(F.broadcast(train_median))
+    medians = (fo.median_days_in_stock(labelled).withColumnRenamed("median_days", "all_median")
+               .crossJoin(fo.median_days_in_stock(labelled.filter(F.col("split") == "train"))))
+    classed = (vel_scored.select("days_in_stock", "predicted_days").crossJoin(F.broadcast(medians))
                .withColumn("predicted", F.when(F.col("predicted_days") > F.col("median_days"), "Aging Inventory")
-                           .otherwise("Prime Inventory")))
-    truth_labels = fo.label_movers(labelled.select(*fo.SOLD_UNIT_COLUMNS)).select(
-        "unit_id", "transaction_id", "mover_category").dropDuplicates(["unit_id", "transaction_id"])
-    report = evaluation.classification_report(classed.join(truth_labels, ["unit_id", "transaction_id"]),
-                                              "mover_category", "predicted")
+                           .otherwise("Prime Inventory"))
+               .withColumn("mover_category", labels.mover_category(F.col("days_in_stock"), F.col("all_median"))))
+    report = evaluation.classification_report(classed, "mover_category", "predicted")
     edges = catalog.build_compatibility(t.products)
     pop = recommend.accessory_popularity(t.transactions, t.products)
     co = recommend.co_purchase_counts(t.transactions, t.products)
@@ -271,7 +268,7 @@ def persist_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     fitted.save(path)
     loaded = TrainedModels.load(spark, path)
     units = buy_rows(t).filter(F.col("split") == "test")
-    labelled = labelled_sales(t).cache()
+    labelled = labelled_sales(t)
     test = labelled.filter(F.col("split") == "test")
     checks = []
     for name, a, b, rows, key, col in (
@@ -321,7 +318,7 @@ def tune_velocity(spark: SparkSession, tables_dir: str, algorithm: str = "gbt",
     from secondlife.models.tuning import tune
 
     t = ResaleTables(spark, tables_dir)
-    labelled = labelled_sales(t).cache()
+    labelled = labelled_sales(t)
     train = velocity_training_rows(t, labelled.filter(F.col("split") == "train"), labelled)
     table, model = tune(train, algorithm, n_iter, seed)
     model.save(f"{work_dir(spark, 'models')}/velocity_tuned")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from secondlife import DEFAULT_AS_OF
 from secondlife.functions import dates
 from secondlife.operators import valuation
-from secondlife.schemas import IN_STOCK, PHONE
+from secondlife.schemas import PHONE
 from secondlife.session import work_dir
 from secondlife.sources.sinks import materialize
 from secondlife.sources.tables import ResaleTables
@@ -49,14 +49,7 @@ def velocity_label(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) ->
 def profit_targets(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, desired_profit=0) -> DataFrame:
     """Buying targets and market alert with rule-based stand-in selling prices."""
     t = ResaleTables(spark, tables_dir)
-    in_stock = t.units.filter(F.col("status") == IN_STOCK)
-    book = valuation.depreciated_value(in_stock, t.products, as_of)
-    md = (valuation.markdown_prices(in_stock, t.products, as_of).filter(F.col("item_type") == "unit")
-          .select(F.col("item_id").alias("unit_id"), F.col("price").alias("sell_median")))
-    prices = (in_stock.join(t.products.select("product_id", "original_msrp"), "product_id")
-              .join(book, "unit_id").join(md, "unit_id")
-              .select("unit_id", F.col("book_value").alias("sell_low"), "sell_median",
-                      F.col("original_msrp").alias("sell_high"), F.col("acquisition_price").alias("buy_median")))
+    prices = valuation.rule_based_prices(t.units, t.products, as_of)
     return valuation.profit_targets(prices, desired_profit)
 
 

@@ -32,8 +32,7 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(fs.rename(s, d))
 
 
-def delete_own(spark: SparkSession, path: str) -> None:
-    """Remove a folder this run created itself (stale staging output)."""
+def names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries of a folder; none if it does not exist."""
     fs, p = _fs_and_path(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
+    return [entry.getPath().getName() for entry in fs.listStatus(p)] if fs.exists(p) else []

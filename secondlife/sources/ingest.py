@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from secondlife import schemas
-from secondlife.sources.sinks import write_table
+from secondlife.sources.sinks import materialize, write_table
 from secondlife.sources.tables import table_path
 
 BASE_TABLES = ["stores", "products", "inventory_units", "transactions", "accessory_inventory"]
@@ -60,16 +60,17 @@ def ingest_tables(spark: SparkSession, raw_dir: str, out_dir: str) -> DataFrame:
     raw = {n: read_declared(spark, raw_dir, n) for n in BASE_TABLES}
     counts = []
     for name in BASE_TABLES:
-        checked = _reasons(raw[name], name, raw)
+        checked = materialize(_reasons(raw[name], name, raw), f"{out_dir}/checked", name)
         clean = checked.filter(F.size("reasons") == 0).select(*schemas.TABLES[name].fieldNames())
         bad = checked.filter(F.size("reasons") > 0)
         clean_path = write_table(clean, out_dir, name)
         bad_path = write_table(bad, f"{out_dir}/quarantine", name)
-        # Counts come from the written files, so they describe exactly what was stored.
+        # Rows read are counted on the raw table, the others on the written files: a lost row shows.
+        read = raw[name].agg(F.count(F.lit(1)).alias("r"))
         written = spark.read.parquet(clean_path).agg(F.count(F.lit(1)).alias("w"))
         quarantined = spark.read.parquet(bad_path).agg(F.count(F.lit(1)).alias("q"))
-        counts.append(written.crossJoin(quarantined).select(
-            F.lit(name).alias("table_name"), (F.col("w") + F.col("q")).alias("rows_read"),
+        counts.append(read.crossJoin(written).crossJoin(quarantined).select(
+            F.lit(name).alias("table_name"), F.col("r").alias("rows_read"),
             F.col("w").alias("rows_written"), F.col("q").alias("rows_quarantined")))
     result = counts[0]
     for c in counts[1:]:

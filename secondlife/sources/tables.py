@@ -20,18 +20,11 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Full scan of a named table with its declared schema; a missing table raises."""
+    """Full scan of a named table with its declared schema; a missing table or column raises."""
     schema = schemas.TABLES[name]
     df = spark.read.parquet(table_path(base_dir, name))
     # Cast to the declared types so a writer's drift (int vs bigint) cannot leak in.
-    cols = []
-    have = set(df.columns)
-    for field in schema.fields:
-        if field.name in have:
-            cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
-        else:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-    return df.select(*cols)
+    return df.select(*[F.col(field.name).cast(field.dataType).alias(field.name) for field in schema.fields])
 
 
 def read_query(spark: SparkSession, base_dir: str, sql: str, tables: list[str],

@@ -23,7 +23,7 @@ ANSWER_SCHEMA = T.StructType([
 
 
 def run_appraisal_stream(spark: SparkSession, source_dir: str, tables_dir: str, models_path: str, state_dir: str,
-                         as_of=DEFAULT_AS_OF, files_per_batch: int = 1) -> None:
+                         as_of=DEFAULT_AS_OF, files_per_batch: int | None = None) -> None:
     t = ResaleTables(spark, tables_dir)
     models = TrainedModels.load(spark, models_path)
     lookups = appraisal_lookups(t, as_of, f"{state_dir}/lookups")

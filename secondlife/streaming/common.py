@@ -33,15 +33,6 @@ def write_epoch(df: DataFrame, state_dir: str, part: str, batch_id: int) -> None
     df.write.mode("overwrite").parquet(epoch_path(state_dir, part, batch_id))
 
 
-def earlier_epochs(spark: SparkSession, state_dir: str, part: str, batch_id: int, schema: StructType) -> DataFrame:
-    """Outputs of the batches before ``batch_id`` (empty before the first)."""
-    path = f"{state_dir}/{part}"
-    if not fs.exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return (spark.read.schema(with_batch_id(schema)).parquet(path)
-            .filter(F.col("batch_id") < batch_id).drop("batch_id"))
-
-
 def all_epochs(spark: SparkSession, state_dir: str, part: str, schema: StructType) -> DataFrame:
     path = f"{state_dir}/{part}"
     if not fs.exists(spark, path):
@@ -51,8 +42,17 @@ def all_epochs(spark: SparkSession, state_dir: str, part: str, schema: StructTyp
 
 def run_until_caught_up(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
                         output_mode: str = "append") -> None:
-    """Process everything available now, resuming from the checkpoint, then stop."""
-    query = (stream.writeStream.outputMode(output_mode).foreachBatch(handler)
+    """Process everything available now, resuming from the checkpoint, then stop.
+
+    A batch is kept while ``handler`` works on it, so its source and state are read once."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            handler(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    query = (stream.writeStream.outputMode(output_mode).foreachBatch(handle)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 
@@ -66,7 +66,9 @@ def write_high_water_mark(spark: SparkSession, state_dir: str, batch_id: int, va
 
 
 def high_water_mark_before(spark: SparkSession, state_dir: str, batch_id: int, start: int) -> DataFrame:
-    """One-row table (``_max``): the largest id handed out before ``batch_id``, or
-    ``start``; reads only the one-row marks, never earlier outputs."""
-    earlier = earlier_epochs(spark, state_dir, "hwm", batch_id, HWM_SCHEMA)
-    return earlier.agg(F.greatest(F.coalesce(F.max("hwm"), F.lit(start)), F.lit(start)).cast("bigint").alias("_max"))
+    """One-row table (``_max``): the largest id handed out before ``batch_id``, or ``start``.
+
+    Every batch leaves a mark that covers the ones before it, so only the last is read."""
+    last = epoch_path(state_dir, "hwm", batch_id - 1)
+    marks = spark.read.schema(HWM_SCHEMA).parquet(last) if batch_id else spark.createDataFrame([], HWM_SCHEMA)
+    return marks.agg(F.greatest(F.coalesce(F.max("hwm"), F.lit(start)), F.lit(start)).cast("bigint").alias("_max"))

@@ -19,7 +19,7 @@ UPDATE_SCHEMA = T.StructType([
     T.StructField("lines", T.LongType()), T.StructField("revenue", T.DecimalType(22, 2))])
 
 
-def run_daily_sales_stream(spark: SparkSession, source_dir: str, state_dir: str, files_per_batch: int = 1) -> None:
+def run_daily_sales_stream(spark: SparkSession, source_dir: str, state_dir: str, files_per_batch: int | None = None) -> None:
     lines = file_stream(spark, source_dir, schemas.TRANSACTIONS, files_per_batch)
     agg = (lines.groupBy("product_id", "transaction_date")
            .agg(F.count(F.lit(1)).alias("lines"), F.sum("final_sale_price").alias("revenue")))

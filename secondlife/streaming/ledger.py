@@ -37,7 +37,7 @@ TAKEN_SCHEMA = T.StructType([T.StructField("store_id", T.LongType()), T.StructFi
 
 
 def run_intake_stream(spark: SparkSession, source_dir: str, tables_dir: str, state_dir: str,
-                      as_of=DEFAULT_AS_OF, files_per_batch: int = 1) -> None:
+                      as_of=DEFAULT_AS_OF, files_per_batch: int | None = None) -> None:
     t = ResaleTables(spark, tables_dir)
     base_max = t.units.agg(F.coalesce(F.max("unit_id"), F.lit(0))).first()[0]
     requests = file_stream(spark, source_dir, schemas.INTAKE_REQUESTS, files_per_batch).dropDuplicates(["request_id"])
@@ -63,7 +63,7 @@ def added_units(spark: SparkSession, state_dir: str) -> DataFrame:
 
 
 def run_checkout_stream(spark: SparkSession, source_dir: str, tables_dir: str, state_dir: str,
-                        as_of=DEFAULT_AS_OF, files_per_batch: int = 1) -> None:
+                        as_of=DEFAULT_AS_OF, files_per_batch: int | None = None) -> None:
     t = ResaleTables(spark, tables_dir)
     base_max = t.transactions.agg(F.coalesce(F.max("transaction_id"), F.lit(0))).first()[0]
     carts = file_stream(spark, source_dir, schemas.CARTS, files_per_batch).dropDuplicates(["cart_id"])

@@ -18,19 +18,32 @@ def _same(a, b):
     return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-def test_restarted_checkout_equals_uninterrupted(spark, small_tables_dir):
+def _fails_after(calls, function):
+    """``function``, which stops the job when called once more than ``calls`` times."""
+    left = iter(range(calls))
+
+    def call(*args):
+        if next(left, None) is None:
+            raise InterruptedError
+        return function(*args)
+    return call
+
+
+def test_restarted_checkout_equals_uninterrupted(spark, small_tables_dir, monkeypatch):
     once = work_dir(spark, "t-once")
     whole = ledger.checkout_carts(spark, small_tables_dir, out_dir=once)
     steps = work_dir(spark, "t-steps")
-    with pytest.raises(ledger.SimulatedStop):
-        ledger.checkout_restart_after_stop(spark, small_tables_dir, out_dir=steps, stop_after_steps=2)
-    with pytest.raises(ledger.SimulatedStop):
-        ledger.checkout_restart_after_stop(spark, small_tables_dir, out_dir=steps, stop_inside_step=True)
-    report = ledger.checkout_restart_after_stop(spark, small_tables_dir, out_dir=steps)
+    # Stopped once after the second day's lines are written but not committed, once before anything is.
+    for markers in (2, 0):
+        with monkeypatch.context() as patch:
+            patch.setattr(ledger.fs, "touch", _fails_after(markers, ledger.fs.touch))
+            with pytest.raises(InterruptedError):
+                ledger.checkout_in_steps(spark, small_tables_dir, out_dir=steps)
+    report = ledger.checkout_in_steps(spark, small_tables_dir, out_dir=steps)
     assert _same(report, whole)
     for name in ("transactions", "inventory_units", "accessory_inventory"):
         assert _same(spark.read.parquet(f"{steps}/final/{name}.parquet"), spark.read.parquet(f"{once}/{name}.parquet"))
-    again = ledger.checkout_restart_after_stop(spark, small_tables_dir, out_dir=steps)
+    again = ledger.checkout_in_steps(spark, small_tables_dir, out_dir=steps)
     assert _same(again, whole)
 
 
@@ -69,9 +82,9 @@ def test_daily_sales_stream_matches_batch_after_restart(spark, small_tables_dir)
     state = work_dir(spark, "t-state")
     # Each slice lands in its own sub-folder; the stream reads them with a glob.
     _drop_files(spark, lines, source, 4, 0, 2)
-    daily_sales.run_daily_sales_stream(spark, f"{source}/*", state)
+    daily_sales.run_daily_sales_stream(spark, f"{source}/*", state, files_per_batch=1)
     _drop_files(spark, lines, source, 4, 2, 4)
-    daily_sales.run_daily_sales_stream(spark, f"{source}/*", state)
+    daily_sales.run_daily_sales_stream(spark, f"{source}/*", state, files_per_batch=1)
     got = daily_sales.current_daily_sales(spark, state)
     want = (t.transactions.groupBy("product_id", "transaction_date")
             .agg(F.count(F.lit(1)).alias("lines"), F.sum("final_sale_price").alias("revenue")))
@@ -84,9 +97,9 @@ def test_intake_stream_matches_batch_rules(spark, small_tables_dir):
     source = work_dir(spark, "t-src")
     state = work_dir(spark, "t-state")
     _drop_files(spark, reqs, source, 3, 0, 1)
-    stream_ledger.run_intake_stream(spark, f"{source}/*", small_tables_dir, state)
+    stream_ledger.run_intake_stream(spark, f"{source}/*", small_tables_dir, state, files_per_batch=1)
     _drop_files(spark, reqs, source, 3, 1, 3)
-    stream_ledger.run_intake_stream(spark, f"{source}/*", small_tables_dir, state)
+    stream_ledger.run_intake_stream(spark, f"{source}/*", small_tables_dir, state, files_per_batch=1)
     got = stream_ledger.intake_stream_result(spark, state)
     batch = ledger.intake_units(spark, small_tables_dir)
     assert _same(got.select("request_id", "product_id", "error"), batch.select("request_id", "product_id", "error"))
@@ -197,9 +210,9 @@ def test_checkout_stream_final_state_matches_batch(spark, small_tables_dir):
     source = work_dir(spark, "t-src")
     state = work_dir(spark, "t-state")
     _drop_files(spark, carts, source, 3, 0, 1)
-    stream_ledger.run_checkout_stream(spark, f"{source}/*", small_tables_dir, state)
+    stream_ledger.run_checkout_stream(spark, f"{source}/*", small_tables_dir, state, files_per_batch=1)
     _drop_files(spark, carts, source, 3, 1, 3)
-    stream_ledger.run_checkout_stream(spark, f"{source}/*", small_tables_dir, state)
+    stream_ledger.run_checkout_stream(spark, f"{source}/*", small_tables_dir, state, files_per_batch=1)
     got = stream_ledger.checkout_stream_result(spark, state)
     out = work_dir(spark, "t-batch")
     batch = ledger.checkout_carts(spark, small_tables_dir, out_dir=out)
@@ -227,9 +240,9 @@ def test_streamed_appraisals_equal_batch_with_same_models(spark, small_tables_di
     source = work_dir(spark, "t-src")
     state = work_dir(spark, "t-state")
     _drop_files(spark, reqs, source, 2, 0, 1)
-    appraisals.run_appraisal_stream(spark, f"{source}/*", small_tables_dir, path, state)
+    appraisals.run_appraisal_stream(spark, f"{source}/*", small_tables_dir, path, state, files_per_batch=1)
     _drop_files(spark, reqs, source, 2, 1, 2)
-    appraisals.run_appraisal_stream(spark, f"{source}/*", small_tables_dir, path, state)
+    appraisals.run_appraisal_stream(spark, f"{source}/*", small_tables_dir, path, state, files_per_batch=1)
     got = appraisals.appraisal_stream_result(spark, state)
     assert got.count() == t.appraisal_requests.select("request_id").distinct().count()
     assert _same(got, batch)
