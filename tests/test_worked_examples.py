@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from secondlife.functions import dates, labels, names, policy
+from secondlife.models.features import CATEGORICAL, NUMERIC, encode_long
 from secondlife.operators import catalog, demand, evaluation, features, grade_history, history, ledger, recommend, valuation
+from secondlife.plans.quality import top_impacts
 from tests.rows import accessory, day, phone, table
 
 
@@ -265,3 +267,44 @@ def test_hit_rate_leaves_out_unrecommended(spark):
     top = spark.createDataFrame([(1, 1, 10, 1.0)], "phone_product_id long, rank int, accessory_product_id long, score double")
     row = recommend.recommender_hit_rate(baskets, products, top).collect()[0]
     assert (row["baskets_evaluated"], row["hits"], row["hit_rate"]) == (2, 1, 50.0)
+
+
+@pytest.mark.parametrize("wanted, found", [
+    ({}, [1, 2, 3, 4]), ({"start_date": "2025-01-02"}, [2, 3, 4]), ({"end_date": "2025-01-02"}, [1, 2]),
+    ({"model_name": "P1"}, [1, 3]), ({"grade": "A"}, [1, 2]), ({"store_id": 7}, [2, 3]),
+    ({"start_date": "2025-01-02", "end_date": "2025-01-03", "store_id": 7, "grade": "A"}, [2])])
+def test_history_filters(spark, wanted, found):
+    rows = spark.createDataFrame([(1, day(0), "P1", "A", 5), (2, day(1), "P2", "A", 7), (3, day(2), "P1", "B", 7),
+                                  (4, day(3), "p1", None, None)],
+                                 "id int, transaction_date date, model_name string, grade string, store_id long")
+    assert sorted(r["id"] for r in history.filter_history(rows, **wanted).collect()) == found
+
+
+def test_text_dates_are_parsed_or_null(spark):
+    rows = spark.createDataFrame([("2025-01-02", "x", "2025-02-30"), ("n/a", "y", None), ("2024-02-29", "2024-01-01", "")],
+                                 "transaction_date string, note string, release_date string")
+    got = [tuple(r) for r in dates.coerce_dates(rows).collect()]
+    assert got == [(day(1), "x", None), (None, "y", None), (dt.date(2024, 2, 29), "2024-01-01", None)]
+
+
+def test_encoding_has_a_slot_per_fitted_category(spark):
+    def features(unit, grade, storage):
+        return (unit, *[grade if c == "grade" else "NULL" for c in CATEGORICAL],
+                *[storage if c == "storage_gb" else 0.0 for c in NUMERIC])
+    schema = ", ".join(["unit_id long", *[f"cat_{c} string" for c in CATEGORICAL], *[f"num_{c} double" for c in NUMERIC]])
+    fitted = spark.createDataFrame([features(1, "A", 64.0)], schema)
+    rows = spark.createDataFrame([features(1, "A", 64.0), features(2, "B", 0.0)], schema)
+    nulls = {f"{c}=NULL" for c in CATEGORICAL if c != "grade"}
+
+    def encoded(**other):
+        return {(r["unit_id"], r["feature"]): r["value"] for r in encode_long(rows, **other).collect()}
+    want = {(u, n): 1.0 for u in (1, 2) for n in nulls} | {(1, "grade=A"): 1.0, (1, "storage_gb"): 64.0}
+    assert encoded(fit_rows=fitted) == want
+    assert encoded() == want | {(2, "grade=B"): 1.0}
+
+
+def test_largest_impacts_by_size_then_name(spark):
+    rows = spark.createDataFrame([(1, "b_x", -3.0), (1, "a", 3.0), (1, "zero", 0.0), (1, "c", 5.125), (1, "d", 1.0)],
+                                 "unit_id long, feature string, value double")
+    got = [(r["rank"], r["feature_name"], r["impact"]) for r in top_impacts(rows, 3).orderBy("rank").collect()]
+    assert got == [(1, "c", 5.13), (2, "a", 3.0), (3, "b x", -3.0)]
