@@ -110,7 +110,12 @@ def fit_chain(labelled: DataFrame, categories: list[str], folds: int = 4, sample
     fitted on about ``sample_rows`` rows, picked by a hash of their id.  Without rows every
     text gets the probability one half.
     """
-    known = labelled.select("doc_id", *(F.col(c).cast("double").alias(f"label_{n}") for n, c in enumerate(categories)), "text").dropna()
+    known = labelled.select("doc_id", *(F.col(c).cast("double").alias(f"label_{n}") for n, c in enumerate(categories)), "text")
+    # One condition for each column: Spark then checks texts before a join that made the rows, and counting moves no text.
+    for column in known.columns:
+        known = known.filter(F.col(column).isNotNull())
+        if column.startswith("label_"):
+            known = known.filter(~F.isnan(column))
     share = min(1.0, sample_rows / max(1, known.drop("text").count()))
     picked = known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
 
