@@ -5,7 +5,8 @@ samples it: every shingle sends arrivals at a rate of its weight, each to a rand
 a slot keeps its first arrival; sampling ends early, once no later arrival can win a slot.
 Two texts agree in a slot with a probability that equals their probability Jaccard
 similarity.  Texts that agree in a band of slots are candidates, and candidates are verified
-with the exact similarity.
+with the exact similarity.  First, everyone in a band is compared with its most central text,
+which joins most copies at little cost; then all pairs that are still in different classes.
 """
 
 from __future__ import annotations
@@ -26,6 +27,9 @@ SHINGLE_WORDS, SIMILARITY = 5, 0.8
 #: 25 bands of 4 slots miss two texts of similarity 0.8 twice in a million times.
 BANDS, BAND_SLOTS = 25, 4
 _TEXTS_AT_ONCE = 256
+#: Texts of a band that are compared with as many others at a time, so that a large band is shared by many tasks.
+BLOCK_TEXTS = 256
+_KEYS_AT_ONCE = 4096
 
 
 def shingles(text: str | None) -> np.ndarray:
@@ -88,12 +92,11 @@ def _sketches(texts: list[str | None]) -> list[list]:
     return [contents, bands]
 
 
-def _candidates(texts: DataFrame) -> DataFrame:
-    """Pairs to compare from ``id, bands``: in each group that agrees in a band, everyone with the group's most central text.
+def _band_members(texts: DataFrame) -> DataFrame:
+    """``id, band, center`` from ``id, bands``: everyone in a band that several texts share, but its most central text, which is ``center``.
 
     The most central text is the one with the most companions over all bands.  A group of
-    copies gathers around its original, so comparing with it finds the links that matter,
-    and pairs grow with the texts, not with the square of a group.
+    copies gathers around its original, so comparing with it finds most links.
     """
     agreeing = texts.select("id", F.explode("bands").alias("band"))
     sizes = agreeing.groupBy("band").agg(F.count("*").alias("size")).filter("size > 1")
@@ -101,16 +104,19 @@ def _candidates(texts: DataFrame) -> DataFrame:
     companions = agreeing.groupBy("id").agg(F.sum("size").alias("companions"))
     central = (agreeing.join(companions, "id").groupBy("band")
                .agg(F.max(F.struct("companions", (-F.col("id")).alias("id")))["id"].alias("minus")).select("band", (-F.col("minus")).alias("center")))
-    return agreeing.join(central, "band").filter("id <> center").select("id", "center").distinct()
+    return written(agreeing.join(central, "band").filter("id <> center").select("id", "band", "center"), "members")
 
 
-def _similar(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (``id, center``) whose texts have at least the given exact similarity, as ``a, b``."""
+def _hashed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """``id, shingles`` of the texts in ``pairs`` (``id, center``)."""
     needed = broadcast_if_small(pairs.select("id").union(pairs.select("center")).distinct())
     texts = docs.select(F.col("doc_id").alias("id"), "text").join(needed, "id", "left_semi")
-    hashed = written(add_text_columns(texts, [T.StructField("shingles", T.BinaryType())],
-                                      lambda found: [[shingles(text).tobytes() for text in found]]).drop("text"), "shingles")
+    return written(add_text_columns(texts, [T.StructField("shingles", T.BinaryType())],
+                                    lambda found: [[shingles(text).tobytes() for text in found]]).drop("text"), "shingles")
+
 
+def _similar(pairs: DataFrame, hashed: DataFrame, similarity: float) -> DataFrame:
+    """The pairs (``id, center``) whose texts have at least the given exact similarity, as ``a, b``."""
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             alike = [probability_jaccard(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)) >= similarity
@@ -121,7 +127,78 @@ def _similar(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
     return pairs.join(hashed, "id").join(others, "center").mapInPandas(compare, "a long, b long")
 
 
-def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+def _common_shingles(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many shingles, repeats included, each text of ``left`` has in common with each of ``right``."""
+    def numbered(sets: list[np.ndarray]) -> list[np.ndarray]:  # the n-th repeat of a shingle is a key of its own
+        return [mixed(s + (np.arange(len(s)) - np.searchsorted(s, s)).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) for s in sets]
+
+    def holds(sets: list[np.ndarray], keys: np.ndarray) -> np.ndarray:
+        table = np.zeros((len(sets), len(keys)), np.float32)
+        for row, own in zip(table, sets, strict=True):
+            at = np.minimum(np.searchsorted(keys, own), len(keys) - 1)
+            row[at[keys[at] == own]] = 1
+        return table
+
+    left, right = numbered(left), numbered(right)
+    keys, common = np.intersect1d(np.concatenate(left), np.concatenate(right)), np.zeros((len(left), len(right)))
+    for start in range(0, len(keys), _KEYS_AT_ONCE):
+        some = keys[start:start + _KEYS_AT_ONCE]
+        common += holds(left, some) @ holds(right, some).T
+    return common
+
+
+def linked_classes(left: pd.DataFrame, right: pd.DataFrame, similarity: float) -> list[tuple[int, int]]:
+    """Pairs of classes that a similar pair of texts joins; both tables have ``class_id, shingles``.
+
+    No pair is similar if the shingles in common are too small a share of the shorter text, or,
+    where no shingle repeats, of both together; the others are compared exactly unless their
+    classes are joined already.
+    """
+    sets = [[np.frombuffer(s, np.uint64) for s in side["shingles"]] for side in (left, right)]
+    sizes = [np.array([len(s) for s in side]) for side in sets]
+    plain = [np.array([len(np.unique(s)) == len(s) for s in side]) for side in sets]
+    common = _common_shingles(*sets)
+    together = np.add.outer(*sizes) - common
+    most = common / np.where(np.logical_and.outer(*plain), together, np.minimum.outer(*sizes))
+    classes = [side["class_id"].to_numpy() for side in (left, right)]
+    joined: dict[int, int] = {}
+
+    def root(node: int) -> int:
+        while node in joined:
+            node = joined[node]
+        return node
+
+    links = []
+    for n, m in np.argwhere((most >= similarity - 1e-9) & np.not_equal.outer(*classes)):
+        a, b = root(int(classes[0][n])), root(int(classes[1][m]))
+        if a != b and probability_jaccard(sets[0][n], sets[1][m]) >= similarity:
+            joined[max(a, b)] = min(a, b)
+            links.append((a, b))
+    return links
+
+
+def _links_between_classes(members: DataFrame, classes: DataFrame, hashed: DataFrame, similarity: float, block_texts: int) -> DataFrame:
+    """Links ``a, b`` between classes (``node, component``) from all pairs of ``members`` that share a band but no class.
+
+    The members of a band are dealt into blocks, and every two blocks are compared by one
+    call.  Centers are left out, as everyone in their band was compared with them.
+    """
+    members = members.join(classes, members["id"] == classes["node"], "left").select("id", "band", F.coalesce("component", "id").alias("class_id"))
+    mixed_bands = (members.groupBy("band").agg(F.count("*").alias("size"), F.min("class_id").alias("low"), F.max("class_id").alias("high"))
+                   .filter("low < high").select("band", F.ceil(F.col("size") / block_texts).alias("blocks")))
+    dealt = (members.join(mixed_bands, "band").withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .select("id", "class_id", "band", "block", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second")))
+
+    def compare(texts: pd.DataFrame) -> pd.DataFrame:
+        left, right = texts[texts["block"] == texts["first"]], texts[texts["block"] == texts["second"]]
+        links = linked_classes(left, right, similarity) if len(left) and len(right) else []
+        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+    return dealt.join(hashed, "id").groupBy("band", "first", "second").applyInPandas(compare, "a long, b long")
+
+
+def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, block_texts: int = BLOCK_TEXTS) -> DataFrame:
     """One row per row of ``docs`` (integer ``doc_id``, ``text``): ``doc_id, class_id, n_copies``.
 
     Documents linked by a similarity of at least ``similarity``, directly or through others,
@@ -136,9 +213,14 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     with_words = F.size("bands") > 0
     copies = written(sketches.filter(with_words).groupBy("content").agg(
         F.min("doc_id").alias("id"), F.count("*").alias("n_copies"), F.first("bands").alias("bands")), "copies")
-    pairs = written(_candidates(copies.filter("id is not null")), "pairs")
-    classes = connected_components(_similar(pairs, texts, similarity))
-    named = (copies.join(classes, copies["id"] == classes["node"], "left")
-             .select("content", F.coalesce("component", "id").alias("class_id"), "n_copies"))
+    members = _band_members(copies.filter("id is not null"))
+    pairs = written(members.select("id", "center").distinct(), "pairs")
+    hashed = _hashed(pairs, texts)
+    classes = written(connected_components(_similar(pairs, hashed, similarity)), "classes")
+    merged = (connected_components(_links_between_classes(members, classes, hashed, similarity, block_texts))
+              .select(F.col("node").alias("class_id"), "component"))
+    named = (copies.join(classes.withColumnRenamed("component", "class_id"), copies["id"] == classes["node"], "left")
+             .select("content", F.coalesce("class_id", "id").alias("class_id"), "n_copies").join(merged, "class_id", "left")
+             .select("content", F.coalesce("component", "class_id").alias("class_id"), "n_copies"))
     return (sketches.withColumn("content", F.when(with_words, F.col("content"))).join(named, "content", "left")
             .select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_copies", F.lit(1)).alias("n_copies")))

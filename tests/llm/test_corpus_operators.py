@@ -70,6 +70,16 @@ def test_near_duplicates_equal_brute_force(spark):
     assert found == dict(enumerate(root))
 
 
+def test_near_duplicates_in_a_family_without_its_original(spark):
+    luck, texts, words = random.Random(6), [], prose(300, 200).split()
+    places = {tuple(sorted(luck.sample(range(5, 190, 6), 4))) for _ in range(40)}
+    for changed in sorted(places):  # similarity is 0.81 if two texts differ from the original in the same four places, else below 0.78
+        for _ in range(2):
+            texts.append(" ".join(f"new{len(texts)}" if n in changed else word for n, word in enumerate(words)))
+    found = {r["doc_id"]: r["class_id"] for r in near_duplicate_classes(docs_of(spark, texts), block_texts=20).collect()}
+    assert found == {n: n - n % 2 for n in range(len(texts))}
+
+
 def test_components_of_a_long_path(spark):
     links = spark.createDataFrame([(n, n + 1) for n in range(40)] + [(100, 101), (7, 7)], "a long, b long")
     found = dict(tuple(r) for r in connected_components(links).collect())
