@@ -5,8 +5,9 @@ corpus, rarest first.  A block of text that holds enough of the template must ho
 its first few words (prefix filter), have enough words itself (length filter), and must
 still be able to reach the threshold from where the first common word stands (positional
 filter).  Blocks that pass are compared in full, so no block that meets the threshold is
-missed.  Blocks are lines for templates, and places in the text for phrases, whose words
-must all stand next to each other.
+missed.  Blocks for templates are lines, and windows of twice the template's length over the
+words of the whole text, so that notices may wrap.  Blocks for phrases are places in the
+text, as their words must all stand next to each other.
 """
 
 from __future__ import annotations
@@ -64,10 +65,13 @@ class TemplateIndex:
     def __init__(self, templates: dict[str, str], phrases: dict[str, str], threshold: float, frequency: dict[bytes, int]):
         rarity = lambda word: (frequency.get(word, 0), word)
         self.blocks: dict[bytes, list[tuple[int, list[bytes], int, str]]] = {}
+        self.windows: list[tuple[set[bytes], set[bytes], int, int, str]] = []
         for template, label in templates.items():
             words = sorted(set(text_words(template)), key=rarity)
             needed = max(1, math.ceil(threshold * len(words) - 1e-9))
-            for place, word in enumerate(words[:len(words) - needed + 1]):
+            prefix = words[:len(words) - needed + 1]
+            self.windows.append((set(prefix), set(words), needed, 2 * len(text_words(template)), label))
+            for place, word in enumerate(prefix):
                 self.blocks.setdefault(word, []).append((place, words, needed, label))
         self.places: dict[bytes, list[tuple[int, list[bytes], str]]] = {}
         for phrase, label in phrases.items():
@@ -91,6 +95,29 @@ class TemplateIndex:
                     found[label] = max(found.get(label, 0.0), common / len(words))
         return found
 
+    def best_windows(self, words: list[bytes]) -> dict[str, float]:
+        """Labels whose template some window of ``words`` holds to the threshold, and the largest share held."""
+        found: dict[str, float] = {}
+        everything = set(words)
+        present = self.blocks.keys() & everything
+        for prefix, template, needed, length, label in self.windows:
+            if prefix.isdisjoint(present) or len(template & everything) < needed:
+                continue
+            most, oldest, held = 0, 0, Counter()
+            places = [n for n, word in enumerate(words) if word in template]
+            for n in places:
+                held[words[n]] += 1
+                while places[oldest] <= n - length:
+                    gone = words[places[oldest]]
+                    held[gone] -= 1
+                    if not held[gone]:
+                        del held[gone]
+                    oldest += 1
+                most = max(most, len(held))
+            if most >= needed:
+                found[label] = max(found.get(label, 0.0), most / len(template))
+        return found
+
 
 def scan_licences(docs: DataFrame, phrases: dict[str, str] | None = None, templates: dict[str, str] | None = None,
                   threshold: float = 0.9) -> DataFrame:
@@ -113,6 +140,7 @@ def scan_licences(docs: DataFrame, phrases: dict[str, str] | None = None, templa
             base, held = [], {}
             if not index.prefixes.isdisjoint(words):
                 base = index.phrases_in(words)
+                held = index.best_windows(words)
                 for line in text.splitlines():
                     for label, share in index.best_match(set(text_words(line))).items():
                         held[label] = max(held.get(label, 0.0), share)

@@ -137,6 +137,13 @@ def test_licences(spark):
     assert (found[0]["n_base"], found[0]["first_word"], found[0]["last_word"], found[0]["n_words"]) == (2, 3, 5, 7)
 
 
+def test_licence_notices_that_wrap(spark):
+    texts = [prose(31, 30) + "\nThis Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy\n" + prose(32, 30),
+             "Licensed under\nCC BY-SA\n4.0", "Licensed under CC " + prose(33, 40) + "\nBY-SA 4.0"]
+    found = scan_licences(docs_of(spark, texts)).orderBy("doc_id").collect()
+    assert [r["labels"] for r in found] == ["mpl", "cc-by-sa", ""]
+
+
 def test_tokens_equal_the_tokenizers_library(spark):
     reference = pytest.importorskip("tokenizers").Tokenizer.from_file(path := os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     texts = [*ODD, "Hello WORLD's 123 <|endoftext|> aaaaaaa", "ΟΔΥΣΣΕΥΣ é́ !!!??", "\x1ca\x85b"]
