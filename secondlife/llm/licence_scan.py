@@ -27,7 +27,7 @@ from secondlife.llm.texts import add_text_columns
 #: Words: digits, letters a-z and every character beyond ASCII, here in UTF-8.
 WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
-#: Usual one-line notices.
+#: Usual notices, and characteristic passages of the licences themselves.
 TEMPLATES = {
     "released under the mit license": "mit",
     "licensed under the apache license version 2 0": "apache",
@@ -37,6 +37,23 @@ TEMPLATES = {
     "licensed under the gnu lesser general public license": "lgpl",
     "licensed under the bsd 3 clause license": "bsd",
     "subject to the terms of the mozilla public license v 2 0": "mpl",
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+    "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation "
+    "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software": "mit",
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met": "bsd",
+    "each Contributor hereby grants to You a perpetual, worldwide, non-exclusive, no-charge, royalty-free, irrevocable "
+    "copyright license to reproduce, prepare Derivative Works of, publicly display, publicly perform, sublicense, and "
+    "distribute the Work and such Derivative Works in Source or Object form": "apache",
+    "You may copy and distribute verbatim copies of the Program's source code as you receive it, in any medium, provided "
+    "that you conspicuously and appropriately publish on each copy an appropriate copyright notice": "gpl",
+    "To \"convey\" a work means any kind of propagation that enables other parties to make or receive copies": "gpl",
+    "This version of the GNU Lesser General Public License incorporates the terms and conditions of version 3 of the GNU "
+    "General Public License": "lgpl",
+    "\"Covered Software\" means Source Code Form to which the initial Contributor has attached the notice in Exhibit A, the "
+    "Executable Form of such Source Code Form, and Modifications of such Source Code Form": "mpl",
+    "Creative Commons Attribution-NonCommercial 4.0 International": "cc-by-nc",
+    "Creative Commons Attribution-ShareAlike 4.0 International": "cc-by-sa",
 }
 
 

@@ -144,6 +144,19 @@ def test_licence_notices_that_wrap(spark):
     assert [r["labels"] for r in found] == ["mpl", "cc-by-sa", ""]
 
 
+def test_licence_texts_without_the_name_of_the_licence(spark):
+    mit = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:"""
+    bsd = """# Redistribution and use in source and binary forms, with or without
+# modification, are permitted provided that the following conditions are met:"""
+    found = scan_licences(docs_of(spark, [mit, prose(34, 50) + "\n" + bsd, mit[:150]])).orderBy("doc_id").collect()
+    assert [r["labels"] for r in found] == ["mit", "bsd", ""]
+
+
 def test_tokens_equal_the_tokenizers_library(spark):
     reference = pytest.importorskip("tokenizers").Tokenizer.from_file(path := os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     texts = [*ODD, "Hello WORLD's 123 <|endoftext|> aaaaaaa", "ΟΔΥΣΣΕΥΣ é́ !!!??", "\x1ca\x85b"]
