@@ -14,7 +14,10 @@ from secondlife.llm.language_id import fit_languages, predict_languages
 from secondlife.llm.licence_scan import scan_licences
 from secondlife.llm.near_dedup import near_duplicate_classes
 from secondlife.llm.passage_dedup import without_repeated_passages
+from secondlife.llm.tables import written
 from secondlife.llm.toxicity import fit_chain, predict_toxicity
+from secondlife.llm.vector_codes import codebooks_digest, vector_codes
+from secondlife.llm.warc import archive_pages, find_captures, read_records
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 
@@ -87,3 +90,21 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of every document repeats earlier documents, and a digest of the rest."""
     return without_repeated_passages(documents(spark, tables_dir)).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page written to web archives, looked up in their index by its URL and read back."""
+    pages = spark.read.parquet(f"{tables_dir}/pages.parquet").select("page_id", "url", "html")
+    index, _ = archive_pages(pages)
+    return read_records(find_captures(index, pages), with_payload=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def compressed_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The code of every embedding, how far it is from the vector, and that error summed over each label."""
+    rows = spark.read.parquet(f"{tables_dir}/embeddings.parquet").select("vec_id", "label", "embedding")
+    coded, codebooks = vector_codes(rows)
+    coded = written(coded.select("row.vec_id", "row.label", "code", "error"), "vector-codes")
+    by_label = coded.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    return (coded.join(by_label, F.col("label").eqNullSafe(F.col("_label")))
+            .select("vec_id", "code", "error", "label_error", F.lit(codebooks_digest(codebooks)).alias("codebooks_sha256")))
