@@ -11,7 +11,7 @@ which joins most copies at little cost; then all pairs that are still in differe
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -30,6 +30,7 @@ _TEXTS_AT_ONCE = 256
 #: Texts of a band that are compared with as many others at a time, so that a large band is shared by many tasks.
 BLOCK_TEXTS = 256
 _KEYS_AT_ONCE = 4096
+_PAIRS_AT_ONCE = 65_536
 
 
 def shingles(text: str | None) -> np.ndarray:
@@ -128,39 +129,84 @@ def _similar(pairs: DataFrame, hashed: DataFrame, similarity: float) -> DataFram
 
 
 def _common_shingles(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
-    """How many shingles, repeats included, each text of ``left`` has in common with each of ``right``."""
+    """How many shingles, repeats included, each text of ``left`` has in common with each of ``right``.
+
+    If both are the same list, only pairs of different texts are counted.
+    """
     def numbered(sets: list[np.ndarray]) -> list[np.ndarray]:  # the n-th repeat of a shingle is a key of its own
         return [mixed(s + (np.arange(len(s)) - np.searchsorted(s, s)).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) for s in sets]
 
-    def holds(sets: list[np.ndarray], keys: np.ndarray) -> np.ndarray:
-        table = np.zeros((len(sets), len(keys)), np.float32)
-        for row, own in zip(table, sets, strict=True):
-            at = np.minimum(np.searchsorted(keys, own), len(keys) - 1)
-            row[at[keys[at] == own]] = 1
-        return table
-
-    left, right = numbered(left), numbered(right)
-    keys, common = np.intersect1d(np.concatenate(left), np.concatenate(right)), np.zeros((len(left), len(right)))
-    for start in range(0, len(keys), _KEYS_AT_ONCE):
-        some = keys[start:start + _KEYS_AT_ONCE]
-        common += holds(left, some) @ holds(right, some).T
+    def places(sets: list[np.ndarray], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Text and key number of every key that a text has, by key number."""
+        own = np.concatenate(sets)
+        at = np.minimum(np.searchsorted(keys, own), len(keys) - 1)
+        found = np.flatnonzero(keys[at] == own)
+        found = found[np.argsort(at[found], kind="stable")]
+        return np.repeat(np.arange(len(sets)), [len(s) for s in sets])[found], at[found]
+
+    def table(n_texts: int, text: np.ndarray, key: np.ndarray, start: int) -> np.ndarray:
+        some = slice(*np.searchsorted(key, [start, start + _KEYS_AT_ONCE]))
+        held = np.zeros((n_texts, _KEYS_AT_ONCE), np.float32)
+        held[text[some], key[some] - start] = 1
+        return held
+
+    alone, common = left is right, np.zeros((len(left), len(right)))
+    left = numbered(left)
+    if alone:
+        keys, times = np.unique(np.concatenate(left), return_counts=True)
+        keys = keys[times > 1]
+    else:
+        right = numbered(right)
+        keys = np.intersect1d(np.concatenate(left), np.concatenate(right))
+    if len(keys):
+        of_left = places(left, keys)
+        of_right = of_left if alone else places(right, keys)
+        for start in range(0, len(keys), _KEYS_AT_ONCE):
+            held = table(len(left), *of_left, start)
+            common += held @ (held if alone else table(len(right), *of_right, start)).T
     return common
 
 
-def linked_classes(left: pd.DataFrame, right: pd.DataFrame, similarity: float) -> list[tuple[int, int]]:
-    """Pairs of classes that a similar pair of texts joins; both tables have ``class_id, shingles``.
+def highest_similarity(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """An upper bound of the similarity of each text of ``left`` with each of ``right``.
+
+    A shingle that both texts have once counts as one of all shingles together, which is exact;
+    one that either text repeats counts as its share of the shorter text at most.  If both are
+    the same list, only pairs of different texts are compared.
+    """
+    def repeats(shingle_set: np.ndarray) -> np.ndarray:
+        return shingle_set[1:][shingle_set[1:] == shingle_set[:-1]]
+
+    def common(choose: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        chosen = [choose(s) for s in left]
+        return _common_shingles(chosen, chosen if left is right else [choose(s) for s in right])
+
+    sizes = [np.array([len(s) for s in side]) for side in (left, right)]
+    repeated = np.unique(np.concatenate([repeats(s) for s in (left if left is right else [*left, *right])]))
+    every = common(lambda s: s)
+    several = once_here = 0
+    if len(repeated):
+        several = common(lambda s: s[np.isin(s, repeated)])
+        once_here = common(lambda s: s[np.isin(s, repeated) & ~np.isin(s, repeats(s))])
+    return (every - several + once_here) / (np.add.outer(*sizes) - every) + (several - once_here) / np.minimum.outer(*sizes)
+
+
+def linked_classes(left: pd.DataFrame, right: pd.DataFrame, band: int, similarity: float) -> list[tuple[int, int]]:
+    """Pairs of classes that a similar pair of texts joins; both tables have ``class_id, shingles, bands`` of members of ``band``.
 
-    No pair is similar if the shingles in common are too small a share of the shorter text, or,
-    where no shingle repeats, of both together; the others are compared exactly unless their
-    classes are joined already.
+    Pairs that can't be similar, that share an earlier band or whose classes are joined already
+    aren't compared.  If both tables are the same one, each pair is compared once.
     """
-    sets = [[np.frombuffer(s, np.uint64) for s in side["shingles"]] for side in (left, right)]
-    sizes = [np.array([len(s) for s in side]) for side in sets]
-    plain = [np.array([len(np.unique(s)) == len(s) for s in side]) for side in sets]
-    common = _common_shingles(*sets)
-    together = np.add.outer(*sizes) - common
-    most = common / np.where(np.logical_and.outer(*plain), together, np.minimum.outer(*sizes))
+    sets = [[np.frombuffer(s, np.uint64) for s in side["shingles"]] for side in ([left] if left is right else [left, right])]
+    sets = [sets[0], sets[-1]]
+    bands = [np.array(side["bands"].to_list()) for side in (left, right)]
     classes = [side["class_id"].to_numpy() for side in (left, right)]
+    possible = (highest_similarity(*sets) >= similarity - 1e-9) & np.not_equal.outer(*classes)
+    pairs = np.argwhere(np.triu(possible) if left is right else possible)
+    for some in np.array_split(np.arange(len(pairs)), len(pairs) // _PAIRS_AT_ONCE + 1):
+        shared = bands[0][pairs[some, 0]] == bands[1][pairs[some, 1]]
+        first = bands[0][pairs[some, 0], shared.argmax(axis=1)]
+        pairs[some[shared.any(axis=1) & (first != band)]] = -1
     joined: dict[int, int] = {}
 
     def root(node: int) -> int:
@@ -169,7 +215,7 @@ def linked_classes(left: pd.DataFrame, right: pd.DataFrame, similarity: float) -
         return node
 
     links = []
-    for n, m in np.argwhere((most >= similarity - 1e-9) & np.not_equal.outer(*classes)):
+    for n, m in pairs[pairs[:, 0] >= 0]:
         a, b = root(int(classes[0][n])), root(int(classes[1][m]))
         if a != b and probability_jaccard(sets[0][n], sets[1][m]) >= similarity:
             joined[max(a, b)] = min(a, b)
@@ -192,7 +238,9 @@ def _links_between_classes(members: DataFrame, classes: DataFrame, hashed: DataF
 
     def compare(texts: pd.DataFrame) -> pd.DataFrame:
         left, right = texts[texts["block"] == texts["first"]], texts[texts["block"] == texts["second"]]
-        links = linked_classes(left, right, similarity) if len(left) and len(right) else []
+        if texts["first"].iat[0] == texts["second"].iat[0]:
+            right = left
+        links = linked_classes(left, right, texts["band"].iat[0], similarity) if len(left) and len(right) else []
         return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
     return dealt.join(hashed, "id").groupBy("band", "first", "second").applyInPandas(compare, "a long, b long")
@@ -217,7 +265,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, bloc
     pairs = written(members.select("id", "center").distinct(), "pairs")
     hashed = _hashed(pairs, texts)
     classes = written(connected_components(_similar(pairs, hashed, similarity)), "classes")
-    merged = (connected_components(_links_between_classes(members, classes, hashed, similarity, block_texts))
+    merged = (connected_components(_links_between_classes(members, classes, hashed.join(copies.select("id", "bands"), "id"), similarity, block_texts))
               .select(F.col("node").alias("class_id"), "component"))
     named = (copies.join(classes.withColumnRenamed("component", "class_id"), copies["id"] == classes["node"], "left")
              .select("content", F.coalesce("class_id", "id").alias("class_id"), "n_copies").join(merged, "class_id", "left")

@@ -80,6 +80,35 @@ def test_near_duplicates_in_a_family_without_its_original(spark):
     assert found == {n: n - n % 2 for n in range(len(texts))}
 
 
+def brute_force_classes(texts):
+    sets, root = [near_dedup.shingles(t) for t in texts], list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if near_dedup.probability_jaccard(sets[a], sets[b]) >= 0.8:
+                root = [min(root[a], root[b]) if r in (root[a], root[b]) else r for r in root]
+    return dict(enumerate(root))
+
+
+def test_near_duplicates_in_a_family_with_repeated_phrases(spark):
+    luck, texts, words = random.Random(7), [], (prose(301, 12) + " " + prose(302, 60)).split()
+    words = words[:12] * 3 + words[12:] + words[:12]
+    for edits in [1, 2, 3, 3, 4, 4] * 12:
+        copy = list(words)
+        for at in luck.sample(range(len(words)), edits):
+            copy[at] = f"new{luck.randint(0, 5)}"
+        texts.append(" ".join(copy))
+    found = {r["doc_id"]: r["class_id"] for r in near_duplicate_classes(docs_of(spark, texts), block_texts=20).collect()}
+    assert found == brute_force_classes(texts) and len(set(found.values())) > 1
+
+
+def test_highest_similarity_is_never_too_low():
+    luck = random.Random(8)
+    sets = [near_dedup.shingles(" ".join(luck.choices("abc", k=luck.randint(5, 60)))) for _ in range(40)]
+    for left, right in ((sets, sets), (sets[:15], sets[15:])):
+        highest = near_dedup.highest_similarity(left, right)
+        assert all(highest[n, m] >= near_dedup.probability_jaccard(a, b) - 1e-9 for n, a in enumerate(left) for m, b in enumerate(right) if a is not b)
+
+
 def test_components_of_a_long_path(spark):
     links = spark.createDataFrame([(n, n + 1) for n in range(40)] + [(100, 101), (7, 7)], "a long, b long")
     found = dict(tuple(r) for r in connected_components(links).collect())
