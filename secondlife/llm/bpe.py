@@ -24,7 +24,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from secondlife.llm.tables import in_small_batches
+from secondlife.llm.tables import broadcast_by_value, in_small_batches
 
 WORD_END = "</w>"
 #: Encodings of words that a Python worker remembers; a full memory is emptied, never refused.
@@ -201,7 +201,7 @@ def with_token_ids(docs: DataFrame, tokenizer: Tokenizer, text_column: str = "te
     Null and empty texts have no ids.  Special tokens written in a text get their own ids.
     """
     docs = in_small_batches(docs).drop(ids_column)
-    shared, at = docs.sparkSession.sparkContext.broadcast(tokenizer), docs.columns.index(text_column)
+    shared, at = broadcast_by_value(docs.sparkSession, tokenizer), docs.columns.index(text_column)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

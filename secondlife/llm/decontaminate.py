@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from secondlife.llm.tables import in_small_batches
+from secondlife.llm.tables import broadcast_by_value, in_small_batches
 from secondlife.llm.texts import words_as_bytes
 
 #: Characters of a gram, of a passage that counts as contamination, and its edits per character.
@@ -145,7 +145,7 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame, block_chars: in
     found = spark.createDataFrame([], schema)
     for block in range(blocks):
         rows = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).distinct().collect()
-        shared = spark.sparkContext.broadcast(BenchmarkIndex([tuple(row) for row in rows]))
+        shared = broadcast_by_value(spark, BenchmarkIndex([tuple(row) for row in rows]))
 
         def match(batches: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
             for batch in batches:

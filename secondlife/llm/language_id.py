@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from secondlife.llm.tables import in_small_batches
+from secondlife.llm.tables import broadcast_by_value, in_small_batches
 from secondlife.llm.texts import add_text_columns, words_as_bytes
 
 UNKNOWN = "und"
@@ -117,7 +117,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel, least_similarity: f
     ``score`` is the cosine to the nearest centroid.  A null text, or one without a letter,
     gets ``und``, 0 and is rejected; so does every text if the model learnt no language.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = broadcast_by_value(docs.sparkSession, model)
 
     def predict(texts: list[str | None]) -> list[list]:
         languages, scores, fit = [UNKNOWN] * len(texts), [0.0] * len(texts), shared.value

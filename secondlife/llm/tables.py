@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from secondlife.session import work_dir
@@ -33,3 +34,18 @@ def in_small_batches(docs: DataFrame) -> DataFrame:
     if not 0 < int(conf.get(name)) <= BATCH_TEXTS:
         conf.set(name, str(BATCH_TEXTS))
     return docs
+
+
+class _ByValue:
+    """Is pickled together with its class, and unpickled as the value itself."""
+
+    def __init__(self, value):
+        self.value = value
+
+    def __reduce__(self):
+        return cloudpickle.loads, (cloudpickle.dumps(self.value),)
+
+
+def broadcast_by_value(spark: SparkSession, value) -> Broadcast:
+    """Broadcasts an object of this package to workers that may not have the package."""
+    return spark.sparkContext.broadcast(_ByValue(value))

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from secondlife.llm.tables import broadcast_by_value
 from secondlife.llm.texts import add_text_columns, mixed, word_hashes
 
 #: Words of a model, and how many standard errors their share must differ between labels.
@@ -117,7 +118,7 @@ def fit_chain(labelled: DataFrame, categories: list[str], folds: int = 4, sample
         if column.startswith("label_"):
             known = known.filter(~F.isnan(column))
     share = min(1.0, sample_rows / max(1, known.drop("text").count()))
-    picked = known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    picked = known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(10 ** 15)) < int(share * 10 ** 15))
 
     def words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -146,7 +147,7 @@ def predict_toxicity(docs: DataFrame, chain: ToxicityChain) -> DataFrame:
 
     Existing columns of those names are replaced.  Null texts count as empty.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(chain)
+    shared = broadcast_by_value(docs.sparkSession, chain)
 
     def predict(texts: list[str | None]) -> list[list]:
         return [list(column) for column in shared.value.probabilities([text_features(text) for text in texts]).T]
