@@ -8,7 +8,10 @@ can never cross.  Everything is fitted and scored as distributed MLlib/DataFrame
 the offset table has at most 2^depth rows.
 
 Trees can't follow prices that keep falling after the training period.  A model may
-therefore predict the price as a share of a column (``scale``) that follows them.
+therefore predict the price as a share of a column (``scale``) that follows them, times the
+share that phones of the same model, tier and grade usually fetch.  That share hardly moves
+over the years, so the trees only learn what makes a sale unusual, and the quantiles hold for
+later sales too.
 """
 
 from __future__ import annotations
@@ -22,10 +25,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from secondlife.models import features as mf
+from secondlife.session import work_dir
+from secondlife.sources.sinks import materialize
 
 QUANTILES = (0.2, 0.5, 0.8)
-#: Share of the rows that are the latest ones.
-RECENT_SHARE = 0.12
+#: Labels beyond these shares of all labels are taken for errors when the centre is fitted.
+OUTER_PERCENTILES = (0.01, 0.99)
+#: Phones alike in these columns usually fetch the same share of the scale; fewer than so many sales don't tell it.
+ALIKE = ["cat_base_model", "cat_model_tier", "cat_grade", "_released"]
+LEAST_ALIKE = 20
 QUANTILE_NAMES = ("q_low", "q_median", "q_high")
 
 
@@ -38,14 +46,15 @@ class QuantileModel:
     names: list[str]
     extra_numeric: list[str]
     scale: str | None = None
+    usual_shares: DataFrame | None = None
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Adds q_low, q_median, q_high (doubles) to every row."""
-        x = self.encoding.transform(rows)
+        x = self.encoding.transform(_with_scale(rows, self.scale, self.usual_shares))
         x = self.centre.transform(x)
         x = self.offset_tree.transform(x)
         x = x.join(F.broadcast(self.offsets), "leaf", "left")
-        return x.select(*rows.columns, *[((F.col("centre") + F.col(f"o_{n}")) * _scale(self.scale)).alias(n)
+        return x.select(*rows.columns, *[((F.col("centre") + F.col(f"o_{n}")) * F.col("_scale")).alias(n)
                                          for n in QUANTILE_NAMES])
 
     def save(self, path: str) -> None:
@@ -53,6 +62,8 @@ class QuantileModel:
         self.centre.write().overwrite().save(f"{path}/centre")
         self.offset_tree.write().overwrite().save(f"{path}/offset_tree")
         self.offsets.write.mode("overwrite").parquet(f"{path}/offsets")
+        if self.usual_shares is not None:
+            self.usual_shares.write.mode("overwrite").parquet(f"{path}/usual_shares")
         save_names(self.offsets.sparkSession, self.names, self.extra_numeric, path, self.scale)
 
     @classmethod
@@ -61,11 +72,30 @@ class QuantileModel:
         scale = spark.read.parquet(f"{path}/feature_names").filter("kind = 'scale'").first()
         return cls(PipelineModel.load(f"{path}/encoding"), GBTRegressionModel.load(f"{path}/centre"),
                    DecisionTreeRegressionModel.load(f"{path}/offset_tree"), spark.read.parquet(f"{path}/offsets"),
-                   names, extra, scale and scale["name"])
+                   names, extra, scale and scale["name"], spark.read.parquet(f"{path}/usual_shares") if scale else None)
 
 
-def _scale(column: str | None):
-    return F.col(column) if column else F.lit(1.0)
+def _released():
+    return F.col("release_date").isNotNull().alias("_released")
+
+
+def _usual_shares(rows: DataFrame, label: str, scale: str) -> DataFrame:
+    """The median share of ``scale`` for phones alike, and for all phones (in the row of nulls)."""
+    share = F.percentile_approx(F.col(label).cast("double") / F.col(scale), 0.5, 10_000)
+    found = (rows.select(label, scale, *ALIKE[:-1], _released()).rollup(F.struct(*ALIKE).alias("alike"))
+             .agg(share.alias("share"), F.count(F.lit(1)).alias("sales")))
+    return materialize(found.filter((F.col("sales") >= LEAST_ALIKE) | F.col("alike").isNull()).select("alike.*", "share"),
+                       work_dir(rows.sparkSession, "usual-shares"), "usual_shares")
+
+
+def _with_scale(rows: DataFrame, scale: str | None, usual_shares: DataFrame | None) -> DataFrame:
+    """Adds ``_scale``, what a predicted share is multiplied by."""
+    if scale is None:
+        return rows.withColumn("_scale", F.lit(1.0))
+    overall = usual_shares.filter("cat_grade is null").select(F.col("share").alias("_overall"))
+    shares = usual_shares.withColumnRenamed("share", "_share").filter("cat_grade is not null")
+    return (rows.withColumn("_released", _released()).join(shares, ALIKE, "left").join(F.broadcast(overall))
+            .withColumn("_scale", F.col(scale) * F.coalesce("_share", "_overall")).drop("_released", "_share", "_overall"))
 
 
 def save_names(spark: SparkSession, names: list[str], extra: list[str], path: str, scale: str | None = None) -> None:
@@ -87,20 +117,22 @@ def calibration_flag(key: str, fraction: float, seed: int = 7):
 def fit_quantile_model(rows: DataFrame, label: str, key: str, extra_numeric: list[str] = (),
                        max_iter: int = 40, max_depth: int = 5, step_size: float = 0.15,
                        offset_depth: int = 3, min_leaf_rows: int = 50, calibration_fraction: float = 0.25,
-                       seed: int = 42, scale: str | None = None, latest_by: str | None = None) -> QuantileModel:
-    """Fits on ``rows``; the residuals are calibrated on a hashed slice, of which only the latest rows by
-    ``latest_by`` count if it is given."""
+                       seed: int = 42, scale: str | None = None) -> QuantileModel:
+    """Fits the centre on ``rows`` without a hashed slice, and the residual quantiles on that slice."""
     extra_numeric = list(extra_numeric)
-    data = rows.filter(F.col(label).isNotNull()).withColumn("label", F.col(label).cast("double") / _scale(scale))
+    priced = rows.filter(F.col(label).isNotNull())
+    usual_shares = _usual_shares(priced, label, scale) if scale else None
+    data = _with_scale(priced, scale, usual_shares).withColumn("label", F.col(label).cast("double") / F.col("_scale"))
     encoding = mf.fit_encoding(data, extra_numeric)
-    recent = F.lit(True)
-    if latest_by:
-        recent = F.col(latest_by) > data.agg(F.percentile_approx(latest_by, 1 - RECENT_SHARE, 10_000)).first()[0]
-    x = encoding.transform(data).withColumns({"_calib": calibration_flag(key, calibration_fraction), "_recent": recent}) \
-        .select(key, "features", "label", "_calib", "_recent").cache()
-    centre = GBTRegressor(featuresCol="features", labelCol="label", predictionCol="centre", maxIter=max_iter,
+    target = F.col("label")
+    if scale:
+        low, high = data.agg(F.percentile_approx("label", list(OUTER_PERCENTILES), 10_000)).first()[0]
+        target = F.greatest(F.lit(low), F.least(F.lit(high), target))
+    x = (encoding.transform(data).withColumns({"_calib": calibration_flag(key, calibration_fraction), "_target": target})
+         .select("features", "label", "_target", "_calib").cache())
+    centre = GBTRegressor(featuresCol="features", labelCol="_target", predictionCol="centre", maxIter=max_iter,
                           maxDepth=max_depth, stepSize=step_size, seed=seed, maxBins=64).fit(x.filter(~F.col("_calib")))
-    calib = (centre.transform(x.filter(F.col("_calib") & F.col("_recent")))
+    calib = (centre.transform(x.filter("_calib"))
              .withColumn("resid", F.col("label") - F.col("centre"))
              .withColumn("abs_resid", F.abs("resid")))
     offset_tree = DecisionTreeRegressor(featuresCol="features", labelCol="abs_resid", predictionCol="_spread",
@@ -112,7 +144,7 @@ def fit_quantile_model(rows: DataFrame, label: str, key: str, extra_numeric: lis
     offsets = materialize_small(offsets)
     x.unpersist()
     return QuantileModel(encoding, centre, offset_tree, offsets, mf.feature_names(encoding, extra_numeric), extra_numeric,
-                         scale)
+                         scale, usual_shares)
 
 
 def materialize_small(df: DataFrame) -> DataFrame:

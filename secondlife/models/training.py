@@ -42,9 +42,8 @@ def with_price_scale(rows: DataFrame, as_of: str) -> DataFrame:
 
 
 def fit_sell_model(t: ResaleTables, train: DataFrame) -> QuantileModel:
-    """Selling-price quantiles, calibrated on the latest training sales."""
-    return fit_quantile_model(sell_rows(t, train), "final_sale_price", "position", SELL_EXTRA, scale="price_scale",
-                              latest_by="position")
+    """Selling-price quantiles, as shares of what such phones usually fetch."""
+    return fit_quantile_model(sell_rows(t, train), "final_sale_price", "position", SELL_EXTRA, scale="price_scale")
 
 
 def sell_rows(t: ResaleTables, labelled: DataFrame) -> DataFrame:

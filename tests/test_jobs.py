@@ -138,7 +138,7 @@ def test_velocity_beats_training_median(spark, tables_dir):
 
 def test_reloaded_models_predict_the_same(spark, small_tables_dir):
     rows = models.persist_models(spark, small_tables_dir).collect()
-    assert {r["model"] for r in rows} == {"buy_price", "sell_price", "velocity"}
+    assert {r["model"] for r in rows} == {"buy_price", "sell_price", "velocity", "demand_forecast"}
     assert all(r["rows_scored"] > 0 and r["max_abs_difference"] == 0.0 for r in rows)
 
 

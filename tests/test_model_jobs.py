@@ -32,7 +32,7 @@ def test_sell_prices_cover_the_holdout_and_beat_the_median(spark, tables_dir):
     assert got["n"] == sales.filter("split = 'test'").count()
     assert got["error"] < got["usual_error"] / 5
     for name, share in zip(names, (0.2, 0.5, 0.8)):
-        assert abs(got[name] - share) < 0.06, (name, got[name])
+        assert abs(got[name] - share) <= 0.05, (name, got[name])
 
 
 def test_every_unit_is_priced_in_order(spark, small_tables_dir, shared):
