@@ -18,7 +18,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from secondlife.functions import dates
@@ -121,9 +121,14 @@ def fit_demand(daily: DataFrame, products: DataFrame, cap_multiplier: float = 1.
 
 def forecast_demand(params: DataFrame, periods: int = 90) -> DataFrame:
     """Daily predictions with 80% bounds for the ``periods`` days after each series'
-    last sale, as column expressions over the stored parameters (no Python workers)."""
-    days = params.select("*", F.explode(F.sequence(F.date_add("last_ds", 1), F.date_add("last_ds", periods)))
-                         .alias("date"))
+    last sale."""
+    return forecast_dates(params, F.date_add("last_ds", 1), F.date_add("last_ds", periods))
+
+
+def forecast_dates(params: DataFrame, first: Column, last: Column) -> DataFrame:
+    """Predictions for every date from ``first`` to ``last``, as column expressions over the
+    stored parameters (no Python workers)."""
+    days = params.select("*", F.explode(F.sequence(first, last)).alias("date"))
     day_number = F.unix_date("date").cast("double")
     t = (day_number - F.unix_date("first_ds").cast("double")) / F.col("span")
     terms = [F.col("coef")[0], F.col("coef")[1] * t]

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from secondlife import DEFAULT_AS_OF
+from secondlife.functions import dates
 from secondlife.models import forecast
-from secondlife.operators.demand import daily_sales, forecast_total as total
+from secondlife.operators.demand import daily_counts, daily_sales, forecast_errors, forecast_total as total
 from secondlife.session import work_dir
-from secondlife.sources.sinks import write_table
+from secondlife.sources.sinks import materialize, write_table
 from secondlife.sources.tables import ResaleTables
 
 
@@ -34,3 +37,20 @@ def demand_forecast(spark: SparkSession, tables_dir: str, periods: int = 90) ->
 def forecast_total(spark: SparkSession, tables_dir: str, periods: int = 90) -> DataFrame:
     """Total forecast units per series over the horizon, clipped at zero after summing."""
     return total(demand_forecast(spark, tables_dir, periods))
+
+
+def backtest_demand_forecast(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, periods: int = 90,
+                             out_dir: str | None = None) -> DataFrame:
+    """Forecast the last ``periods`` days from the sales before them, and report per series how far off that was.
+
+    Writes every day's count, prediction and bounds; a day without sales counts as 0."""
+    t = ResaleTables(spark, tables_dir)
+    out, end = out_dir or work_dir(spark, "forecast-backtest"), dates.as_date(as_of)
+    cutoff = F.date_sub(end, periods)
+    known = t.transactions.filter(F.col("transaction_date") <= cutoff)
+    params = materialize(forecast.fit_demand(daily_sales(known, t.products), t.products), out, "demand_params")
+    later = t.transactions.filter((F.col("transaction_date") > cutoff) & (F.col("transaction_date") <= end))
+    counts = daily_counts(later, t.products).select("product_id", F.col("ds").alias("date"), F.col("y").alias("actual"))
+    daily = (forecast.forecast_dates(params, F.date_add(cutoff, 1), end).join(counts, ["product_id", "date"], "left")
+             .withColumn("actual", F.coalesce("actual", F.lit(0))))
+    return forecast_errors(materialize(daily, out, "daily_forecasts"))

@@ -134,6 +134,25 @@ def appraisal_lookups(t: ResaleTables, as_of, out_dir: str | None = None) -> dic
     return {k: materialize(v, out_dir, k) for k, v in found.items()}
 
 
+def price_quotes(rows: DataFrame, t: ResaleTables, models: TrainedModels, sold: DataFrame, demand: DataFrame, key: str) -> DataFrame:
+    """Buy range, days to sell and sell range of phones (``key, product_id, grade``) offered on their ``acquisition_date``.
+
+    ``sold`` has all sold units; only sales before that date count.  ``demand`` has
+    ``market_demand_7d`` per product, or per product and ``acquisition_date``."""
+    feats = mf.with_model_features(rows, t.products, "acquisition_date")
+    prices = lambda kind: [_cents(F.col(q)).alias(f"{kind}_{n}") for q, n in (("q_low", "low"), ("q_median", "median"), ("q_high", "high"))]
+    buy = models.buy.predict(feats).select(key, *prices("buy"))
+    offered = rows.join(buy.select(key, F.col("buy_median").alias("acquisition_price")), key)
+    days = labels.predicted_days(F.col("predicted_days"))
+    vel = (models.velocity.predict(velocity_rows(offered, t.products, sold, key=key))
+           .select(key, days.alias("predicted_days"), labels.velocity_label(days).alias("velocity_label")))
+    sell_inputs = (with_price_scale(feats, "acquisition_date")
+                   .join(demand, [c for c in demand.columns if c != "market_demand_7d"], "left")
+                   .withColumn("num_market_demand_7d", F.coalesce(F.col("market_demand_7d").cast("double"), F.lit(0.0))))
+    sell = models.sell.predict(sell_inputs).select(key, *prices("sell"))
+    return buy.join(vel, key).join(sell, key)
+
+
 def appraise(requests: DataFrame, t: ResaleTables, models: TrainedModels, as_of=DEFAULT_AS_OF,
              lookups: dict[str, DataFrame] | None = None) -> DataFrame:
     """Quote every distinct trade-in request in one plan: buy range, velocity, recent sales,
@@ -147,21 +166,10 @@ def appraise(requests: DataFrame, t: ResaleTables, models: TrainedModels, as_of=
                .withColumn("error", F.when(blank("model_name") | blank("grade"), F.lit("missing field"))
                            .when(F.col("product_id").isNull(), F.lit("unknown model"))))
     ok = checked.filter(F.col("error").isNull()).select("request_id", "product_id", "grade", "desired_profit")
-    dated = ok.withColumn("acquisition_date", asof)
-    buy = models.buy.predict(mf.with_model_features(dated, t.products, "acquisition_date")).select(
-        "request_id", _cents(F.col("q_low")).alias("buy_low"), _cents(F.col("q_median")).alias("buy_median"),
-        _cents(F.col("q_high")).alias("buy_high"))
-    vel_in = dated.join(buy.select("request_id", F.col("buy_median").alias("acquisition_price")), "request_id")
-    vel = models.velocity.predict(velocity_rows(vel_in, t.products, lookups["sold"], key="request_id"))
-    d = labels.predicted_days(F.col("predicted_days"))
-    vel = vel.select("request_id", d.alias("predicted_days"), labels.velocity_label(d).alias("velocity_label"))
+    quotes = price_quotes(ok.withColumn("acquisition_date", asof), t, models, lookups["sold"], lookups["demand"], "request_id")
     recent = lookups["recent"]
-    sell = models.sell.predict(_sell_inputs_at(ok, t, as_of, lookups["demand"])).select(
-        "request_id", _cents(F.col("q_low")).alias("sell_low"), _cents(F.col("q_median")).alias("sell_median"),
-        _cents(F.col("q_high")).alias("sell_high"))
     profit = F.coalesce(F.col("desired_profit"), F.lit(0).cast("decimal(12,2)"))
-    answered = (ok.join(buy, "request_id").join(vel, "request_id")
-                .join(recent, ["product_id", "grade"], "left").join(sell, "request_id")
+    answered = (ok.join(quotes, "request_id").join(recent, ["product_id", "grade"], "left")
                 .select("request_id", "buy_low", "buy_median", "buy_high", "predicted_days", "velocity_label",
                         F.coalesce("recent_sales", F.lit(0)).cast("bigint").alias("recent_sales_90d"),
                         "sell_low", "sell_median", "sell_high",
@@ -189,6 +197,35 @@ def appraise_trade_ins(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF
     return appraise(t.appraisal_requests, t, models, as_of)
 
 
+def backtest_appraisals(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, days: int = 365) -> DataFrame:
+    """Quote every phone bought in the last ``days`` days with models trained on the time before, beside what
+    it then cost, sold for and how long it took.
+
+    A quote uses only sales before the phone's own acquisition date and not its own cost.  Rows that
+    repeat a unit id are one unit, the one acquired first."""
+    t = ResaleTables(spark, tables_dir)
+    end = dates.as_date(as_of)
+    cutoff = spark.range(1).select(F.date_sub(end, days)).first()[0]
+    models, _ = trained_and_saved(spark, t.up_to(cutoff))
+    phones = t.products.filter(F.col("product_type") == PHONE).select("product_id")
+    bought = (t.units.filter((F.col("acquisition_date") > F.lit(cutoff)) & (F.col("acquisition_date") <= end))
+              .join(phones, "product_id", "left_semi").groupBy("unit_id")
+              .agg(F.min(F.struct("acquisition_date", "product_id", "grade", "acquisition_price")).alias("first"))
+              .select("unit_id", "first.*"))
+    offers = bought.drop("acquisition_price")
+    sold = fo.sold_units(t.units, t.transactions, t.products)
+    demand = fo.market_demand(offers, t.transactions, date_col="acquisition_date")
+    quotes = price_quotes(offers, t, models, sold, demand, "unit_id")
+    lines = (t.transactions.filter(F.col("transaction_date") <= end).groupBy("unit_id")
+             .agg(F.min(F.struct("transaction_date", "transaction_id", F.col("final_sale_price").isNull().alias("unpriced"),
+                                 "final_sale_price")).alias("sale")))
+    return (bought.join(quotes, "unit_id").join(lines, "unit_id", "left")
+            .select("unit_id", "buy_low", "buy_median", "buy_high", "predicted_days", "sell_low", "sell_median", "sell_high",
+                    (F.col("buy_median") > F.col("sell_high")).alias("market_alert"), F.col("acquisition_price").alias("actual_cost"),
+                    F.datediff("sale.transaction_date", "acquisition_date").alias("actual_days"),
+                    F.col("sale.final_sale_price").alias("actual_sale_price")))
+
+
 def combined_store_inventory(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per physical store: in-stock phones and how many are aging (velocity model),
     in-stock accessory rows and how many are flagged for discontinuation."""

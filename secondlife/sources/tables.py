@@ -45,6 +45,13 @@ class ResaleTables:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.base_dir, name)
 
+    def up_to(self, day) -> ResaleTables:
+        """The same tables without units acquired and sale lines dated after ``day``."""
+        past = ResaleTables(self.spark, self.base_dir)
+        past.units = self.units.filter(F.col("acquisition_date") <= F.lit(day).cast("date"))
+        past.transactions = self.transactions.filter(F.col("transaction_date") <= F.lit(day).cast("date"))
+        return past
+
     @cached_property
     def stores(self) -> DataFrame:
         return self.table("stores")

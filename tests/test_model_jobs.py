@@ -1,8 +1,11 @@
 """Jobs that score with trained models; the models are trained once and shared."""
 
+import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
+from secondlife.operators import features
 from secondlife.plans import models
 from secondlife.session import work_dir
 from secondlife.sources.tables import ResaleTables
@@ -83,3 +86,32 @@ def test_training_saves_every_artifact(spark, small_tables_dir, shared):
     for name in ("demand_params", "discontinuation_alerts", "sales_holdout"):
         assert spark.read.parquet(rows[name]["path"]).count() == rows[name]["size"]
     assert models.QuantileModel.load(spark, rows["sell_price"]["path"]).names
+
+
+def test_a_quote_uses_only_sales_before_its_day(spark, small_tables_dir, trained):
+    t = ResaleTables(spark, small_tables_dir)
+    day = t.units.filter("acquisition_date between '2026-03-01' and '2026-09-01'").groupBy("acquisition_date").count() \
+        .orderBy(F.desc("count"), "acquisition_date").first()[0]
+    offers = t.units.filter(F.col("acquisition_date") == day).select("unit_id", "product_id", "grade", "acquisition_date")
+
+    def quotes(known):
+        sold = features.sold_units(known.units, known.transactions, t.products)
+        demand = features.market_demand(offers, known.transactions, date_col="acquisition_date")
+        return sorted(map(tuple, models.price_quotes(offers, t, trained, sold, demand, "unit_id").collect()))
+
+    found = quotes(t)
+    assert len(found) == offers.count() > 0
+    assert found == quotes(t.up_to(day - datetime.timedelta(days=1)))
+
+
+def test_backtest_quotes_every_phone_bought_in_the_last_year(spark, small_tables_dir, shared):
+    t = ResaleTables(spark, small_tables_dir)
+    rows = models.backtest_appraisals(spark, small_tables_dir)
+    bought = t.units.filter("acquisition_date between '2026-01-01' and '2026-12-31'").join(t.products.filter("product_type = 'Used Phone'"), "product_id", "left_semi")
+    assert rows.select("unit_id").exceptAll(bought.select("unit_id")).count() == 0 and rows.count() == bought.count()
+    sale = t.transactions.groupBy("unit_id").agg(F.min("transaction_date").alias("day"))
+    late = rows.join(t.units.select("unit_id", "acquisition_date"), "unit_id").join(sale, "unit_id", "left")
+    assert late.filter(~F.col("actual_days").eqNullSafe(F.datediff("day", "acquisition_date"))).count() == 0
+    usual = t.up_to("2025-12-31").units.agg(F.median("acquisition_price")).first()[0]
+    error, usual_error = rows.agg(F.avg(F.abs(F.col("buy_median") - F.col("actual_cost"))), F.avg(F.abs(F.col("actual_cost") - usual))).first()
+    assert error < usual_error
