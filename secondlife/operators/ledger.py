@@ -52,16 +52,29 @@ def intake_new_units(report: DataFrame, requests: DataFrame, products: DataFrame
                     "acquisition_price", F.lit(IN_STOCK).alias("status")))
 
 
-def cart_report(carts: DataFrame, units: DataFrame, transactions: DataFrame,
-                start_id: DataFrame | None = None) -> DataFrame:
-    """Distinct carts with error or basket id (max(transaction_id) + position by cart_id)."""
+def checked_carts(carts: DataFrame, units: DataFrame, strict: bool = False) -> DataFrame:
+    """Distinct carts with ``phone_product_id`` and ``error``, null for accepted ones.
+
+    By default a phone may be sold again.  With ``strict``, a cart with a phone that is sold already
+    is rejected; of several carts with one phone, the one with the lowest id gets it."""
     c = carts.dropDuplicates(["cart_id"])
-    known = units.select(F.col("unit_id").alias("_uid"), F.col("product_id").alias("phone_product_id"))
+    known = units.select(F.col("unit_id").alias("_uid"), F.col("product_id").alias("phone_product_id"), F.col("status").alias("_status"))
     checked = (c.join(known, F.col("phone.unit_id") == F.col("_uid"), "left")
                .withColumn("error", F.when(F.col("phone").isNull() | F.col("store_id").isNull()
                                            | (F.col("store_id") == 0), F.lit("missing phone or store"))
-                           .when(F.col("_uid").isNull(), F.lit("unknown unit")))
-               .drop("_uid"))
+                           .when(F.col("_uid").isNull(), F.lit("unknown unit"))))
+    if strict:
+        checked = checked.withColumn("error", F.when(F.col("error").isNull() & (F.col("_status") == SOLD), F.lit("already sold")).otherwise(F.col("error")))
+        # One row for each phone: however many carts want it, they are counted before they meet.
+        winners = checked.filter("error is null").groupBy("_uid").agg(F.min("cart_id").alias("_winner"))
+        checked = (checked.join(winners, "_uid", "left")
+                   .withColumn("error", F.when(F.col("error").isNull() & (F.col("cart_id") != F.col("_winner")), F.lit("already sold"))
+                               .otherwise(F.col("error"))).drop("_winner"))
+    return checked.select(*carts.columns, "phone_product_id", "error")
+
+
+def numbered_carts(checked: DataFrame, transactions: DataFrame, start_id: DataFrame | None = None) -> DataFrame:
+    """Checked carts with their basket id (max(transaction_id) + position by cart_id) and number of sale lines."""
     accepted = checked.filter(F.col("error").isNull())
     start = start_id if start_id is not None else transactions.agg(
         F.coalesce(F.max("transaction_id"), F.lit(0)).alias("_max"))
@@ -73,6 +86,12 @@ def cart_report(carts: DataFrame, units: DataFrame, transactions: DataFrame,
                         .otherwise(0).cast("int")))
 
 
+def cart_report(carts: DataFrame, units: DataFrame, transactions: DataFrame,
+                start_id: DataFrame | None = None) -> DataFrame:
+    """Distinct carts with error or basket id."""
+    return numbered_carts(checked_carts(carts, units), transactions, start_id)
+
+
 def cart_lines(report: DataFrame, as_of) -> DataFrame:
     """One phone line and one line per accessory entry of every accepted cart."""
     asof = dates.as_date(as_of)
@@ -125,6 +144,12 @@ def decrement_stock(stock: DataFrame, report: DataFrame) -> DataFrame:
     return without_stock_taken(stock, stock_taken(report))
 
 
+def oversold(stock: DataFrame) -> DataFrame:
+    """Store and product pairs whose stock is below zero, and by how much."""
+    return (stock.groupBy("store_id", "product_id").agg(F.sum("quantity").alias("_left")).filter("_left < 0")
+            .select("store_id", "product_id", (-F.col("_left")).alias("missing")))
+
+
 def renumber_baskets(transactions: DataFrame) -> DataFrame:
     """Dense basket ids from 1 by (earliest sale date, old id), bucketed by date."""
     first = transactions.groupBy("transaction_id").agg(F.min("transaction_date").alias("first_date"))

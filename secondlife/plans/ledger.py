@@ -16,7 +16,7 @@ from secondlife.operators import ledger
 from secondlife.session import work_dir
 from secondlife.sources import fs
 from secondlife.sources.sinks import materialize, write_table
-from secondlife.sources.tables import ResaleTables
+from secondlife.sources.tables import ResaleTables, table_path
 
 REPORT_COLUMNS = ["cart_id", "transaction_id", "lines_written", "error"]
 
@@ -35,31 +35,28 @@ def intake_units(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, out_
     return report
 
 
-def _cart_state(t: ResaleTables, as_of):
-    report = ledger.cart_report(t.carts, t.units, t.transactions)
-    lines = ledger.cart_lines(report, as_of)
-    return report, lines
+def _planned_carts(t: ResaleTables, out: str, strict: bool = False) -> DataFrame:
+    """The cart report.  Checked carts are written first, so that numbering doesn't look up their phones again."""
+    checked = materialize(ledger.checked_carts(t.carts, t.units, strict), out, "checked_carts")
+    return ledger.numbered_carts(checked, t.transactions)
 
 
 def checkout_lines(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """The sale lines a cart batch produces."""
-    t = ResaleTables(spark, tables_dir)
-    _, lines = _cart_state(t, as_of)
-    return lines
+    t, out = ResaleTables(spark, tables_dir), work_dir(spark, "cart-lines")
+    return ledger.cart_lines(materialize(_planned_carts(t, out), out, "cart_report"), as_of)
 
 
 def mark_units_sold(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unit statuses after the cart batch."""
     t = ResaleTables(spark, tables_dir)
-    report = ledger.cart_report(t.carts, t.units, t.transactions)
-    return ledger.mark_units_sold(t.units, report).select("unit_id", "status")
+    return ledger.mark_units_sold(t.units, ledger.checked_carts(t.carts, t.units)).select("unit_id", "status")
 
 
 def decrement_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accessory stock after the cart batch."""
     t = ResaleTables(spark, tables_dir)
-    report = ledger.cart_report(t.carts, t.units, t.transactions)
-    return ledger.decrement_stock(t.stock, report)
+    return ledger.decrement_stock(t.stock, ledger.checked_carts(t.carts, t.units))
 
 
 def write_checkout_state(t: ResaleTables, report: DataFrame, lines: DataFrame, out: str) -> None:
@@ -71,13 +68,19 @@ def write_checkout_state(t: ResaleTables, report: DataFrame, lines: DataFrame, o
     write_table(rejected, out, "rejected_carts")
 
 
-def checkout_carts(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
-    """Apply a cart batch: write sale lines, statuses, stock and rejections; report per cart."""
+def checkout_carts(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, out_dir: str | None = None,
+                   strict: bool = False) -> DataFrame:
+    """Apply a cart batch: write sale lines, statuses, stock and rejections; report per cart.
+
+    By default a sold phone may be sold again and stock may fall below zero without notice.
+    ``strict`` rejects such carts, and writes the missing stock as the table ``oversold``."""
     t = ResaleTables(spark, tables_dir)
     out = out_dir or work_dir(spark, "checkout")
-    report = materialize(ledger.cart_report(t.carts, t.units, t.transactions), out, "cart_report")
+    report = materialize(_planned_carts(t, out, strict), out, "cart_report")
     lines = ledger.cart_lines(report, as_of)
     write_checkout_state(t, report, lines, out)
+    if strict:
+        write_table(ledger.oversold(spark.read.parquet(table_path(out, "accessory_inventory"))), out, "oversold")
     return report.select(*REPORT_COLUMNS)
 
 
@@ -106,14 +109,19 @@ def _commit(rows: DataFrame, out: str, step: str) -> None:
     fs.touch(rows.sparkSession, f"{out}/commits/{step}={attempt}")
 
 
+def finished_checkout(spark: SparkSession, out: str) -> str | None:
+    """The folder with the tables after a stepwise checkout; none before it has finished."""
+    return _committed(spark, out).get("final")
+
+
 def checkout_in_steps(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
     """Apply a cart batch in one commit per submission day, resumable after a stop.
 
     The whole batch is planned first (acceptance and basket ids in cart_id order over
     the batch) and stored once.  A restart skips committed days and writes the others
     anew; what a stopped attempt left behind is never read.  When every day is committed
-    the final tables are written, and later runs change nothing.  Pass the same
-    ``out_dir`` to resume."""
+    the final tables are written and published all at once (``finished_checkout`` names their
+    folder), and later runs change nothing.  Pass the same ``out_dir`` to resume."""
     t = ResaleTables(spark, tables_dir)
     out = out_dir or work_dir(spark, "checkout-steps")
     if "plan" not in _committed(spark, out):
@@ -131,8 +139,9 @@ def checkout_in_steps(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
             _commit(ledger.cart_lines(plan.filter(F.col("step") == step), as_of), out, step)
     done = _committed(spark, out)
     lines = spark.read.parquet(*[done[s] for s in steps]) if steps else ledger.cart_lines(plan, as_of)
-    write_checkout_state(t, plan.drop("step"), lines, f"{out}/final")
-    fs.touch(spark, f"{out}/commits/final=written")
+    attempt = uuid.uuid4().hex
+    write_checkout_state(t, plan.drop("step"), lines, f"{out}/attempts/final-{attempt}")
+    fs.touch(spark, f"{out}/commits/final={attempt}")
     return plan.select(*REPORT_COLUMNS)
 
 

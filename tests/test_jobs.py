@@ -39,10 +39,17 @@ def test_restarted_checkout_equals_uninterrupted(spark, small_tables_dir, monkey
             patch.setattr(ledger.fs, "touch", _fails_after(markers, ledger.fs.touch))
             with pytest.raises(InterruptedError):
                 ledger.checkout_in_steps(spark, small_tables_dir, out_dir=steps)
+    # Stopped once more between two of the final tables: none of them may be visible.
+    with monkeypatch.context() as patch:
+        patch.setattr(ledger, "write_table", _fails_after(1, ledger.write_table))
+        with pytest.raises(InterruptedError):
+            ledger.checkout_in_steps(spark, small_tables_dir, out_dir=steps)
+    assert ledger.finished_checkout(spark, steps) is None
     report = ledger.checkout_in_steps(spark, small_tables_dir, out_dir=steps)
+    final = ledger.finished_checkout(spark, steps)
     assert _same(report, whole)
     for name in ("transactions", "inventory_units", "accessory_inventory"):
-        assert _same(spark.read.parquet(f"{steps}/final/{name}.parquet"), spark.read.parquet(f"{once}/{name}.parquet"))
+        assert _same(spark.read.parquet(f"{final}/{name}.parquet"), spark.read.parquet(f"{once}/{name}.parquet"))
     again = ledger.checkout_in_steps(spark, small_tables_dir, out_dir=steps)
     assert _same(again, whole)
 
