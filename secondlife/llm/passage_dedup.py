@@ -32,8 +32,10 @@ CONTEXT = BEFORE + LENGTH
 END, OUTSIDE = 0xFE, 0xFF
 #: Bytes of a symbol of the transforms; LENGTH is a multiple of it.
 SYMBOL = 5
-#: Text bytes for each bucket, strings of one merge, and the most shared anchors that are broadcast (8 bytes each).
-BUCKET_BYTES, MERGED_STRINGS, BROADCAST_ANCHORS = 4_000_000, 1_500, 8_000_000
+#: Text bytes for each bucket, and strings of one merge.
+BUCKET_BYTES, MERGED_STRINGS = 4_000_000, 1_500
+#: Bytes of the filter of shared anchors for each byte of text, and at most; and how many bits mark an anchor.
+FILTER_SHARE, FILTER_BYTES, ANCHOR_BITS = 1 / 32, 256 << 20, 4
 
 
 def anchors(letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -196,8 +198,18 @@ def _letters(text: str | None) -> np.ndarray:
     return np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)
 
 
-def _shared_anchors(docs: DataFrame, buckets: int) -> np.ndarray | None:
-    """Sorted hashes of the anchors that occur in several documents; None if they are too many to broadcast."""
+def _marks(anchor: np.ndarray, slice_bytes: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Byte and bit of each mark that anchors have in their bucket's slice of the filter."""
+    for n in range(ANCHOR_BITS):
+        place = (mixed(anchor + np.uint64(n * 0x9E3779B97F4A7C15 % 2 ** 64)) % np.uint64(8 * slice_bytes)).astype(np.int64)
+        yield place >> 3, np.uint8(1) << (place & 7).astype(np.uint8)
+
+
+def _shared_anchors(docs: DataFrame, buckets: int, slice_bytes: int) -> np.ndarray:
+    """A Bloom filter of the anchors that occur in several documents, with a slice for each bucket.
+
+    Its size is bounded.  Where it gets crowded it lets through more anchors that only one
+    document has, which costs time but changes no result."""
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found, times = np.unique(np.concatenate([np.zeros(0, np.uint64), *(np.unique(anchors(_letters(text))[1]) for text in batch["text"])]),
@@ -212,13 +224,17 @@ def _shared_anchors(docs: DataFrame, buckets: int) -> np.ndarray | None:
     def shared(rows: pd.DataFrame) -> pd.DataFrame:
         packed = np.frombuffer(b"".join(rows["anchors"]), np.uint8).reshape(-1, 5)
         found, times = np.unique(np.pad(packed, ((0, 0), (0, 3))).view("<u8")[:, 0], return_counts=True)
-        return pd.DataFrame({"anchors": [found[times > 1].tobytes()], "n": [int((times > 1).sum())]})
+        marked = np.zeros(slice_bytes, np.uint8)
+        for byte, bit in _marks(found[times > 1], slice_bytes):
+            np.bitwise_or.at(marked, byte, bit)
+        return pd.DataFrame({"bucket": rows["bucket"].iloc[:1], "marked": [marked.tobytes()]})
 
     found = written(docs.select("text").mapInPandas(send, "bucket long, anchors binary").groupBy("bucket")
-                    .applyInPandas(shared, "anchors binary, n long"), "anchors")
-    if (found.agg(F.sum("n")).first()[0] or 0) > BROADCAST_ANCHORS:
-        return None
-    return np.unique(np.concatenate([np.zeros(0, np.uint64), *(np.frombuffer(row[0], np.uint64) for row in found.select("anchors").toLocalIterator())]))
+                    .applyInPandas(shared, "bucket long, marked binary"), "anchors")
+    slices = np.zeros((buckets, slice_bytes), np.uint8)
+    for bucket, marked in found.toLocalIterator():
+        slices[bucket] = np.frombuffer(marked, np.uint8)
+    return slices
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
@@ -226,7 +242,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     with a smaller id: ``key, start, end``, overlapping."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(8, math.ceil(size / BUCKET_BYTES))
-    shared = docs.sparkSession.sparkContext.broadcast(_shared_anchors(docs, buckets))
+    slice_bytes = max(64, math.ceil(min(size * FILTER_SHARE, FILTER_BYTES) / buckets))
+    shared = docs.sparkSession.sparkContext.broadcast(_shared_anchors(docs, buckets, slice_bytes))
     around = np.arange(-BEFORE, LENGTH)
 
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -236,11 +253,11 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
             for key, doc, text in zip(batch["key"], batch["doc_id"], batch["text"], strict=True):
                 letters = _letters(text)
                 places, found = anchors(letters)
-                if known is not None and len(places):
-                    short = found >> np.uint64(24)
-                    slot = np.minimum(np.searchsorted(known, short), max(len(known) - 1, 0))
-                    keep = known[slot] == short if len(known) else np.zeros(len(short), bool)
-                    places, found = places[keep], found[keep]
+                slot = (found % np.uint64(buckets)).astype(np.int64)
+                keep = np.ones(len(found), bool)
+                for byte, bit in _marks(found >> np.uint64(24), slice_bytes):
+                    keep &= (known[slot, byte] & bit) > 0
+                places, found = places[keep], found[keep]
                 if len(places):
                     padded = np.concatenate([np.full(BEFORE, OUTSIDE, np.uint8), letters, np.full(LENGTH, OUTSIDE, np.uint8)])
                     contexts.append(padded[(places + BEFORE)[:, None] + around])
