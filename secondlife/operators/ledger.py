@@ -155,3 +155,17 @@ def renumber_baskets(transactions: DataFrame) -> DataFrame:
     first = transactions.groupBy("transaction_id").agg(F.min("transaction_date").alias("first_date"))
     return number_rows(first, [F.col("transaction_id")], [F.col("first_date"), id_block(F.col("transaction_id"))],
                        name="new_transaction_id")
+
+
+def stock_moves(stores: DataFrame, opening: DataFrame, taken_in: DataFrame, sold: DataFrame, closing: DataFrame,
+                lines: DataFrame) -> DataFrame:
+    """Per store its in-stock phones before and after, those taken in and sold (of the rows given), and the revenue of new sale lines."""
+    counted = {"opening_units": opening.filter(F.col("status") == IN_STOCK), "taken_in": taken_in,
+               "sold_units": sold.filter(F.col("status") == IN_STOCK), "closing_units": closing.filter(F.col("status") == IN_STOCK)}
+    revenue = lines.groupBy("store_id").agg(F.sum("final_sale_price").alias("revenue"))
+    moves = stores.select("store_id")
+    for name, rows in counted.items():
+        moves = moves.join(rows.groupBy("store_id").agg(F.count(F.lit(1)).alias(name)), "store_id", "left")
+    return (moves.join(revenue, "store_id", "left")
+            .select("store_id", *[F.coalesce(name, F.lit(0)).cast("long").alias(name) for name in counted],
+                    F.coalesce("revenue", F.lit(0)).cast("decimal(22,2)").alias("revenue")))

@@ -177,3 +177,41 @@ def recommender_hit_rate(baskets: DataFrame, products: DataFrame, top: DataFrame
     return agg.select("baskets_evaluated", "hits",
                       F.when(F.col("baskets_evaluated") > 0, 100.0 * F.col("hits") / F.col("baskets_evaluated"))
                       .otherwise(F.lit(0.0)).alias("hit_rate"))
+
+
+def blended_picks(scores: DataFrame, popularity_percents: list[int], top_n: int = 3) -> DataFrame:
+    """Best ``top_n`` accessories of each phone for every weight of popularity (the rest goes to co-purchase).
+
+    Scores are compared as whole numbers over a common denominator, so rounding never decides a rank."""
+    phone = Window.partitionBy("phone_product_id")
+    exact = lambda c: c.cast("decimal(16,0)")
+    most = lambda name: exact(F.greatest(F.lit(1), F.max(name).over(phone)))
+    percent, rest = F.col("popularity_percent").cast("decimal(3,0)"), (100 - F.col("popularity_percent")).cast("decimal(3,0)")
+    points = (scores.select("phone_product_id", "accessory_product_id", (exact(F.col("pop")) * most("co")).alias("_pop"),
+                            (exact(F.col("co")) * most("pop")).alias("_co"))
+              .withColumn("popularity_percent", F.explode(F.array(*map(F.lit, popularity_percents))))
+              .withColumn("_points", F.col("_pop") * percent + F.col("_co") * rest))
+    order = Window.partitionBy("phone_product_id", "popularity_percent").orderBy(F.desc("_points"), "accessory_product_id")
+    return (points.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top_n)
+            .select("phone_product_id", "popularity_percent", "accessory_product_id"))
+
+
+def basket_kinds(baskets: DataFrame, products: DataFrame) -> DataFrame:
+    """Mixed baskets counted by the phone that stands for their first phone's name, and by their accessories."""
+    names = products.select(F.col("product_id").alias("first_phone_product_id"), "model_name")
+    phones = lowest_id_per_name(products, PHONE).select("model_name", F.col("product_id").alias("phone_product_id"))
+    return (baskets.join(names, "first_phone_product_id").join(phones, "model_name")
+            .groupBy("phone_product_id", "accessory_ids").agg(F.count(F.lit(1)).alias("baskets")))
+
+
+def hits_by_blend(kinds: DataFrame, picks: DataFrame, blends: DataFrame) -> DataFrame:
+    """How many baskets each blend's picks hit, one row per row of ``blends`` (``popularity_percent``); the best one is ``chosen``."""
+    picked = picks.groupBy("phone_product_id", "popularity_percent").agg(F.collect_list("accessory_product_id").alias("_picks"))
+    counted = (kinds.join(picked, "phone_product_id").groupBy("popularity_percent")
+               .agg(F.sum("baskets").alias("_all"), F.sum(F.when(F.arrays_overlap("accessory_ids", "_picks"), F.col("baskets")).otherwise(0)).alias("_hits")))
+    rows = blends.join(counted, "popularity_percent", "left").select(
+        "popularity_percent", F.coalesce("_all", F.lit(0)).alias("baskets_evaluated"), F.coalesce("_hits", F.lit(0)).alias("hits"))
+    best = rows.agg(F.max_by("popularity_percent", F.struct("hits", -F.col("popularity_percent"))).alias("_best"))
+    share = F.when(F.col("baskets_evaluated") > 0, 100.0 * F.col("hits") / F.col("baskets_evaluated")).otherwise(F.lit(0.0))
+    return rows.crossJoin(F.broadcast(best)).select("popularity_percent", "baskets_evaluated", "hits", share.alias("hit_rate"),
+                                                    (F.col("popularity_percent") == F.col("_best")).alias("chosen"))

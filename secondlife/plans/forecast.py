@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from secondlife import DEFAULT_AS_OF
 from secondlife.functions import dates
+from secondlife.models import demand_levels as levels
 from secondlife.models import forecast
 from secondlife.operators.demand import daily_counts, daily_sales, forecast_errors, forecast_total as total
 from secondlife.session import work_dir
@@ -54,3 +55,10 @@ def backtest_demand_forecast(spark: SparkSession, tables_dir: str, as_of=DEFAULT
     daily = (forecast.forecast_dates(params, F.date_add(cutoff, 1), end).join(counts, ["product_id", "date"], "left")
              .withColumn("actual", F.coalesce("actual", F.lit(0))))
     return forecast_errors(materialize(daily, out, "daily_forecasts"))
+
+
+def demand_levels(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """When demand for each phone model shifted, and its daily pace in between; days without sales count as 0."""
+    t = ResaleTables(spark, tables_dir)
+    known = t.transactions.filter(F.col("transaction_date") <= dates.as_date(as_of))
+    return levels.demand_levels(daily_sales(known, t.products), as_of)

@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from secondlife import DEFAULT_AS_OF, schemas
-from secondlife.operators import ledger
+from secondlife.operators import allocation, catalog, ledger, recommend, valuation
 from secondlife.session import work_dir
 from secondlife.sources import fs
 from secondlife.sources.sinks import materialize, write_table
-from secondlife.sources.tables import ResaleTables, table_path
+from secondlife.sources.tables import ResaleTables, read_table, table_path
 
 REPORT_COLUMNS = ["cart_id", "transaction_id", "lines_written", "error"]
 
@@ -145,6 +145,59 @@ def checkout_in_steps(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
     return plan.select(*REPORT_COLUMNS)
 
 
+def allocate_cart_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each waiting cart gets, first come, first served: its phone, and accessories as far as the store's stock lasts."""
+    t = ResaleTables(spark, tables_dir)
+    out, carts = work_dir(spark, "allocation"), t.carts.dropDuplicates(["cart_id"])
+    phones = materialize(allocation.phone_shares(carts, t.units), out, "phone_shares")
+    served = phones.filter("allocated = 1").select("cart_id")
+    return allocation.allocate_stock(phones, allocation.accessory_shares(carts, served, t.stock))
+
+
+def _publish(spark: SparkSession, out: str, step: str, write) -> str:
+    """The folder of a committed step.  If there is none yet, ``write`` fills a new one, which counts from its marker on."""
+    if step not in _committed(spark, out):
+        attempt = uuid.uuid4().hex
+        write(f"{out}/attempts/{step}-{attempt}")
+        fs.touch(spark, f"{out}/commits/{step}={attempt}")
+    return _committed(spark, out)[step]
+
+
+def closed_day(spark: SparkSession, out: str) -> str | None:
+    """The folder with all tables after the nightly close; none before it has finished."""
+    return _committed(spark, out).get("day")
+
+
+def close_business_day(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
+    """Apply the day's intake, then its carts, renew price and alert lists, and report how each store's phone stock moved.
+
+    All tables of the day become visible at once, in the folder that ``closed_day`` names.  After a
+    stop, pass the same ``out_dir``: finished steps are kept, and nothing is applied twice."""
+    t = ResaleTables(spark, tables_dir)
+    out = out_dir or work_dir(spark, "day")
+    taken_in = _publish(spark, out, "intake", lambda folder: intake_units(spark, tables_dir, as_of, folder))
+
+    def close(folder: str) -> None:
+        opening = t.units
+        rejected = spark.read.parquet(table_path(taken_in, "rejected_intake_requests"))
+        accepted = (spark.read.parquet(table_path(taken_in, "intake_report")).filter("error is null").select("request_id")
+                    .join(t.intake_requests.dropDuplicates(["request_id"]), "request_id"))
+        day = ResaleTables(spark, tables_dir)
+        day.units = read_table(spark, taken_in, "inventory_units")
+        report = materialize(_planned_carts(day, folder), folder, "cart_report")
+        lines = ledger.cart_lines(report, as_of)
+        write_checkout_state(day, report, lines, folder)
+        write_table(rejected, folder, "rejected_intake_requests")
+        units, transactions, stock = (read_table(spark, folder, name) for name in ("inventory_units", "transactions", "accessory_inventory"))
+        write_table(valuation.markdown_prices(units, t.products, as_of), folder, "markdown_prices")
+        write_table(recommend.discontinuation_alerts(t.products, transactions, catalog.build_compatibility(t.products), stock, as_of),
+                    folder, "discontinuation_alerts")
+        sold = day.units.join(ledger.sold_unit_ids(report), "unit_id", "left_semi")
+        write_table(ledger.stock_moves(t.stores, opening, accepted, sold, units, lines), folder, "stock_moves")
+
+    return spark.read.parquet(table_path(_publish(spark, out, "day", close), "stock_moves"))
+
+
 # Reference SQL (DuckDB dialect) for the batch changes; as-of date 2026-12-31.
 
 INTAKE_DECISIONS_SQL = """
@@ -200,3 +253,35 @@ BASKETS_IN_TIME_ORDER_SQL = """
 SELECT transaction_id, min(transaction_date) AS first_date,
        row_number() OVER (ORDER BY min(transaction_date), transaction_id) AS new_transaction_id
 FROM transactions GROUP BY transaction_id"""
+
+STOCK_FOR_WAITING_CARTS_SQL = """
+WITH c AS (SELECT DISTINCT * FROM carts),
+p AS (SELECT cart_id, submitted_at, phone.unit_id AS item_id,
+             coalesce(store_id, 0) <> 0 AND phone.unit_id IN (SELECT unit_id FROM inventory_units WHERE status = 'In Stock') AS valid
+      FROM c WHERE phone.unit_id IS NOT NULL),
+g AS (SELECT *, (valid AND row_number() OVER (PARTITION BY item_id, valid ORDER BY submitted_at, cart_id) = 1)::BIGINT AS allocated FROM p),
+e AS (SELECT cart_id, submitted_at, store_id, unnest(accessories) AS a FROM c),
+w AS (SELECT cart_id, submitted_at, store_id, a.product_id AS item_id, sum(a.quantity)::BIGINT AS wanted,
+             cart_id IN (SELECT cart_id FROM g WHERE allocated = 1) AS served
+      FROM e WHERE a.product_id IS NOT NULL AND a.quantity >= 1 GROUP BY 1, 2, 3, 4),
+s AS (SELECT store_id, product_id AS item_id, sum(quantity) AS held FROM accessory_inventory GROUP BY 1, 2),
+r AS (SELECT w.*, greatest(0, coalesce(held, 0)) - sum(wanted) OVER (PARTITION BY w.store_id, w.item_id, served ORDER BY submitted_at, cart_id)
+             + wanted AS remaining FROM w LEFT JOIN s ON s.store_id = w.store_id AND s.item_id = w.item_id)
+SELECT cart_id, 'phone' AS item_type, item_id, 1::BIGINT AS wanted, allocated FROM g
+UNION ALL
+SELECT cart_id, 'accessory', item_id, wanted, CASE WHEN served THEN greatest(0, least(wanted, remaining)) ELSE 0 END::BIGINT FROM r"""
+
+STOCK_MOVES_OF_THE_DAY_SQL = f"""
+WITH a AS (SELECT d.unit_id, d.product_id, r.store_id, 'In Stock' AS status
+           FROM ({INTAKE_DECISIONS_SQL}) d JOIN (SELECT DISTINCT * FROM intake_requests) r USING (request_id) WHERE d.error IS NULL),
+u AS (SELECT unit_id, product_id, store_id, status FROM inventory_units UNION ALL SELECT * FROM a),
+d AS (WITH inventory_units AS (SELECT * FROM u) SELECT * FROM ({_CART_DECISIONS_SQL}) x WHERE error IS NULL),
+l AS (SELECT store_id, phone.price AS price FROM d UNION ALL
+      SELECT store_id, x.price FROM (SELECT store_id, unnest(accessories) AS x FROM d)),
+m AS (SELECT store_id, count(*) FILTER (WHERE status = 'In Stock') AS held,
+             count(*) FILTER (WHERE status = 'In Stock' AND unit_id IN (SELECT phone.unit_id FROM d)) AS sold FROM u GROUP BY 1)
+SELECT s.store_id, (SELECT count(*) FROM inventory_units i WHERE i.store_id = s.store_id AND i.status = 'In Stock') AS opening_units,
+       (SELECT count(*) FROM a WHERE a.store_id = s.store_id) AS taken_in, coalesce(m.sold, 0) AS sold_units,
+       coalesce(m.held - m.sold, 0) AS closing_units,
+       coalesce((SELECT sum(price) FROM l WHERE l.store_id = s.store_id), 0)::DECIMAL(22,2) AS revenue
+FROM stores s LEFT JOIN m USING (store_id)"""

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from secondlife import DEFAULT_AS_OF
+from secondlife.functions import dates
 from secondlife.operators import catalog, recommend
 from secondlife.plans.catalog import BASE_MODEL_SQL, COMPATIBLE_PAIRS_SQL
 from secondlife.schemas import ACCESSORY
 from secondlife.session import work_dir
-from secondlife.sources.sinks import materialize
+from secondlife.sources.sinks import materialize, write_table
 from secondlife.sources.tables import ResaleTables
 
 
@@ -122,6 +123,27 @@ def refresh_recommender_state(spark: SparkSession, tables_dir: str, out_dir: str
                     F.coalesce("n_edges", F.lit(0)).cast("bigint").alias("compatible_phones")))
 
 
+def tune_recommender_weights(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, days: int = 365, out_dir: str | None = None) -> DataFrame:
+    """How well each blend of popularity and co-purchase, learnt from earlier sales, predicts the baskets of the last ``days``.
+
+    Writes the chosen blend as ``recommender_weights`` (``pop_weight, co_weight``), as ``score_accessories`` takes them."""
+    t = ResaleTables(spark, tables_dir)
+    out, end = out_dir or work_dir(spark, "recommender-weights"), dates.as_date(as_of)
+    cutoff, day = F.date_sub(end, days), F.col("transaction_date")
+    earlier, later = t.transactions.filter(day <= cutoff), t.transactions.filter((day > cutoff) & (day <= end))
+    kinds = materialize(recommend.basket_kinds(recommend.mixed_baskets(later, t.products), t.products), out, "later_baskets")
+    # Only phones that stand in later baskets need scores.
+    edges = catalog.build_compatibility(t.products).join(kinds.select("phone_product_id").distinct(), "phone_product_id", "left_semi")
+    scores = recommend.score_accessories(edges, t.products, recommend.accessory_popularity(earlier, t.products),
+                                         recommend.co_purchase_counts(earlier, t.products))
+    percents = list(range(0, 101, 10))
+    blends = spark.createDataFrame([(p,) for p in percents], "popularity_percent int")
+    found = materialize(recommend.hits_by_blend(kinds, recommend.blended_picks(scores, percents), blends), out, "blends")
+    write_table(found.filter("chosen").select((F.col("popularity_percent") / 100).alias("pop_weight"),
+                                              (1 - F.col("popularity_percent") / 100).alias("co_weight")), out, "recommender_weights")
+    return found
+
+
 # Reference SQL (DuckDB dialect) for the recommender jobs; as-of date 2026-12-31.
 
 ACCESSORY_SALE_LINE_COUNTS_SQL = """
@@ -222,3 +244,21 @@ SELECT a.product_id, coalesce(pop.popularity, 0) AS popularity,
        coalesce((SELECT sum(count) FROM co WHERE co.accessory_product_id = a.product_id), 0) AS co_purchase_total,
        (SELECT count(*) FROM e WHERE e.accessory_product_id = a.product_id) AS compatible_phones
 FROM products a LEFT JOIN pop USING (product_id) WHERE a.product_type = 'Accessory'"""
+
+RECOMMENDER_BLENDS_SQL = f"""
+WITH earlier AS (SELECT * FROM transactions WHERE transaction_date <= DATE '2026-12-31' - 365),
+later AS (SELECT * FROM transactions WHERE transaction_date > DATE '2026-12-31' - 365 AND transaction_date <= DATE '2026-12-31'),
+s AS (WITH transactions AS (SELECT * FROM earlier) SELECT phone_product_id, accessory_product_id, pop::HUGEINT AS pop, co::HUGEINT AS co
+      FROM ({ACCESSORY_SCORES_SQL}) x),
+b AS (WITH transactions AS (SELECT * FROM later) SELECT * FROM ({PHONE_AND_ACCESSORY_BASKETS_SQL}) x),
+m AS (SELECT *, greatest(1, max(pop) OVER w) AS most_pop, greatest(1, max(co) OVER w) AS most_co FROM s WINDOW w AS (PARTITION BY phone_product_id)),
+k AS (SELECT phone_product_id, accessory_product_id, p, row_number() OVER (PARTITION BY phone_product_id, p
+             ORDER BY p * pop * most_co + (100 - p) * co * most_pop DESC, accessory_product_id) AS rank
+      FROM m, (SELECT unnest(range(0, 101, 10)) AS p)),
+r AS (SELECT phone_product_id, p, list(accessory_product_id) AS recs FROM k WHERE rank <= 3 GROUP BY 1, 2),
+ph AS (SELECT model_name, min(product_id) AS phone_product_id FROM products WHERE product_type = 'Used Phone' GROUP BY 1),
+h AS (SELECT r.p, count(*) AS n, count(*) FILTER (WHERE list_has_any(b.accessory_ids, r.recs)) AS hits
+      FROM b JOIN products q ON q.product_id = b.first_phone_product_id JOIN ph ON ph.model_name = q.model_name
+      JOIN r ON r.phone_product_id = ph.phone_product_id GROUP BY 1)
+SELECT p::INT AS popularity_percent, n AS baskets_evaluated, hits, 100.0::DOUBLE * hits / n AS hit_rate,
+       row_number() OVER (ORDER BY hits DESC, p) = 1 AS chosen FROM h"""

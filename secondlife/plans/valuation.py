@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from secondlife import DEFAULT_AS_OF
 from secondlife.functions import dates
-from secondlife.operators import valuation
+from secondlife.models.price_rule import purchase_sums, solve_price_rule
+from secondlife.operators import sell_through, valuation
 from secondlife.schemas import PHONE
 from secondlife.session import work_dir
 from secondlife.sources.sinks import materialize
@@ -150,3 +151,42 @@ SELECT store_id, CASE WHEN held < 0 THEN 'not yet acquired' WHEN held <= 30 THEN
                       WHEN held <= 180 THEN '91-180' ELSE '181+' END AS age_bucket,
        count(*) AS units, sum(acquisition_price) AS cost_total, max(held) AS oldest_days
 FROM u GROUP BY 1, 2"""
+
+
+def calibrate_price_rule(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The factors of the book-value rule that fit real purchases best; null where the purchases leave one open."""
+    t = ResaleTables(spark, tables_dir)
+    sums = purchase_sums(t.units, t.products).collect()  # one row per grade
+    return spark.createDataFrame(list(solve_price_rule(sums).items()), "parameter string, value double")
+
+
+def sell_through_curves(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """How fast each phone model and grade sells, units still in stock included."""
+    t = ResaleTables(spark, tables_dir)
+    return sell_through.sell_through_curves(sell_through.days_until_sale(t.units, t.transactions, as_of))
+
+
+PRICE_RULE_SQL = """
+WITH r AS (SELECT u.grade, greatest(0, date_diff('day', p.release_date, u.acquisition_date)) AS age,
+                  coalesce(u.acquisition_date > p.successor_release_date, false)::INT AS late,
+                  ln(u.acquisition_price::DOUBLE / p.original_msrp::DOUBLE) AS y
+           FROM inventory_units u JOIN products p USING (product_id)
+           WHERE p.product_type = 'Used Phone' AND p.release_date IS NOT NULL AND u.grade IN ('A', 'B', 'C', 'D')
+             AND u.acquisition_price > 0 AND u.acquisition_price <= p.original_msrp),
+m AS (SELECT grade, avg(age) AS age, avg(late) AS late, avg(y) AS y FROM r GROUP BY 1),
+c AS (SELECT sum((r.age - m.age) ** 2) AS aa, sum((r.age - m.age) * (r.late - m.late)) AS al, sum((r.late - m.late) ** 2) AS ll,
+             sum((r.age - m.age) * (r.y - m.y)) AS ay, sum((r.late - m.late) * (r.y - m.y)) AS ly FROM r JOIN m USING (grade)),
+s AS (SELECT (ll * ay - al * ly) / (aa * ll - al * al) AS daily, (aa * ly - al * ay) / (aa * ll - al * al) AS fall FROM c)
+SELECT 'grade_' || grade AS parameter, exp(y - daily * age - fall * late) AS value FROM m, s
+UNION ALL SELECT 'daily_decay_rate', 1 - exp(daily) FROM s UNION ALL SELECT 'successor_release_drop', exp(fall) FROM s"""
+
+SELL_THROUGH_SQL = """
+WITH f AS (SELECT unit_id, min(transaction_date) AS first_sale FROM transactions GROUP BY 1),
+u AS (SELECT u.product_id, u.grade, coalesce(first_sale <= DATE '2026-12-31', false) AS is_sold,
+             date_diff('day', u.acquisition_date, CASE WHEN first_sale <= DATE '2026-12-31' THEN first_sale ELSE DATE '2026-12-31' END) AS days
+      FROM inventory_units u LEFT JOIN f USING (unit_id)
+      WHERE u.acquisition_date <= DATE '2026-12-31' AND NOT (first_sale IS NULL AND u.status = 'Sold')),
+d AS (SELECT product_id, grade, days::INT AS days, count(*) FILTER (WHERE is_sold) AS sold, count(*) AS n FROM u WHERE days >= 0 GROUP BY 1, 2, 3),
+r AS (SELECT *, (sum(n) OVER (PARTITION BY product_id, grade ORDER BY days DESC))::BIGINT AS at_risk FROM d)
+SELECT product_id, grade, days, at_risk, sold, product(1 - sold / at_risk) OVER (PARTITION BY product_id, grade ORDER BY days) AS unsold_share
+FROM r WHERE sold > 0"""
