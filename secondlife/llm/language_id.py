@@ -2,7 +2,8 @@
 
 A text is a normalised TF-IDF vector of its letter trigrams.  Every language has several
 centroids, found by clustering, and a text gets the language of the centroid with the
-largest cosine.  Texts too far from every centroid are rejected.
+largest cosine.  Texts too far from every centroid are rejected; how far is too far is learnt
+for each size of text, as short texts are further from their language than long ones.
 """
 
 from __future__ import annotations
@@ -21,16 +22,18 @@ from secondlife.llm.texts import add_text_columns, words_as_bytes
 
 UNKNOWN = "und"
 GRAMS = 1 << 13
-#: A text whose best cosine is lower is rejected.
-LEAST_SIMILARITY = 0.05
+#: A text is rejected below this share of the lowest cosine of labelled texts of its size.
+LEAST_SHARE = 0.5
 
 
 @dataclass
 class LanguageModel:
-    """``centroids`` has a unit vector in each row, ``languages`` the language of each row."""
+    """``centroids`` has a unit vector in each row, ``languages`` the language of each row, ``lowest`` the
+    lowest cosine of labelled texts of each size (see ``_size``)."""
     idf: np.ndarray
     centroids: np.ndarray
     languages: list[str]
+    lowest: np.ndarray
 
 
 def gram_counts(text: str | None) -> np.ndarray | None:
@@ -48,6 +51,11 @@ def _weighted(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
 
 
+def _size(counts: np.ndarray) -> np.ndarray:
+    """How often the number of distinct grams of each text can be halved."""
+    return np.log2(np.maximum(np.count_nonzero(counts, axis=1), 1)).astype(int)
+
+
 def _document_frequencies(texts: DataFrame) -> tuple[int, np.ndarray]:
     """Number of texts with letters, and in how many each gram occurs."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -84,7 +92,8 @@ def fit_languages(labelled: DataFrame, clusters: int = 4, sample_per_language: i
     """Learns from ``labelled`` (``doc_id, text, lang``); rows without text, letters or language don't count.
 
     Document frequencies cover all rows.  Centroids are clustered on at most
-    ``sample_per_language`` texts of each language, picked by a hash of their id.
+    ``sample_per_language`` texts of each language, picked by a hash of their id; the same texts
+    tell how similar a text of some size is at least.  Sizes without any take the next smaller one's value.
     """
     labelled = in_small_batches(labelled).select("doc_id", "text", "lang").filter("lang is not null and text is not null")
     total, frequencies = _document_frequencies(labelled.select("text"))
@@ -104,31 +113,40 @@ def fit_languages(labelled: DataFrame, clusters: int = 4, sample_per_language: i
     rows = (labelled.join(F.broadcast(picked), "doc_id", "left_semi").select("text", "lang")
             .mapInPandas(vectors, "lang string, counts binary").toPandas())
     centroids, languages = [np.zeros((0, GRAMS), np.float32)], []
+    lowest = np.full(GRAMS.bit_length(), np.inf)
     for lang, own in sorted(rows.groupby("lang")):
         counts = np.stack([np.frombuffer(c, np.uint16) for c in sorted(own["counts"])])
-        centroids.append(_cluster(_weighted(counts, idf), clusters))
+        vectors_of_lang = _weighted(counts, idf)
+        centroids.append(_cluster(vectors_of_lang, clusters))
         languages += [lang] * len(centroids[-1])
-    return LanguageModel(idf, np.concatenate(centroids), languages)
+        np.minimum.at(lowest, _size(counts), (vectors_of_lang @ centroids[-1].T).max(axis=1))
+    for size, cosine in enumerate(lowest):
+        if np.isinf(cosine):
+            lowest[size] = lowest[size - 1] if size else 0
+    return LanguageModel(idf, np.concatenate(centroids), languages, lowest)
 
 
-def predict_languages(docs: DataFrame, model: LanguageModel, least_similarity: float = LEAST_SIMILARITY) -> DataFrame:
+def predict_languages(docs: DataFrame, model: LanguageModel, least_share: float = LEAST_SHARE) -> DataFrame:
     """``docs`` (``text`` and more) with ``lang_pred, score, rejected``; existing columns of those names are replaced.
 
-    ``score`` is the cosine to the nearest centroid.  A null text, or one without a letter,
+    ``score`` is the cosine to the nearest centroid.  A text is rejected if that is less than ``least_share``
+    of the lowest one among labelled texts of about its size.  Repeated rows get equal results.  A null text, or one without a letter,
     gets ``und``, 0 and is rejected; so does every text if the model learnt no language.
     """
     shared = broadcast_by_value(docs.sparkSession, model)
 
     def predict(texts: list[str | None]) -> list[list]:
-        languages, scores, fit = [UNKNOWN] * len(texts), [0.0] * len(texts), shared.value
+        languages, scores, rejected, fit = [UNKNOWN] * len(texts), [0.0] * len(texts), [True] * len(texts), shared.value
         for start in range(0, len(texts), 256):
             found = [(start + n, counts) for n, text in enumerate(texts[start:start + 256])
                      if (counts := gram_counts(text)) is not None]
             if found and fit.languages:
-                cosines = _weighted(np.stack([c for _, c in found]), fit.idf) @ fit.centroids.T
-                for (n, _), best, cosine in zip(found, cosines.argmax(axis=1), cosines.max(axis=1), strict=True):
-                    languages[n], scores[n] = fit.languages[best], float(min(1, max(0, cosine)))
-        return [languages, scores, [n == UNKNOWN or s < least_similarity for n, s in zip(languages, scores, strict=True)]]
+                counts = np.stack([c for _, c in found])
+                cosines = _weighted(counts, fit.idf) @ fit.centroids.T
+                least = least_share * fit.lowest[_size(counts)]
+                for (n, _), best, cosine, limit in zip(found, cosines.argmax(axis=1), cosines.max(axis=1), least, strict=True):
+                    languages[n], scores[n], rejected[n] = fit.languages[best], float(min(1, max(0, cosine))), bool(cosine < limit)
+        return [languages, scores, rejected]
 
     return add_text_columns(docs, [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType()),
                                    T.StructField("rejected", T.BooleanType())], predict)

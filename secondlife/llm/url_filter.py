@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from secondlife.llm.tables import broadcast_if_small
+
 
 def list_intervals(entries: DataFrame) -> DataFrame:
     """Validity intervals from dated entries (``pattern, verdict, listed_on``).
@@ -57,18 +59,18 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     Adds ``host, list_verdict, list_pattern, allowed``.  The longest pattern in force
     decides.  A capture that no entry covers is allowed; so is one without a fetch date or
     with a URL without host, as no entry can cover it.  Existing columns of those names are
-    replaced.  Each distinct URL and date is looked up once, so repeated captures cost nothing.
+    replaced, all others kept.  Each distinct URL and date is looked up once, so repeated captures cost
+    nothing.  A list of some million intervals goes to every executor, so that all hosts of one top-level domain needn't meet in one task.
     """
     looked_up = (captures.select("url", "fetched_on").filter("url is not null and fetched_on is not null").distinct()
                  .select("url", "fetched_on", F.explode(url_patterns(F.col("url"))).alias("pattern")))
     in_force = ((F.col("fetched_on") >= F.col("valid_from"))
                 & (F.col("valid_to").isNull() | (F.col("fetched_on") < F.col("valid_to"))))
-    verdicts = (looked_up.join(list_intervals(entries), "pattern").filter(in_force).groupBy("url", "fetched_on")
+    verdicts = (looked_up.join(broadcast_if_small(list_intervals(entries)), "pattern").filter(in_force).groupBy("url", "fetched_on")
                 .agg(F.max(F.struct(F.length("pattern").alias("length"), "pattern", "verdict")).alias("hit"))
                 .select(F.col("url").alias("_url"), F.col("fetched_on").alias("_on"), "hit"))
-    kept = captures.drop("host", "list_verdict", "list_pattern", "allowed", "_url", "_on", "hit")
-    return (kept.join(verdicts, (kept["url"] == verdicts["_url"]) & (kept["fetched_on"] == verdicts["_on"]), "left")
-            .withColumns({"host": url_host(F.col("url")), "list_verdict": F.col("hit.verdict"),
-                          "list_pattern": F.col("hit.pattern"),
-                          "allowed": F.coalesce(F.col("hit.verdict") != "block", F.lit(True))})
-            .drop("_url", "_on", "hit"))
+    replaced = {"host", "list_verdict", "list_pattern", "allowed"}
+    rows = captures.select(F.struct(*(c for c in captures.columns if c not in replaced)).alias("_row"))
+    return (rows.join(verdicts, (F.col("_row.url") == F.col("_url")) & (F.col("_row.fetched_on") == F.col("_on")), "left")
+            .select("_row.*", url_host(F.col("_row.url")).alias("host"), F.col("hit.verdict").alias("list_verdict"),
+                    F.col("hit.pattern").alias("list_pattern"), F.coalesce(F.col("hit.verdict") != "block", F.lit(True)).alias("allowed")))

@@ -152,6 +152,15 @@ def test_languages_on_held_out_texts(spark):
     assert all(0 <= r["score"] <= 1 for r in found) and [r["rejected"] for r in found] == [False, False, True, True, True]
 
 
+def test_a_language_that_was_not_learnt_is_rejected(spark, tables_dir):
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text", "lang")
+    model = fit_languages(docs.filter("lang <> 'es' and doc_id % 2 = 0"))
+    found = predict_languages(docs.filter("doc_id % 2 = 1 and length(text) > 300"), model).select("lang", "lang_pred", "rejected").collect()
+    unknown, known = [r for r in found if r["lang"] == "es"], [r for r in found if r["lang"] not in ("es", None)]
+    assert len(unknown) > 10 and sum(r["rejected"] for r in unknown) >= 0.95 * len(unknown)
+    assert not any(r["rejected"] for r in known) and sum(r["lang"] == r["lang_pred"] for r in known) >= 0.98 * len(known)
+
+
 def test_toxicity_chain_on_held_out_texts(spark):
     rows = [(n, prose(n, 40) + (" vilewordx" if n % 3 == 0 else "") + (" junkmark" if n % 2 else ""), n % 2, int(n % 3 == 0)) for n in range(400)]
     chain = fit_chain(spark.createDataFrame(rows, "doc_id long, text string, junk int, toxic int"), ["junk", "toxic"])
@@ -188,7 +197,8 @@ furnished to do so, subject to the following conditions:"""
 
 def test_tokens_equal_the_tokenizers_library(spark):
     reference = pytest.importorskip("tokenizers").Tokenizer.from_file(path := os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    texts = [*ODD, "Hello WORLD's 123 <|endoftext|> aaaaaaa", "ΟΔΥΣΣΕΥΣ é́ !!!??", "\x1ca\x85b"]
+    texts = [*ODD, "Hello WORLD's 123 <|endoftext|> aaaaaaa", "ΟΔΥΣΣΕΥΣ é́ !!!??", "\x1ca\x85b",
+             "a\ua7dab!\U000105c0c 1\U00010d402", "\U000323b0\U000323b1x"]  # letters and digits younger than the tokenizer
     tokenizer = Tokenizer(path)
     rows = with_decoded_text(with_token_ids(docs_of(spark, texts), tokenizer), tokenizer).orderBy("doc_id").collect()
     for text, row in zip(texts, rows, strict=True):
@@ -217,6 +227,17 @@ def test_url_lists_hold_only_while_valid(spark):
     assert [u for u, ok in found.items() if not ok] == [u for u in found if u in {("http://www.Bad.org/x", day(5)), ("http://bad.org/ok/1", day(6))}]
 
 
+def test_captures_keep_their_own_columns(spark):
+    day = datetime.date(2024, 1, 1)
+    entries = spark.createDataFrame([("org", "block", day)], "pattern string, verdict string, listed_on date")
+    captures = spark.createDataFrame([("http://a.org", day, 1, "u", "r", "old")] * 2, "url string, fetched_on date, hit int, _url string, _row string, host string")
+    found = judge_captures(captures, entries)
+    assert found.columns == ["url", "fetched_on", "hit", "_url", "_row", "host", "list_verdict", "list_pattern", "allowed"]
+    assert list(map(tuple, found.collect())) == [("http://a.org", day, 1, "u", "r", "a.org", "block", "org", False)] * 2
+    assert judge_captures(captures.limit(0), entries).count() == 0
+    assert [r["allowed"] for r in judge_captures(captures, entries.limit(0)).collect()] == [True, True]
+
+
 def test_empty_tables(spark):
     none = docs_of(spark, ["x"]).limit(0)
     benchmark = none.select("text", "doc_id").withColumnRenamed("doc_id", "item_id")
