@@ -46,8 +46,10 @@ def _reasons(df: DataFrame, name: str, keys: dict[str, DataFrame]) -> DataFrame:
     out = df
     for i, (c, ref, key) in enumerate(REFERENCES.get(name, [])):
         flag = f"_ref{i}"
-        ref_keys = keys[ref].select(F.col(key).alias(c), F.lit(True).alias(flag)).dropDuplicates([c])
-        out = out.join(ref_keys, c, "left")
+        ref_keys = keys[ref].select(F.col(key).alias(c), F.lit(0).alias("_spread"), F.lit(True).alias(flag)).dropDuplicates([c])
+        # A NULL matches no key; the second join column deals rows without a value over all tasks.
+        spread = F.when(F.col(c).isNull(), F.pmod(F.xxhash64(*df.columns), F.lit(1_000_000)).cast("int") + 1).otherwise(0)
+        out = out.withColumn("_spread", spread).join(ref_keys, [c, "_spread"], "left").drop("_spread")
         checks.append(F.when(F.col(c).isNotNull() & F.col(flag).isNull(), F.lit(f"{c} unknown in {ref}")))
     reasons = F.filter(F.array(*checks), lambda x: x.isNotNull())
     flags = [f"_ref{i}" for i in range(len(REFERENCES.get(name, [])))]

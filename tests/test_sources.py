@@ -3,9 +3,12 @@
 import json
 import os
 
+from pyspark.sql import functions as F
+
 from secondlife.plans import reports
 from secondlife.session import work_dir
 from secondlife.sources.tables import read_query
+from tests.rows import accessory, day, table
 
 
 def test_read_query_with_list_parameter(spark, small_tables_dir):
@@ -43,6 +46,27 @@ def test_ingest_counts_reasons_and_rerun(spark):
     assert spark.read.parquet(f"{out}/transactions.parquet").count() == first["transactions"]["rows_written"]
 
 
+def test_lines_without_unit_are_checked_in_many_tasks(spark):
+    from secondlife.sources import ingest
+    keys = {"products": table(spark, "products", [accessory(1, "Case")]),
+            "stores": table(spark, "stores", [{"store_id": 1}]),
+            "inventory_units": table(spark, "inventory_units", [{"unit_id": 7}])}
+    lines = table(spark, "transactions", [{"transaction_id": n, "product_id": 1, "store_id": 1, "transaction_date": day(0),
+                                           "unit_id": {0: 7, 1: 8}.get(n)} for n in range(200)])
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        rows = ingest._reasons(lines, "transactions", keys).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert len(rows) == 200
+    assert [r["transaction_id"] for r in rows if "unit_id unknown in inventory_units" in r["reasons"]] == [1]
+    assert len({r["task"] for r in rows if r["unit_id"] is None}) > 4
+
+
 def test_unit_lookup_by_list_pushes_filter_to_scan(spark, small_tables_dir):
     import contextlib
     import io
