@@ -15,16 +15,19 @@ def sale_line_anomalies(transactions: DataFrame, units: DataFrame) -> DataFrame:
     """One row per anomaly kind, always all six, from two passes over the lines and one over the units.
 
     Lines and unit records are first counted per unit and day, so a unit's list holds at most
-    one entry per day however often its rows repeat."""
+    one entry per day however often its rows repeat.  Rows are dealt out before they are counted:
+    hardly any repeat, so counting them where they are read would hold a whole file split in memory."""
     n, total = F.count(F.lit(1)), lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
-    rows = (transactions.groupBy(*transactions.columns).agg(n.alias("_n"))
+    rows = (transactions.repartition(*transactions.columns).groupBy(*transactions.columns).agg(n.alias("_n"))
             .agg(total(F.col("_n") - 1).alias("repeated"),
                  total(F.when(F.col("final_sale_price").isNull(), F.col("_n"))).alias("missing_price")))
-    sales = (transactions.filter(F.col("unit_id").isNotNull()).groupBy("unit_id", "transaction_date")
+    sales = (transactions.filter(F.col("unit_id").isNotNull()).select("unit_id", "transaction_date", "transaction_id")
+             .repartition("unit_id", "transaction_date").groupBy("unit_id", "transaction_date")
              .agg(n.alias("n"), F.min("transaction_id").alias("first"), F.max("transaction_id").alias("last"))
              .groupBy("unit_id").agg(F.sum("n").alias("lines"), (F.min("first") < F.max("last")).alias("twice"),
                                      F.collect_list(F.struct("transaction_date", "n")).alias("days")))
-    records = (units.groupBy("unit_id", "acquisition_date", "status").agg(n.alias("n"))
+    records = (units.select("unit_id", "acquisition_date", "status").repartition("unit_id", "acquisition_date")
+               .groupBy("unit_id", "acquisition_date", "status").agg(n.alias("n"))
                .groupBy("unit_id").agg(F.collect_list(F.struct("acquisition_date", "status", "n")).alias("records")))
     zero = F.lit(0).cast("bigint")
 

@@ -67,6 +67,15 @@ def test_lines_without_unit_are_checked_in_many_tasks(spark):
     assert len({r["task"] for r in rows if r["unit_id"] is None}) > 4
 
 
+def test_anomaly_counts_hold_no_file_split_in_memory(spark, small_tables_dir):
+    plan = reports.sale_line_anomalies(spark, small_tables_dir)._jdf.queryExecution().executedPlan().toString()
+    steps = [line.split("- ")[-1].split("(")[0].split(" ")[0] for line in plan.splitlines()]
+    scans = [n for n, step in enumerate(steps) if step == "FileScan"]
+    assert len(scans) == 3
+    for n in scans:  # the first step above a scan that does more than pick rows and columns
+        assert next(step for step in reversed(steps[:n]) if step not in ("Project", "Filter", "ColumnarToRow")) == "Exchange"
+
+
 def test_unit_lookup_by_list_pushes_filter_to_scan(spark, small_tables_dir):
     import contextlib
     import io
