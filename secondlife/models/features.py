@@ -38,24 +38,37 @@ def encoding_stages(extra_numeric: list[str] = ()):
 
     The indexer sends unseen values (and only those) to its extra last index, which
     the encoder drops, so an unseen value sets no slot."""
-    indexers = [StringIndexer(inputCol=f"cat_{c}", outputCol=f"idx_{c}", handleInvalid="keep",
-                              stringOrderType="alphabetAsc") for c in CATEGORICAL]
+    indexer = StringIndexer(inputCols=[f"cat_{c}" for c in CATEGORICAL], outputCols=[f"idx_{c}" for c in CATEGORICAL],
+                            handleInvalid="keep", stringOrderType="alphabetAsc")
     encoder = OneHotEncoder(inputCols=[f"idx_{c}" for c in CATEGORICAL],
                             outputCols=[f"ohe_{c}" for c in CATEGORICAL], dropLast=True, handleInvalid="error")
     assembler = VectorAssembler(inputCols=[f"ohe_{c}" for c in CATEGORICAL] + [f"num_{c}" for c in NUMERIC]
                                 + list(extra_numeric), outputCol="features", handleInvalid="keep")
-    return indexers + [encoder, assembler]
+    return [indexer, encoder, assembler]
+
+
+def _seen_categories(encoding_model) -> list[tuple[str, list[str]]]:
+    indexer = next(s for s in encoding_model.stages if s.__class__.__name__ == "StringIndexerModel")
+    return list(zip(CATEGORICAL, indexer.labelsArray))
 
 
 def feature_names(encoding_model, extra_numeric: list[str] = ()) -> list[str]:
     """Slot names of the assembled vector: '<column>=<value>' then numeric column names."""
-    out = []
-    indexers = [s for s in encoding_model.stages if s.__class__.__name__ == "StringIndexerModel"]
-    for c, idx in zip(CATEGORICAL, indexers):
-        out += [f"{c}={label}" for label in idx.labels]
+    out = [f"{c}={label}" for c, labels in _seen_categories(encoding_model) for label in labels]
     return out + NUMERIC + [c.removeprefix("num_") for c in extra_numeric]
 
 
+def tree_columns(encoding_model, extra_numeric: list[str] = ()) -> tuple[dict[str, int], list[str]]:
+    """The columns behind the assembled vector: category numbers with how many were seen, and numbers."""
+    return ({f"idx_{c}": len(labels) for c, labels in _seen_categories(encoding_model)},
+            [*[f"num_{c}" for c in NUMERIC], *extra_numeric])
+
+
+def input_columns(extra_numeric: list[str] = ()) -> list[str]:
+    """The columns that the encoding reads."""
+    return [*[f"cat_{c}" for c in CATEGORICAL], *[f"num_{c}" for c in NUMERIC], *extra_numeric]
+
+
 def fit_encoding(rows: DataFrame, extra_numeric: list[str] = ()):
     return Pipeline(stages=encoding_stages(extra_numeric)).fit(rows)
 

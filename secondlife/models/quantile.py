@@ -1,10 +1,10 @@
-"""Price quantiles (0.2 / 0.5 / 0.8) from MLlib trees.
+"""Price quantiles (0.2 / 0.5 / 0.8) from boosted trees.
 
-MLlib's boosted trees have no quantile loss, so the model is two parts:
-a squared-loss ``GBTRegressor`` for the centre, and a shallow ``DecisionTreeRegressor``
+The boosted trees have no quantile loss, so the model is two parts:
+squared-loss trees for the centre, and one shallow tree
 fitted on a held-out calibration slice to the size of the centre's residuals.  Each
 leaf of that tree stores the residual quantiles of its calibration rows, so the three predictions are centre + leaf offsets and
-can never cross.  Everything is fitted and scored as distributed MLlib/DataFrame jobs;
+can never cross.  Everything is fitted and scored as distributed jobs;
 the offset table has at most 2^depth rows.
 
 Trees can't follow prices that keep falling after the training period.  A model may
@@ -19,12 +19,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.regression import (DecisionTreeRegressionModel, DecisionTreeRegressor, GBTRegressionModel,
-                                   GBTRegressor)
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from secondlife.models import features as mf
+from secondlife.models.boosting import BoostedTrees, fit_boosted_trees
 from secondlife.session import work_dir
 from secondlife.sources.sinks import materialize
 
@@ -40,8 +39,8 @@ QUANTILE_NAMES = ("q_low", "q_median", "q_high")
 @dataclass
 class QuantileModel:
     encoding: PipelineModel
-    centre: GBTRegressionModel
-    offset_tree: DecisionTreeRegressionModel
+    centre: BoostedTrees
+    offset_tree: BoostedTrees
     offsets: DataFrame
     names: list[str]
     extra_numeric: list[str]
@@ -51,16 +50,15 @@ class QuantileModel:
     def predict(self, rows: DataFrame) -> DataFrame:
         """Adds q_low, q_median, q_high (doubles) to every row."""
         x = self.encoding.transform(_with_scale(rows, self.scale, self.usual_shares))
-        x = self.centre.transform(x)
-        x = self.offset_tree.transform(x)
+        x = x.withColumns({"centre": self.centre.prediction(), "leaf": self.offset_tree.leaf()})
         x = x.join(F.broadcast(self.offsets), "leaf", "left")
         return x.select(*rows.columns, *[((F.col("centre") + F.col(f"o_{n}")) * F.col("_scale")).alias(n)
                                          for n in QUANTILE_NAMES])
 
     def save(self, path: str) -> None:
         self.encoding.write().overwrite().save(f"{path}/encoding")
-        self.centre.write().overwrite().save(f"{path}/centre")
-        self.offset_tree.write().overwrite().save(f"{path}/offset_tree")
+        self.centre.save(self.offsets.sparkSession, f"{path}/centre")
+        self.offset_tree.save(self.offsets.sparkSession, f"{path}/offset_tree")
         self.offsets.write.mode("overwrite").parquet(f"{path}/offsets")
         if self.usual_shares is not None:
             self.usual_shares.write.mode("overwrite").parquet(f"{path}/usual_shares")
@@ -70,8 +68,10 @@ class QuantileModel:
     def load(cls, spark: SparkSession, path: str) -> "QuantileModel":
         names, extra = load_names(spark, path)
         scale = spark.read.parquet(f"{path}/feature_names").filter("kind = 'scale'").first()
-        return cls(PipelineModel.load(f"{path}/encoding"), GBTRegressionModel.load(f"{path}/centre"),
-                   DecisionTreeRegressionModel.load(f"{path}/offset_tree"), spark.read.parquet(f"{path}/offsets"),
+        encoding = PipelineModel.load(f"{path}/encoding")
+        columns = mf.tree_columns(encoding, extra)
+        return cls(encoding, BoostedTrees.load(spark, f"{path}/centre", *columns),
+                   BoostedTrees.load(spark, f"{path}/offset_tree", *columns), spark.read.parquet(f"{path}/offsets"),
                    names, extra, scale and scale["name"], spark.read.parquet(f"{path}/usual_shares") if scale else None)
 
 
@@ -117,32 +117,31 @@ def calibration_flag(key: str, fraction: float, seed: int = 7):
 def fit_quantile_model(rows: DataFrame, label: str, key: str, extra_numeric: list[str] = (),
                        max_iter: int = 40, max_depth: int = 5, step_size: float = 0.15,
                        offset_depth: int = 3, min_leaf_rows: int = 50, calibration_fraction: float = 0.25,
-                       seed: int = 42, scale: str | None = None) -> QuantileModel:
+                       scale: str | None = None) -> QuantileModel:
     """Fits the centre on ``rows`` without a hashed slice, and the residual quantiles on that slice."""
     extra_numeric = list(extra_numeric)
     priced = rows.filter(F.col(label).isNotNull())
     usual_shares = _usual_shares(priced, label, scale) if scale else None
-    data = _with_scale(priced, scale, usual_shares).withColumn("label", F.col(label).cast("double") / F.col("_scale"))
+    data = (_with_scale(priced, scale, usual_shares)
+            .select(*mf.input_columns(extra_numeric), (F.col(label).cast("double") / F.col("_scale")).alias("label"),
+                    calibration_flag(key, calibration_fraction).alias("_calib")).cache())
     encoding = mf.fit_encoding(data, extra_numeric)
     target = F.col("label")
     if scale:
         low, high = data.agg(F.percentile_approx("label", list(OUTER_PERCENTILES), 10_000)).first()[0]
         target = F.greatest(F.lit(low), F.least(F.lit(high), target))
-    x = (encoding.transform(data).withColumns({"_calib": calibration_flag(key, calibration_fraction), "_target": target})
-         .select("features", "label", "_target", "_calib").cache())
-    centre = GBTRegressor(featuresCol="features", labelCol="_target", predictionCol="centre", maxIter=max_iter,
-                          maxDepth=max_depth, stepSize=step_size, seed=seed, maxBins=64).fit(x.filter(~F.col("_calib")))
-    calib = (centre.transform(x.filter("_calib"))
-             .withColumn("resid", F.col("label") - F.col("centre"))
-             .withColumn("abs_resid", F.abs("resid")))
-    offset_tree = DecisionTreeRegressor(featuresCol="features", labelCol="abs_resid", predictionCol="_spread",
-                                        leafCol="leaf", maxDepth=offset_depth, minInstancesPerNode=min_leaf_rows,
-                                        seed=seed).fit(calib)
-    scored = offset_tree.transform(calib)
+    categories, numbers = mf.tree_columns(encoding, extra_numeric)
+    x = encoding.transform(data).select(*categories, *numbers, "label", target.alias("_target"), "_calib")
+    centre = fit_boosted_trees(x.filter(~F.col("_calib")), "_target", categories, numbers, max_iter, max_depth, step_size)
+    calib = (x.filter("_calib").withColumn("resid", F.col("label") - centre.prediction())
+             .withColumn("abs_resid", F.abs("resid")).cache())
+    offset_tree = fit_boosted_trees(calib, "abs_resid", categories, numbers, max_depth=offset_depth, min_rows=min_leaf_rows)
+    scored = calib.withColumn("leaf", offset_tree.leaf())
     per_leaf = scored.groupBy("leaf").agg(F.percentile_approx("resid", list(QUANTILES), 10_000).alias("q"))
     offsets = per_leaf.select("leaf", *[F.col("q")[i].alias(f"o_{n}") for i, n in enumerate(QUANTILE_NAMES)])
     offsets = materialize_small(offsets)
-    x.unpersist()
+    calib.unpersist()
+    data.unpersist()
     return QuantileModel(encoding, centre, offset_tree, offsets, mf.feature_names(encoding, extra_numeric), extra_numeric,
                          scale, usual_shares)
 

@@ -20,6 +20,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from secondlife.models.boosting import BoostedTrees
 from secondlife.session import ship_with_closures, work_dir
 
 
@@ -67,8 +68,25 @@ def _tree_from_rows(rows, weight: float, leaf_values: dict | None = None) -> Tre
     return Tree(left, right, feature, threshold, categories, value, cover, weight)
 
 
+def _boosted_trees(model: BoostedTrees, leaf_values: dict | None = None) -> list[Tree]:
+    """The same trees over the assembled vector, where every category has a slot of 0 or 1."""
+    seen = list(model.categories.values())
+    first = np.cumsum([0, *seen])
+    trees = []
+    for column, cut, value, cover in zip(model.column, model.cut, model.value, model.cover):
+        node, split, category = np.arange(len(column)), column >= 0, column < len(seen)
+        slot = first[np.clip(column, 0, len(seen))] + np.where(category, cut, column - len(seen)).astype(int)
+        if leaf_values is not None:
+            value = np.array([leaf_values.get(i, 0.0) for i in node])
+        trees.append(Tree(np.where(split, 2 * node + 1, -1), np.where(split, 2 * node + 2, -1), np.where(split, slot, -1),
+                          np.where(category, 0.5, cut), [None] * len(node), value, cover, 1.0))
+    return trees
+
+
 def load_trees(spark: SparkSession, model, kind: str, leaf_values: dict | None = None) -> list[Tree]:
     """Trees of a fitted GBT or decision-tree regressor, with their ensemble weights."""
+    if isinstance(model, BoostedTrees):
+        return _boosted_trees(model, leaf_values)
     path = f"{work_dir(spark, 'treeshap')}/model"
     model.write().overwrite().save(path)
     data = spark.read.parquet(f"{path}/data")
