@@ -9,13 +9,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from secondlife.functions.labels import safe_ratio
 from secondlife.models import features as mf
+from secondlife.models.boosting import BoostedTrees, fit_boosted_trees
 from secondlife.models.quantile import load_names, save_names
 from secondlife.operators import grade_history
 
@@ -55,26 +57,43 @@ def regressor(algorithm: str = "gbt", params: dict | None = None, seed: int = 42
 
 @dataclass
 class VelocityModel:
+    """The pipeline up to the features, followed by ``trees``; without them it holds its regressor itself."""
     pipeline: PipelineModel
     names: list[str]
+    trees: BoostedTrees | None = None
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        return self.pipeline.transform(rows).withColumnRenamed("prediction", "predicted_days").drop("features")
+        found = self.pipeline.transform(rows)
+        if self.trees:
+            found = found.withColumn("prediction", self.trees.prediction())
+        return found.withColumnRenamed("prediction", "predicted_days").drop("features")
 
     def save(self, path: str) -> None:
         self.pipeline.write().overwrite().save(f"{path}/pipeline")
+        if self.trees:
+            self.trees.save(SparkSession.getActiveSession(), f"{path}/trees")
         save_names(SparkSession.getActiveSession(), self.names, EXTRA, path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "VelocityModel":
         names, _ = load_names(spark, path)
-        return cls(PipelineModel.load(f"{path}/pipeline"), names)
+        pipeline = PipelineModel.load(f"{path}/pipeline")
+        trees = None
+        if isinstance(pipeline.stages[-1], VectorAssembler):
+            trees = BoostedTrees.load(spark, f"{path}/trees", *mf.tree_columns(pipeline, EXTRA))
+        return cls(pipeline, names, trees)
 
 
 def fit_velocity_model(train: DataFrame, algorithm: str = "gbt", params: dict | None = None,
                        seed: int = 42) -> VelocityModel:
-    data = train.filter(F.col("days_in_stock").isNotNull()).withColumn("label", F.col("days_in_stock").cast("double"))
-    stages = mf.encoding_stages(EXTRA) + [regressor(algorithm, params, seed)]
-    model = Pipeline(stages=stages).fit(data)
-    enc = PipelineModel(stages=model.stages[:-1])
-    return VelocityModel(model, mf.feature_names(enc, EXTRA))
+    data = (train.filter(F.col("days_in_stock").isNotNull())
+            .select(*mf.input_columns(EXTRA), F.col("days_in_stock").cast("double").alias("label")).cache())
+    encoding = mf.fit_encoding(data, EXTRA)
+    trees, stages = None, []
+    if algorithm == "gbt" and not params:
+        trees = fit_boosted_trees(encoding.transform(data), "label", *mf.tree_columns(encoding, EXTRA),
+                                  DEFAULT_GBT["maxIter"], DEFAULT_GBT["maxDepth"], DEFAULT_GBT["stepSize"])
+    else:
+        stages = [regressor(algorithm, params, seed).fit(encoding.transform(data))]
+    data.unpersist()
+    return VelocityModel(PipelineModel(stages=encoding.stages + stages), mf.feature_names(encoding, EXTRA), trees)
