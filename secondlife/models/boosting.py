@@ -3,7 +3,9 @@
 The trees split as on the assembled one-hot vector: a category column by "is this value or not", a
 number column at a cut.  The sums behind every such split are read from one count per category, so a
 row costs one addition per column and level, however many categories (phone models) there are.
-Tasks add up their rows; only those sums, bounded by categories and cuts, reach the driver.
+Rows that no split can tell apart, such as phones of one model and grade bought in the same weeks, are
+added up once before the first tree.  Tasks add up the rest; only sums, bounded by categories and cuts,
+reach the driver.
 """
 
 from __future__ import annotations
@@ -23,8 +25,12 @@ MAX_CUTS = 63
 SHARES = 2000
 #: So many partial sums are added up by the driver; more are first added up in tasks.
 PARTIAL_SUMS = 64
+#: A task adds up so many entries at least; starting more tasks takes longer than the sums do.
+LEAST_ENTRIES = 100_000
 #: After so many trees, what is left over is worked out from the labels again.
 FRESH_START = 10
+#: Gains that differ by less than this share are equal.
+EQUAL_GAIN = 1e-9
 
 
 @dataclass
@@ -76,6 +82,8 @@ def leaf_of(x: np.ndarray, column: np.ndarray, cut: np.ndarray, n_categories: in
     node = np.zeros(x.shape[1], dtype=np.int64)
     for _ in range(len(column).bit_length() - 1):
         at, limit = column[node], cut[node]
+        if (at < 0).all():
+            break
         found = x[at, rows]
         right = np.where(at < n_categories, found == limit, found > limit)
         node = np.where(at < 0, node, 2 * node + 1 + right)
@@ -100,45 +108,81 @@ def _cuts(values: list[float]) -> np.ndarray:
     return np.array(kept)
 
 
-def _coded(rows: DataFrame, label: str, columns: list[str], cuts: list[np.ndarray], code: np.dtype):
-    """Batches of rows as (codes per column, label): categories by number, numbers by how many cuts they exceed."""
-    n_categories, width = len(columns) - len(cuts), len(columns)
+def _packed(sizes: np.ndarray) -> list[list[int]]:
+    """Columns dealt to 64-bit numbers, each wide enough for every combination of its columns' codes."""
+    dealt, room = [[]], 2 ** 63
+    for column, size in enumerate(int(s) for s in sizes):
+        if room < size:
+            dealt.append([])
+            room = 2 ** 63
+        dealt[-1].append(column)
+        room //= size
+    return dealt
 
-    def batches(frames):
-        for frame in frames:
-            x = frame.to_numpy(float).T
-            codes = [*x[:n_categories], *[np.searchsorted(c, v) for c, v in zip(cuts, x[n_categories:-1])]]
-            yield pd.DataFrame({"codes": [np.array(codes).astype(code).tobytes()], "label": [x[-1].tobytes()]})
 
-    coded = rows.select(*[F.col(c).cast("double") for c in [*columns, label]]).mapInPandas(batches, "codes binary, label binary")
-    coded = coded.repartition(rows.sparkSession.sparkContext.defaultParallelism)
-    return coded.rdd.map(lambda r: (np.frombuffer(r["codes"], code).reshape(width, -1), np.frombuffer(r["label"])))
+def _coded(rows: DataFrame, label: str, columns: list[str], cuts: list[np.ndarray], sizes: np.ndarray):
+    """Batches of (codes per column, rows, sum of labels), one entry for all rows that no split can tell apart.
 
+    Categories are coded by number, numbers by how many cuts they exceed."""
+    n_categories, dealt, code = len(columns) - len(cuts), _packed(sizes), np.min_scalar_type(int(sizes.max()))
+    keys = [f"key{i}" for i in range(len(dealt))]
 
-def _level_sums(column, cut, n_categories, first, nodes, offsets, slots):
+    def encode(frames):
+        for frame in frames:
+            x = frame.to_numpy(float).T
+            codes = [*x[:n_categories].astype(np.int64), *[np.searchsorted(c, v) for c, v in zip(cuts, x[n_categories:-1])]]
+            found = {}
+            for key, own in zip(keys, dealt):
+                found[key] = np.zeros(len(frame), np.int64)
+                for column in own:
+                    found[key] = found[key] * sizes[column] + codes[column]
+            yield pd.DataFrame({**found, "label": x[-1]})
+
+    def decode(frames):
+        for frame in frames:
+            codes = np.empty((len(columns), len(frame)), code)
+            for key, own in zip(keys, dealt):
+                left = frame[key].to_numpy()
+                for column in reversed(own):
+                    left, codes[column] = np.divmod(left, sizes[column])
+            yield pd.DataFrame({"codes": [codes.tobytes()], "rows": [frame["rows"].to_numpy(float).tobytes()],
+                                "label": [frame["label"].to_numpy(float).tobytes()]})
+
+    coded = (rows.select(*[F.col(c).cast("double") for c in [*columns, label]])
+             .mapInPandas(encode, ", ".join(f"{k} long" for k in keys) + ", label double")
+             .groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"), F.sum("label").alias("label"))
+             .mapInPandas(decode, "codes binary, rows binary, label binary")
+             .repartition(rows.sparkSession.sparkContext.defaultParallelism))
+    width = len(columns)
+    return coded.rdd.map(lambda r: (np.frombuffer(r["codes"], code).reshape(width, -1), np.frombuffer(r["rows"]), np.frombuffer(r["label"])))
+
+
+def _level_sums(column, cut, n_categories, first, nodes, offsets, sizes):
     """A function that adds up rows and labels per node of one level and slot (category, or range between cuts)."""
     def add_up(batches):
-        total = np.zeros((2, nodes * slots))
-        for codes, rest in batches:
+        total = np.zeros((2, nodes, int(sizes.sum())))
+        for codes, rows, rest in batches:
             node = leaf_of(codes, column, cut, n_categories) - first
             if node.size and node.min() < 0:
-                codes, rest, node = codes[:, node >= 0], rest[node >= 0], node[node >= 0]
-            at = (codes + offsets[:, None] + node * slots).ravel()
-            total[0] += np.bincount(at, minlength=nodes * slots)
-            total[1] += np.bincount(at, np.tile(rest, len(codes)), nodes * slots)
-        yield total.reshape(2, nodes, slots)
+                inside = node >= 0
+                codes, rows, rest, node = codes[:, inside], rows[inside], rest[inside], node[inside]
+            for own, start, size in zip(codes, offsets, sizes):
+                at = node * size + own
+                for part, weight in zip(total, (rows, rest)):
+                    part[:, start:start + size] += np.bincount(at, weight, nodes * size).reshape(nodes, size)
+        yield total
 
     return add_up
 
 
 def _grown(rest, sizes: np.ndarray, n_categories: int, max_depth: int, min_rows: int):
     """One tree over what is ``rest`` to explain: its columns, cuts (in codes), mean rests and row counts per node."""
-    offsets, slots = np.cumsum(sizes) - sizes, int(sizes.sum())
+    offsets = np.cumsum(sizes) - sizes
     owner = np.repeat(np.arange(len(sizes)), sizes)
     column, cut, sums = np.full(2 ** (max_depth + 1) - 1, -1), np.zeros(2 ** (max_depth + 1) - 1), np.zeros((2, 2 ** (max_depth + 1) - 1))
     for depth in range(max_depth):
         first, nodes = 2 ** depth - 1, 2 ** depth
-        add_up = _level_sums(column, cut, n_categories, first, nodes, offsets, slots)
+        add_up = _level_sums(column, cut, n_categories, first, nodes, offsets, sizes)
         right = rest.mapPartitions(add_up).treeReduce(np.add, 1 if rest.getNumPartitions() <= PARTIAL_SUMS else 2)
         if depth == 0:
             sums[:, 0] = right[:, 0, :sizes[0]].sum(axis=-1)
@@ -149,7 +193,8 @@ def _grown(rest, sizes: np.ndarray, n_categories: int, max_depth: int, min_rows:
         split = (left[0] >= min_rows) & (right[0] >= min_rows)
         count = lambda part: np.maximum(part[0], 1)
         gain = np.where(split, left[1] ** 2 / count(left) + right[1] ** 2 / count(right) - whole[1] ** 2 / count(whole), 0)
-        for k, best in enumerate(gain.argmax(axis=1)):
+        # Splits that part the rows alike differ by rounding only: the first of them is taken.
+        for k, best in enumerate((gain >= gain.max(axis=1, keepdims=True) * (1 - EQUAL_GAIN)).argmax(axis=1)):
             if gain[k, best] > 0:
                 node = first + k
                 column[node], cut[node] = owner[best], best - offsets[owner[best]]
@@ -168,7 +213,9 @@ def fit_boosted_trees(rows: DataFrame, label: str, categories: dict[str, int], n
     found = rows.agg(*[F.percentile_approx(F.col(c).cast("double"), shares, 10_000) for c in numbers]).first()
     cuts = [_cuts(values) for values in found]
     sizes = np.array([*[seen + 1 for seen in categories.values()], *[len(c) + 1 for c in cuts]])
-    labels = _coded(rows, label, columns, cuts, np.min_scalar_type(int(sizes.max()))).persist(StorageLevel.MEMORY_AND_DISK)
+    coded = _coded(rows, label, columns, cuts, sizes).persist(StorageLevel.MEMORY_AND_DISK)
+    tasks = max(1, coded.map(lambda batch: len(batch[1])).sum() // LEAST_ENTRIES)
+    labels = coded.coalesce(tasks).persist(StorageLevel.MEMORY_AND_DISK) if tasks < coded.getNumPartitions() else coded
     rest, before, trees, real_cuts = labels, None, [], []
     for i in range(max_iter):
         column, cut, value, cover = _grown(rest, sizes, n, max_depth, min_rows)
@@ -181,7 +228,7 @@ def fit_boosted_trees(rows: DataFrame, label: str, categories: dict[str, int], n
             # Now and then from the labels again, so that a lost batch never takes more than a few steps to make anew.
             rest = _left_over(labels, trees, n) if i % FRESH_START == 0 else _left_over(rest, trees[-1:], n)
             rest.persist(StorageLevel.MEMORY_AND_DISK)
-    for kept in (before, labels):
+    for kept in (before, labels, coded):
         kept.unpersist()
     column, _, value, cover = map(np.array, zip(*trees))
     return BoostedTrees(categories, numbers, column, np.array(real_cuts), value, cover)
@@ -189,8 +236,8 @@ def fit_boosted_trees(rows: DataFrame, label: str, categories: dict[str, int], n
 
 def _left_over(rest, trees, n_categories):
     """What ``trees`` leave of ``rest`` to explain."""
-    return rest.map(lambda b: (b[0], b[1] - sum(value[leaf_of(b[0], column, cut, n_categories)]
-                                                for column, cut, value, _ in trees)))
+    return rest.map(lambda b: (b[0], b[1], b[2] - b[1] * sum(value[leaf_of(b[0], column, cut, n_categories)]
+                                                             for column, cut, value, _ in trees)))
 
 
 ship_with_closures(__import__(__name__, fromlist=["leaf_of"]))

@@ -120,11 +120,13 @@ def fit_quantile_model(rows: DataFrame, label: str, key: str, extra_numeric: lis
                        scale: str | None = None) -> QuantileModel:
     """Fits the centre on ``rows`` without a hashed slice, and the residual quantiles on that slice."""
     extra_numeric = list(extra_numeric)
-    priced = rows.filter(F.col(label).isNotNull())
-    usual_shares = _usual_shares(priced, label, scale) if scale else None
+    priced = materialize(rows.filter(F.col(label).isNotNull())
+                         .select(*mf.input_columns(extra_numeric), F.col(label).cast("double").alias("_price"), "release_date",
+                                 *([scale] if scale else []), calibration_flag(key, calibration_fraction).alias("_calib")),
+                         work_dir(rows.sparkSession, "priced-rows"), "priced_rows")
+    usual_shares = _usual_shares(priced, "_price", scale) if scale else None
     data = (_with_scale(priced, scale, usual_shares)
-            .select(*mf.input_columns(extra_numeric), (F.col(label).cast("double") / F.col("_scale")).alias("label"),
-                    calibration_flag(key, calibration_fraction).alias("_calib")).cache())
+            .select(*mf.input_columns(extra_numeric), (F.col("_price") / F.col("_scale")).alias("label"), "_calib"))
     encoding = mf.fit_encoding(data, extra_numeric)
     target = F.col("label")
     if scale:
@@ -141,7 +143,6 @@ def fit_quantile_model(rows: DataFrame, label: str, key: str, extra_numeric: lis
     offsets = per_leaf.select("leaf", *[F.col("q")[i].alias(f"o_{n}") for i, n in enumerate(QUANTILE_NAMES)])
     offsets = materialize_small(offsets)
     calib.unpersist()
-    data.unpersist()
     return QuantileModel(encoding, centre, offset_tree, offsets, mf.feature_names(encoding, extra_numeric), extra_numeric,
                          scale, usual_shares)
 

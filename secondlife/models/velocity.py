@@ -20,6 +20,8 @@ from secondlife.models import features as mf
 from secondlife.models.boosting import BoostedTrees, fit_boosted_trees
 from secondlife.models.quantile import load_names, save_names
 from secondlife.operators import grade_history
+from secondlife.session import work_dir
+from secondlife.sources.sinks import materialize
 
 EXTRA = ["num_acquisition_price", "num_price_vs_msrp_ratio", "num_days_since_release_vs_tier",
          "num_grade_specific_sales_last_90d", "num_grade_specific_avg_days_last_90d"]
@@ -86,8 +88,9 @@ class VelocityModel:
 
 def fit_velocity_model(train: DataFrame, algorithm: str = "gbt", params: dict | None = None,
                        seed: int = 42) -> VelocityModel:
-    data = (train.filter(F.col("days_in_stock").isNotNull())
-            .select(*mf.input_columns(EXTRA), F.col("days_in_stock").cast("double").alias("label")).cache())
+    data = materialize(train.filter(F.col("days_in_stock").isNotNull())
+                       .select(*mf.input_columns(EXTRA), F.col("days_in_stock").cast("double").alias("label")),
+                       work_dir(train.sparkSession, "velocity-rows"), "velocity_rows")
     encoding = mf.fit_encoding(data, EXTRA)
     trees, stages = None, []
     if algorithm == "gbt" and not params:
@@ -95,5 +98,4 @@ def fit_velocity_model(train: DataFrame, algorithm: str = "gbt", params: dict |
                                   DEFAULT_GBT["maxIter"], DEFAULT_GBT["maxDepth"], DEFAULT_GBT["stepSize"])
     else:
         stages = [regressor(algorithm, params, seed).fit(encoding.transform(data))]
-    data.unpersist()
     return VelocityModel(PipelineModel(stages=encoding.stages + stages), mf.feature_names(encoding, EXTRA), trees)

@@ -1,10 +1,11 @@
 """Boosted trees: the same fit as MLlib's, without a column per category."""
 
+import numpy as np
 import pytest
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
-from secondlife.models import features as mf
+from secondlife.models import boosting, features as mf
 from secondlife.models.boosting import BoostedTrees, fit_boosted_trees
 from secondlife.session import work_dir
 
@@ -44,3 +45,15 @@ def test_work_per_row_does_not_grow_with_the_number_of_categories(encoded):
     leaves = rows.groupBy(trees.leaf().alias("leaf")).count().collect()
     assert {r["leaf"]: r["count"] for r in leaves} == {i: trees.cover[0, i] for i in range(7) if trees.column[0, i] < 0 < trees.cover[0, i]}
     assert all(r["count"] >= 50 for r in leaves)
+
+
+def test_rows_that_no_split_can_tell_apart_are_added_up_once(spark):
+    # More combinations of codes than one 64-bit number holds.
+    numbers = [f"n{i}" for i in range(14)]
+    rows = spark.range(0, 600, 1, 3).select(*[(F.col("id") % 60 * (i + 1) % 61 + 0.25).alias(n) for i, n in enumerate(numbers)],
+                                            F.col("id").cast("double").alias("label"))
+    cuts = [np.arange(1.0, 61.0)] * 14
+    batches = boosting._coded(rows, "label", numbers, cuts, np.full(14, 61)).collect()
+    found = {tuple(codes[:, i]): (n[i], label[i]) for codes, n, label in batches for i in range(len(n))}
+    want = {tuple(k * (i + 1) % 61 for i in range(14)): (10, sum(range(k, 600, 60))) for k in range(60)}
+    assert sum(len(n) for _, n, _ in batches) == 60 and found == want
