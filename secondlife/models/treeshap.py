@@ -7,7 +7,8 @@ shipped to the tasks.  Rows are explained in Arrow batches inside ``mapInPandas`
 The recursion is vectorised over a batch of rows: instead of following the "hot"
 branch of each row, both children are visited with a per-row one-fraction (1 where the
 row goes that way, 0 where it does not), which is the same algebra with the row's
-choice turned into a vector.  Every tree is visited once per batch.
+choice turned into a vector.  Rows that take the same side at every split of a tree get the
+same contributions from it, so a task works these out once and looks them up for later rows.
 """
 
 from __future__ import annotations
@@ -177,6 +178,39 @@ def tree_shap(tree: Tree, x: np.ndarray, phi: np.ndarray) -> None:
     recurse(0, ([], [], [], []), 1.0, np.ones(batch), -1)
 
 
+class _KnownSides:
+    """Contributions of one tree for each set of sides that rows have taken at its splits so far."""
+
+    def __init__(self, tree: Tree):
+        self.tree = tree
+        self.splits = np.flatnonzero(tree.left >= 0)
+        self.features = np.unique(tree.feature[self.splits])
+        self.place: dict[bytes, int] = {}
+        self.found = np.zeros((0, len(self.features)))
+
+    def add(self, x: np.ndarray, phi: np.ndarray) -> None:
+        """Add the tree's contributions for every row of ``x`` into ``phi``."""
+        if not len(self.splits):
+            return
+        tree, sides = self.tree, np.empty((len(self.splits), len(x)), bool)
+        for side, node in zip(sides, self.splits):
+            values = x[:, tree.feature[node]]
+            side[:] = values <= tree.threshold[node] if tree.categories[node] is None else np.isin(values, list(tree.categories[node]))
+        bits = np.packbits(sides, axis=0)
+        words = np.zeros((-(-len(bits) // 8) * 8, len(x)), np.uint8)
+        words[:len(bits)] = bits
+        keys = np.ascontiguousarray(words.T).view(np.uint64)
+        _, first, group = np.unique(keys[:, 0] if keys.shape[1] == 1 else keys, axis=0, return_index=True, return_inverse=True)
+        names = [key.tobytes() for key in keys[first]]
+        new = [i for i, name in enumerate(names) if name not in self.place]
+        if new:
+            made = np.zeros((len(new), x.shape[1]))
+            tree_shap(tree, x[first[new]], made)
+            self.place.update((names[i], len(self.found) + n) for n, i in enumerate(new))
+            self.found = np.concatenate([self.found, made[:, self.features]])
+        phi[:, self.features] += self.found[[self.place[name] for name in names]][group.ravel()]
+
+
 def explain(rows: DataFrame, key: str, trees: list[Tree], names: list[str]) -> DataFrame:
     """(key, feature, contribution) for every non-zero contribution, plus a '(base)' row
     per key holding the shared base value."""
@@ -185,22 +219,23 @@ def explain(rows: DataFrame, key: str, trees: list[Tree], names: list[str]) -> D
     vec = rows.select(F.col(key).cast("long").alias("key"), vector_to_array("features").alias("x"))
 
     def per_batch(batches):
+        known = [_KnownSides(t) for t in trees]
         for pdf in batches:
             if pdf.empty:
                 continue
             x = np.vstack(pdf["x"].to_numpy())
             phi = np.zeros((x.shape[0], width))
-            for t in trees:
-                tree_shap(t, x, phi)
+            for tree in known:
+                tree.add(x, phi)
             rows_i, cols_i = np.nonzero(phi)
             keys = pdf["key"].to_numpy()
-            out = pd.DataFrame({"key": keys[rows_i], "feature": [names[c] for c in cols_i],
-                                "contribution": phi[rows_i, cols_i]})
-            base_rows = pd.DataFrame({"key": keys, "feature": "(base)", "contribution": base})
-            yield pd.concat([out, base_rows], ignore_index=True)
+            yield pd.DataFrame({"key": np.concatenate([keys[rows_i], keys]),
+                                "slot": np.concatenate([cols_i, np.full(len(keys), width)]),
+                                "contribution": np.concatenate([phi[rows_i, cols_i], np.full(len(keys), base)])})
 
-    out = vec.mapInPandas(per_batch, "key long, feature string, contribution double")
-    return out.withColumnRenamed("key", key)
+    out = vec.mapInPandas(per_batch, "key long, slot long, contribution double")
+    named = F.array(*[F.lit(name) for name in [*names, "(base)"]])
+    return out.select(F.col("key").alias(key), F.get(named, F.col("slot")).alias("feature"), "contribution")
 
 
 ship_with_closures(__import__(__name__, fromlist=["tree_shap"]))

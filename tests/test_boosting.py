@@ -5,7 +5,7 @@ import pytest
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
-from secondlife.models import boosting, features as mf
+from secondlife.models import boosting, features as mf, treeshap
 from secondlife.models.boosting import BoostedTrees, fit_boosted_trees
 from secondlife.session import work_dir
 
@@ -57,3 +57,17 @@ def test_rows_that_no_split_can_tell_apart_are_added_up_once(spark):
     found = {tuple(codes[:, i]): (n[i], label[i]) for codes, n, label in batches for i in range(len(n))}
     want = {tuple(k * (i + 1) % 61 for i in range(14)): (10, sum(range(k, 600, 60))) for k in range(60)}
     assert sum(len(n) for _, n, _ in batches) == 60 and found == want
+
+
+def test_contributions_are_worked_out_once_for_rows_on_the_same_sides(monkeypatch):
+    tree = treeshap.Tree(np.array([1, 3, -1, -1, -1]), np.array([2, 4, -1, -1, -1]), np.array([0, 2, -1, -1, -1]),
+                         np.array([0.5, 10.0, 0, 0, 0]), [None] * 5, np.array([0.0, 0.0, 5.0, 1.0, 2.0]),
+                         np.array([10.0, 6.0, 4.0, 3.0, 3.0]), 1.0)
+    x = np.random.default_rng(1).uniform(0, [1, 1, 20], (500, 3))
+    want, got, worked_out, plain = np.zeros((500, 3)), np.zeros((500, 3)), [], treeshap.tree_shap
+    plain(tree, x, want)
+    monkeypatch.setattr(treeshap, "tree_shap", lambda t, rows, phi: (worked_out.append(len(rows)), plain(t, rows, phi)))
+    known = treeshap._KnownSides(tree)
+    for part in (slice(0, 250), slice(250, 500)):
+        known.add(x[part], got[part])
+    assert np.allclose(got, want) and sum(worked_out) == 4
