@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,17 +22,22 @@ SELL_EXTRA = ["num_market_demand_7d"]
 
 
 def buy_rows(t: ResaleTables) -> DataFrame:
-    """Every unit with a known product and a cost, split 80/20 by hashed id (seed 42), as a written table."""
-    units = t.units.filter(F.col("acquisition_price").isNotNull())
-    feats = mf.with_model_features(units, t.products, "acquisition_date")
-    return materialize(fo.random_split(feats, "unit_id", 0.2, 42), work_dir(t.spark, "priced-units"), "priced_units")
+    """Every unit with a known product and a cost, split 80/20 by hashed id (seed 42), as a table written once."""
+    if "priced_units" not in t.derived:
+        units = t.units.filter(F.col("acquisition_price").isNotNull())
+        feats = mf.with_model_features(units, t.products, "acquisition_date")
+        t.derived["priced_units"] = materialize(fo.random_split(feats, "unit_id", 0.2, 42), work_dir(t.spark, "priced-units"),
+                                                "priced_units")
+    return t.derived["priced_units"]
 
 
 def labelled_sales(t: ResaleTables) -> DataFrame:
-    """Sold units in time order with their position and chronological split, as a written table."""
-    folder = work_dir(t.spark, "labelled-sales")
-    sold = materialize(fo.sold_units(t.units, t.transactions, t.products), folder, "sold_units")
-    return materialize(fo.chronological_split(sold, 0.8), folder, "labelled_sales")
+    """Sold units in time order with their position and chronological split, as a table written once."""
+    if "labelled_sales" not in t.derived:
+        folder = work_dir(t.spark, "labelled-sales")
+        sold = materialize(fo.sold_units(t.units, t.transactions, t.products), folder, "sold_units")
+        t.derived["labelled_sales"] = materialize(fo.chronological_split(sold, 0.8), folder, "labelled_sales")
+    return t.derived["labelled_sales"]
 
 
 def with_price_scale(rows: DataFrame, as_of: str) -> DataFrame:
@@ -80,10 +87,17 @@ class TrainedModels:
 
 
 def train_models(t: ResaleTables, algorithm: str = "gbt") -> TrainedModels:
-    buy = buy_rows(t)
-    buy_model = fit_quantile_model(buy.filter(F.col("split") == "train"), "acquisition_price", "unit_id")
-    labelled = labelled_sales(t)
-    train = labelled.filter(F.col("split") == "train")
-    sell_model = fit_sell_model(t, train)
-    vel_model = fit_velocity_model(velocity_training_rows(t, train, labelled), algorithm)
-    return TrainedModels(buy_model, sell_model, vel_model)
+    """Fits the three models side by side: each is a chain of short jobs that leaves most of a cluster idle."""
+    def fit_buy():
+        return fit_quantile_model(buy_rows(t).filter(F.col("split") == "train"), "acquisition_price", "unit_id")
+
+    def fit_velocity():
+        return fit_velocity_model(velocity_training_rows(t, train, labelled), algorithm)
+
+    with ThreadPoolExecutor(3) as pool:
+        buy = pool.submit(inheritable_thread_target(t.spark)(fit_buy))
+        labelled = labelled_sales(t)
+        train = labelled.filter(F.col("split") == "train")
+        velocity = pool.submit(inheritable_thread_target(t.spark)(fit_velocity))
+        sell = pool.submit(inheritable_thread_target(t.spark)(lambda: fit_sell_model(t, train)))
+        return TrainedModels(buy.result(), sell.result(), velocity.result())

@@ -5,9 +5,10 @@ import pytest
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
-from secondlife.models import boosting, features as mf, treeshap
+from secondlife.models import boosting, features as mf, training, treeshap
 from secondlife.models.boosting import BoostedTrees, fit_boosted_trees
 from secondlife.session import work_dir
+from secondlife.sources.tables import ResaleTables
 
 
 @pytest.fixture(scope="module")
@@ -71,3 +72,9 @@ def test_contributions_are_worked_out_once_for_rows_on_the_same_sides(monkeypatc
     for part in (slice(0, 250), slice(250, 500)):
         known.add(x[part], got[part])
     assert np.allclose(got, want) and sum(worked_out) == 4
+
+
+def test_training_tables_are_written_once(spark, small_tables_dir):
+    t = ResaleTables(spark, small_tables_dir)
+    assert training.labelled_sales(t) is training.labelled_sales(t) and training.buy_rows(t) is training.buy_rows(t)
+    assert training.buy_rows(t.up_to("2024-12-31")).count() < training.buy_rows(t).count()
