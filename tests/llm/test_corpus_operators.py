@@ -8,7 +8,7 @@ import random
 import numpy as np
 import pytest
 
-from secondlife.llm import near_dedup
+from secondlife.llm import near_dedup, passage_dedup
 from secondlife.llm.bpe import Tokenizer, with_decoded_text, with_token_ids
 from secondlife.llm.chat_format import conversation_digests, read_back, reply_examples
 from secondlife.llm.components import connected_components
@@ -131,6 +131,19 @@ def test_repeated_passages_equal_brute_force(spark):
         assert found[doc]["n_removed"] == gone.sum()
 
 
+def test_each_50_byte_string_is_compared_around_one_anchor():
+    rng = random.Random(5)
+    texts = ["".join(rng.choices("abcdefghij klmnop", k=n)) for n in (0, 49, 50, 51, 700, 3000)] + [None, "é" * 10]
+    judged = []
+    for letters, least, places, own, starts in passage_dedup.anchors(texts):
+        for context, text, start in zip(passage_dedup.contexts_of(letters, least, places), own, starts - passage_dedup.BEFORE, strict=True):
+            inside = np.flatnonzero(context != passage_dedup.OUTSIDE)
+            first, last = inside[0], inside[-1] + 1
+            assert context[first:last].tobytes().decode() == texts[text][start + first:start + last]
+            judged += [(text, start + at) for at in range(first, last - 49)]
+    assert sorted(judged) == [(n, at) for n, text in enumerate(texts[:6]) for at in range(len(text) - 49)]
+
+
 def test_benchmark_passages_are_found_through_edits(spark):
     item = prose(21, 40)
     edited = item[:30] + "#" + item[31:]
